@@ -84,7 +84,9 @@ def parse_dump_lines(lines: DataFrame, table: str, names: Sequence[str]) -> Data
     code = strip_comment(F.col("text"))
     lists = F.regexp_extract_all(F.col("code"), F.lit(statement_pattern(table)), 1)
     valid = F.filter(lists, lambda s: s.rlike(value_list_pattern(arity)))
-    occurrences = F.size(F.regexp_extract_all(F.col("code"), F.lit(insert_pattern(table)), 0))
+    # String literals are blanked first so an insert quoted inside a value is not counted.
+    unquoted = F.regexp_replace(F.col("code"), _STRING, "''")
+    occurrences = F.size(F.regexp_extract_all(unquoted, F.lit(insert_pattern(table)), 0))
     return (
         lines.withColumn("text", text)
         .withColumn("code", code)
@@ -108,69 +110,60 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     """``(file_name, position, column_name)`` of each file's ``CREATE TABLE`` declaration.
 
     Items of the declaration are separated by commas outside parentheses and named by
-    their first word, so ``DECIMAL(10,2)`` adds no column. A file without a declaration
-    of ``table`` gets ``fallback``. Redelivered copies of a file are read once.
+    their first word, so ``DECIMAL(10,2)`` adds no column. A delivery without a
+    declaration of ``table`` gets ``fallback``. Each delivery of a file is read on its
+    own (a redelivered copy repeats its lines) and the rows are made distinct.
     """
+    key = ["file_name", "received_at"]
     start_pattern = r"(?i)\bCREATE\s++TABLE\s++" + _table(table) + r"\s*+\("
-    distinct = (
-        lines.select("file_name", "line_no", without_carriage_return(F.col("line")).alias("text"))
-        .dropDuplicates(["file_name", "line_no", "text"])
-    )
-    # Opening line: first line of the file that starts the declaration.
+    distinct = lines.select(
+        *key, "line_no", without_carriage_return(F.col("line")).alias("text")
+    ).dropDuplicates([*key, "line_no", "text"])
+    # Opening line: first line of the delivery that starts the declaration.
     starts = (
         distinct.filter(F.col("text").rlike(start_pattern))
-        .groupBy("file_name")
+        .groupBy(*key)
         .agg(F.min("line_no").alias("start_no"))
     )
     # Body text of each line, with the opening line cut after its parenthesis.
     after_open = F.regexp_extract(F.col("text"), start_pattern + r"(?s)(.*)", 1)
-    candidate = distinct.join(starts, "file_name").filter(F.col("line_no") >= F.col("start_no"))
+    candidate = distinct.join(starts, key).filter(F.col("line_no") >= F.col("start_no"))
     candidate = candidate.withColumn(
         "body", F.when(F.col("line_no") == F.col("start_no"), after_open).otherwise(F.col("text"))
     )
     # Closing line: first line from the opening on whose body holds ');'.
-    ends = (
-        candidate.filter(F.instr(F.col("body"), ");") > 0)
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("end_no"))
-    )
+    ends = candidate.filter(F.instr(F.col("body"), ");") > 0).groupBy(*key).agg(F.min("line_no").alias("end_no"))
     span = (
-        candidate.join(ends, "file_name")
+        candidate.join(ends, key)
         .filter(F.col("line_no") <= F.col("end_no"))
         .withColumn(
             "body",
-            F.when(
-                F.col("line_no") == F.col("end_no"),
-                F.substring_index(F.col("body"), ");", 1),
-            ).otherwise(F.col("body")),
+            F.when(F.col("line_no") == F.col("end_no"), F.substring_index(F.col("body"), ");", 1)).otherwise(
+                F.col("body")
+            ),
         )
     )
-    declarations = span.groupBy("file_name").agg(
+    # Only the declaration's own lines are gathered, one group per delivery.
+    declarations = span.groupBy(*key).agg(
         F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_no", "body"))), lambda s: s["body"]
-            ),
+            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "body"))), lambda s: s["body"]),
             "\n",
         ).alias("declaration")
     )
     items = F.regexp_extract_all(
         F.col("declaration"), F.lit(r"((?:[^,()]++|\((?:[^()]++|\([^()]*+\))*+\))++)"), 1
     )
-    declared = (
-        declarations.select("file_name", F.posexplode(items).alias("_pos", "_item"))
-        .withColumn("column_name", F.regexp_extract(F.col("_item"), r"^\s*+(\S++)", 1))
-        .filter(F.col("column_name") != "")
-        .select("file_name", "_pos", "column_name")
+    names = F.filter(
+        F.transform(items, lambda item: F.regexp_extract(item, r"^\s*+(\S++)", 1)), lambda n: n != ""
     )
-    from pyspark.sql import Window
-
-    numbered = declared.withColumn(
-        "position", F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")).cast("int")
-    ).select("file_name", "position", "column_name")
-    files = distinct.select("file_name").distinct()
-    without = files.join(declarations.select("file_name"), "file_name", "left_anti")
+    declared = declarations.select("file_name", F.posexplode(names).alias("_pos", "column_name"))
+    deliveries = distinct.select(*key).distinct()
+    without = deliveries.join(declarations.select(*key), key, "left_anti")
     fallback_rows = without.select(
-        "file_name",
-        F.posexplode(F.array(*[F.lit(n) for n in fallback])).alias("_pos", "column_name"),
-    ).select("file_name", (F.col("_pos") + 1).cast("int").alias("position"), "column_name")
-    return numbered.unionByName(fallback_rows).distinct()
+        "file_name", F.posexplode(F.array(*[F.lit(n) for n in fallback])).alias("_pos", "column_name")
+    )
+    return (
+        declared.unionByName(fallback_rows)
+        .select("file_name", (F.col("_pos") + 1).cast("int").alias("position"), "column_name")
+        .distinct()
+    )
