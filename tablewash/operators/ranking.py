@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from tablewash.runtime import ensure_checkpoint_dir
 
+# Inputs with at most this many rows are ranked by one window task (a checked bound);
+# larger inputs take the distributed path.
+SMALL_INPUT_ROWS = 100_000
+
 
 def _order_columns(order_by: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -30,18 +34,31 @@ def running_total(
     group_by: Sequence[str] = (),
     output: str = "running_total",
     partitions: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Add ``output``: the sum of ``weight`` over all rows up to and including this one.
 
     Rows are ordered by ``order_by`` (Columns or names, ascending unless given as
     ``.desc()``) within each ``group_by`` group; ties are broken arbitrarily, so give a
     total order. ``weight`` defaults to 1, which yields the 1-based row number.
+
+    The input is counted first. Up to ``small_rows`` rows (typically a handful of
+    categories) one ordinary window computes the total; beyond that the distributed
+    range-partitioned path runs, so no task ever holds more than the bound.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     groups = list(group_by)
     order = _order_columns([*groups, *order_by])
     weighted = df.withColumn("_w", weight if weight is not None else F.lit(1).cast("long"))
+    limit = SMALL_INPUT_ROWS if small_rows is None else small_rows
+    if weighted.count() <= limit:
+        frame = (
+            Window.partitionBy(*groups)
+            .orderBy(*_order_columns(order_by))
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        return weighted.withColumn(output, F.sum("_w").over(frame)).drop("_w")
+    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         weighted.repartitionByRange(n_parts, *order)
