@@ -21,6 +21,9 @@ from tablewash.runtime import ensure_checkpoint_dir
 # Inputs with at most this many rows are ranked by one window task (a checked bound);
 # larger inputs take the distributed path.
 SMALL_INPUT_ROWS = 100_000
+# Up to this many distinct (group, value) pairs, exact quantiles come from Spark's
+# ``percentile`` aggregate, which keeps a value -> count map per group in one task.
+QUANTILE_MAP_PAIRS = 1_000_000
 
 
 def _order_columns(order_by: Sequence) -> list[Column]:
@@ -101,6 +104,8 @@ def exact_quantiles(
     ``(n - 1) p``, interpolated between neighbours. Values are first reduced to
     distinct ``(value, count)`` pairs with map-side combining, then ranked by a
     weighted running total; only the two ranks around each position are kept.
+    While the distinct pairs stay within ``QUANTILE_MAP_PAIRS`` (counted first) the
+    exact ``percentile`` aggregate computes the same interpolation in one pass.
     Returns ``(group, p, quantile)``.
     """
     counts = (
@@ -108,6 +113,18 @@ def exact_quantiles(
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    if counts.count() <= QUANTILE_MAP_PAIRS:
+        exact = F.percentile(F.col(value).cast("double"), [float(p) for p in probabilities], F.col("_n"))
+        return (
+            counts.groupBy(group)
+            .agg(exact.alias("_q"))
+            .select(group, F.posexplode("_q").alias("_i", "quantile"))
+            .select(
+                group,
+                F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_i") + 1).alias("p"),
+                "quantile",
+            )
+        )
     cumulative = running_total(counts, [F.col(value)], weight=F.col("_n"), group_by=[group], output="_cum")
     totals = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])

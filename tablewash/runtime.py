@@ -50,6 +50,21 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group scans as a single task, which would
+    leave every other core idle during CPU-heavy parsing. Such inputs are
+    redistributed round-robin (a cheap exchange of a small table); an input that
+    already has enough partitions -- any large table -- is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -15,8 +15,14 @@ DELIVERY_KEY = ["file_name", "received_at"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored line table (Parquet), keeping only the four line columns."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """Read a stored line table (Parquet), keeping only the four line columns.
+
+    Parsing lines is CPU-heavy, so a table that scans as fewer partitions than there
+    are cores is spread across them first.
+    """
+    from tablewash.runtime import spread_small_input
+
+    return spread_small_input(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def without_carriage_return(line: Column) -> Column:

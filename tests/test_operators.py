@@ -152,6 +152,7 @@ def test_exact_quantiles_interpolate(spark, small_rows, monkeypatch):
     import tablewash.operators.ranking as ranking
 
     monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", small_rows)
+    monkeypatch.setattr(ranking, "QUANTILE_MAP_PAIRS", small_rows)
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), ("b", 7.0), ("b", None)], "column_name string, value double")
     q = {(r.column_name, r.p): r.quantile for r in exact_quantiles(df, [0.25, 0.5, 0.75]).collect()}
     assert (q[("a", 0.25)], q[("a", 0.5)], q[("a", 0.75)]) == (1.75, 2.5, 4.75)
