@@ -254,3 +254,28 @@ def delivery_summary(sources: dict[str, DataFrame]) -> DataFrame:
         days_after_midnight_utc(F.col("received_at"), nominal) >= F.lit(LATE_AFTER_DAYS * 86400),
     )
     return summary.select("source", *DELIVERY_KEY, "lines", "landed", "rejected", late.alias("late"))
+
+
+def redelivered(sources: dict[str, DataFrame]) -> DataFrame:
+    """Deliveries whose lines arrived more than once, per source.
+
+    One row per ``(source, file_name, received_at)`` where some line number occurs more
+    than once: ``lines`` read, ``distinct_line_numbers`` and ``max_copies`` (the most
+    copies of one line number). Line numbers are counted per delivery first -- that
+    aggregate is keyed by the line number too, so one huge delivery spreads over every
+    task -- and then rolled up per delivery with partial aggregation.
+    """
+    per_line = None
+    for name, lines in sources.items():
+        frame = lines.select(F.lit(name).alias("source"), *DELIVERY_KEY, "line_no")
+        per_line = frame if per_line is None else per_line.unionByName(frame)
+    copies = per_line.groupBy("source", *DELIVERY_KEY, "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        copies.groupBy("source", *DELIVERY_KEY)
+        .agg(
+            F.sum("_copies").alias("lines"),
+            F.count(F.lit(1)).alias("distinct_line_numbers"),
+            F.max("_copies").alias("max_copies"),
+        )
+        .filter(F.col("max_copies") > 1)
+    )

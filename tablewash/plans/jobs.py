@@ -31,6 +31,7 @@ from tablewash.plans.presets import (
     silver_order_of_customers,
 )
 from tablewash.plans.reports import (
+    customer_coverage as coverage_of,
     headline_metrics,
     layer_null_counts,
     layer_schema_profile,
@@ -316,3 +317,13 @@ def preview_customers(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_union(spark: SparkSession, folder: str) -> DataFrame:
     """The three raw tables stacked by column name, tagged with their table."""
     return stacked({spec.bronze_table: _bronze(spark, folder, spec) for spec in TABLES})
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of any source whose lines arrived more than once."""
+    return ingest.redelivered(_sources(spark, folder))
+
+
+def customer_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer code, cleaned rows in each of the three tables and how many hold it."""
+    return coverage_of(_silver_views(spark, folder))

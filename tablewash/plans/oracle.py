@@ -293,3 +293,29 @@ REPAIR_COLUMN = (
     f"SELECT codigo, tipo_servicio, codigo_unico, {_strip('fecha_afiliacion')} AS fecha_afiliacion "
     "FROM bronze_affiliation"
 )
+
+REDELIVERED_FILES = "\nUNION ALL ".join(
+    f"""SELECT '{source}' AS source, file_name, received_at, CAST(sum(c) AS BIGINT) AS lines,
+       CAST(count(*) AS BIGINT) AS distinct_line_numbers, CAST(max(c) AS BIGINT) AS max_copies
+FROM (SELECT file_name, received_at, line_no, count(*) AS c FROM {table} GROUP BY ALL)
+GROUP BY file_name, received_at HAVING max(c) > 1"""
+    for source, table in [
+        ("affiliation", "affiliation_txt_lines"),
+        ("behaviour", "behaviour_csv_lines"),
+        ("customers", "customers_sql_lines"),
+    ]
+)
+
+CUSTOMER_COVERAGE = _with_silver(
+    """, a AS (SELECT codigo, count(*) AS n FROM silver_affiliation GROUP BY codigo),
+b AS (SELECT codigo_cliente AS codigo, count(*) AS n FROM silver_behaviour GROUP BY codigo_cliente),
+c AS (SELECT codigo, count(*) AS n FROM silver_customers GROUP BY codigo),
+ab AS (SELECT coalesce(a.codigo, b.codigo) AS codigo, a.n AS an, b.n AS bn
+       FROM a FULL OUTER JOIN b ON a.codigo = b.codigo),
+abc AS (SELECT coalesce(ab.codigo, c.codigo) AS codigo, ab.an, ab.bn, c.n AS cn
+        FROM ab FULL OUTER JOIN c ON ab.codigo = c.codigo)
+SELECT codigo, CAST(coalesce(an, 0) AS BIGINT) AS affiliation_rows, CAST(coalesce(bn, 0) AS BIGINT) AS behaviour_rows,
+       CAST(coalesce(cn, 0) AS BIGINT) AS customer_rows,
+       CAST((coalesce(an, 0) > 0)::INT + (coalesce(bn, 0) > 0)::INT + (coalesce(cn, 0) > 0)::INT AS INTEGER) AS sources
+FROM abc"""
+)

@@ -92,3 +92,26 @@ def stacked(tables: dict[str, DataFrame], source_column: str = "source_table") -
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def customer_coverage(silver: dict[str, DataFrame]) -> DataFrame:
+    """Per customer code: cleaned rows in affiliation, behaviour and customers.
+
+    ``sources`` is the number of tables holding the code. Each table is first reduced
+    to one row per code (partial aggregation absorbs heavy codes such as a shared
+    house account), so the full outer joins are one-to-one and never multiply rows.
+    A missing behaviour key stays as its own null code.
+    """
+    parts = [
+        silver["affiliation"].groupBy("codigo").agg(F.count(F.lit(1)).alias("affiliation_rows")),
+        silver["behaviour"]
+        .groupBy(F.col("codigo_cliente").alias("codigo"))
+        .agg(F.count(F.lit(1)).alias("behaviour_rows")),
+        silver["customers"].groupBy("codigo").agg(F.count(F.lit(1)).alias("customer_rows")),
+    ]
+    joined = parts[0].join(parts[1], "codigo", "full").join(parts[2], "codigo", "full")
+    counts = ["affiliation_rows", "behaviour_rows", "customer_rows"]
+    filled = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts]
+    out = joined.select("codigo", *filled)
+    present = sum((F.col(c) > 0).cast("int") for c in counts)
+    return out.withColumn("sources", present.cast("int"))

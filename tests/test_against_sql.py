@@ -29,6 +29,8 @@ CASES = {
     "quality_report": (jobs.quality_report, oracle.QUALITY_REPORT),
     "repair_column": (jobs.repair_column, oracle.REPAIR_COLUMN),
     "clean_all": (jobs.clean_all, oracle.CLEAN_ALL),
+    "redelivered_files": (jobs.redelivered_files, oracle.REDELIVERED_FILES),
+    "customer_coverage": (jobs.customer_coverage, oracle.CUSTOMER_COVERAGE),
 }
 
 
