@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.runtime import join_small
 from tablewash.sources.lines import without_carriage_return
 
 _STRING = r"'(?:[^']++|'')*+'"
@@ -116,25 +117,20 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     """
     key = ["file_name", "received_at"]
     start_pattern = r"(?i)\bCREATE\s++TABLE\s++" + _table(table) + r"\s*+\("
-    distinct = lines.select(
-        *key, "line_no", without_carriage_return(F.col("line")).alias("text")
-    ).dropDuplicates([*key, "line_no", "text"])
-    # Opening line: first line of the delivery that starts the declaration.
-    starts = (
-        distinct.filter(F.col("text").rlike(start_pattern))
-        .groupBy(*key)
-        .agg(F.min("line_no").alias("start_no"))
-    )
-    # Body text of each line, with the opening line cut after its parenthesis.
+    texts = lines.select(*key, "line_no", without_carriage_return(F.col("line")).alias("text"))
+    # Opening line: first line of the delivery that starts the declaration. The result
+    # has one row per delivery, joined back with a size-checked broadcast so a delivery
+    # holding a large share of all lines is never gathered into one task.
+    starts = texts.filter(F.col("text").rlike(start_pattern)).groupBy(*key).agg(F.min("line_no").alias("start_no"))
     after_open = F.regexp_extract(F.col("text"), start_pattern + r"(?s)(.*)", 1)
-    candidate = distinct.join(starts, key).filter(F.col("line_no") >= F.col("start_no"))
+    candidate = join_small(texts, starts, key).filter(F.col("line_no") >= F.col("start_no"))
     candidate = candidate.withColumn(
         "body", F.when(F.col("line_no") == F.col("start_no"), after_open).otherwise(F.col("text"))
     )
     # Closing line: first line from the opening on whose body holds ');'.
     ends = candidate.filter(F.instr(F.col("body"), ");") > 0).groupBy(*key).agg(F.min("line_no").alias("end_no"))
     span = (
-        candidate.join(ends, key)
+        join_small(candidate, ends, key)
         .filter(F.col("line_no") <= F.col("end_no"))
         .withColumn(
             "body",
@@ -142,6 +138,8 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
                 F.col("body")
             ),
         )
+        # A redelivered copy repeats the same lines: keep one of each.
+        .dropDuplicates([*key, "line_no", "body"])
     )
     # Only the declaration's own lines are gathered, one group per delivery.
     declarations = span.groupBy(*key).agg(
@@ -157,7 +155,7 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
         F.transform(items, lambda item: F.regexp_extract(item, r"^\s*+(\S++)", 1)), lambda n: n != ""
     )
     declared = declarations.select("file_name", F.posexplode(names).alias("_pos", "column_name"))
-    deliveries = distinct.select(*key).distinct()
+    deliveries = texts.select(*key).distinct()
     without = deliveries.join(declarations.select(*key), key, "left_anti")
     fallback_rows = without.select(
         "file_name", F.posexplode(F.array(*[F.lit(n) for n in fallback])).alias("_pos", "column_name")
