@@ -101,6 +101,7 @@ def test_normalize_category(spark, text, expected):
 
 
 def test_identifier_and_proper_case(spark):
+    # Made-up national ID for the test.
     assert one(spark, "1.234.567-k", lambda c: remove_characters(c, ".-")) == "1234567k"
     assert one(spark, "inés maría", proper_case) == "Inés María"
     assert one(spark, "o'telia", proper_case) == "O'telia"

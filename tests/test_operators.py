@@ -120,6 +120,7 @@ def test_clean_behaviour_edges(spark):
 
 
 def test_clean_customers_edges(spark):
+    # Made-up customers and national IDs for the test.
     rows = [("7", "\tana  maría", "O'Ryan", None, "1.234.567-k", " 1990-01-05", None), ("8", "", "x", "", "1-9", "1990-1-5", " Otra ")]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in presets.CUSTOMER_COLUMNS))
     got = {r.codigo: r for r in presets.clean_customers(df).collect()}

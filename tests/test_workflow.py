@@ -32,6 +32,7 @@ def sources(spark, dump_texts):
     }
 
 
+# A made-up customer record.
 GOOD_DUMP = ["INSERT INTO clientes VALUES (1, 'Ana', 'Peña', 'Centro', '1.234.567-K', '1990-01-01', 'Otra');"]
 
 
