@@ -39,7 +39,7 @@ from tablewash.plans.reports import (
     stacked,
 )
 from tablewash.operators.inference import infer_types
-from tablewash.runtime import run_folder
+from tablewash.runtime import run_folder, spread_small_input
 from tablewash.sources.lines import read_lines
 from tablewash.sources.sqldump import declared_columns
 from tablewash.sources.tables import read_table, same_location, strip_column, table_path, write_table
@@ -51,7 +51,7 @@ def _lines(spark: SparkSession, folder: str, spec) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, folder: str, spec) -> DataFrame:
-    return read_table(spark, table_path(folder, spec.bronze_table))
+    return spread_small_input(read_table(spark, table_path(folder, spec.bronze_table)))
 
 
 def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
