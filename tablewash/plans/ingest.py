@@ -46,8 +46,14 @@ def affiliation_rows(parsed: DataFrame) -> DataFrame:
 
 
 def affiliation_rejects(parsed: DataFrame) -> DataFrame:
-    """Lines with more than four fields, as stored, with the number of fields found."""
-    return parsed.filter(F.col("rejected")).select(*REJECT_COLUMNS, F.col("field_count").cast("int"))
+    """Lines with more than four fields, as stored, with the number of fields found.
+
+    A line with more than four fields holds at least four commas; that cheap test on
+    the raw line is pushed below the split, so only such lines are split again.
+    """
+    commas = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit("")))
+    wide = commas >= F.lit(len(AFFILIATION.columns))
+    return parsed.filter(wide & F.col("rejected")).select(*REJECT_COLUMNS, F.col("field_count").cast("int"))
 
 
 def parse_behaviour(lines: DataFrame) -> DataFrame:
