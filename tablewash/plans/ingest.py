@@ -285,3 +285,19 @@ def redelivered(sources: dict[str, DataFrame]) -> DataFrame:
         )
         .filter(F.col("max_copies") > 1)
     )
+
+
+def late_deliveries(summary: DataFrame) -> DataFrame:
+    """Per source and nominal month: deliveries, late deliveries and their lines.
+
+    Built on :func:`delivery_summary` (one row per delivery), so this is a second,
+    small aggregate. ``month`` is the first day of the month of the date in the file
+    name; deliveries without such a date are counted under a null month.
+    """
+    nominal = date_in_name(F.col("file_name"))
+    late = F.coalesce(F.col("late"), F.lit(False))
+    return summary.groupBy("source", F.trunc(nominal, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(late).alias("late_deliveries"),
+        F.sum(F.when(late, F.col("lines")).otherwise(F.lit(0))).cast("long").alias("late_lines"),
+    )

@@ -327,3 +327,8 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def customer_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer code, cleaned rows in each of the three tables and how many hold it."""
     return coverage_of(_silver_views(spark, folder))
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and nominal month, deliveries that landed a week or more after their date."""
+    return ingest.late_deliveries(ingest.delivery_summary(_sources(spark, folder)))

@@ -319,3 +319,21 @@ SELECT codigo, CAST(coalesce(an, 0) AS BIGINT) AS affiliation_rows, CAST(coalesc
        CAST((coalesce(an, 0) > 0)::INT + (coalesce(bn, 0) > 0)::INT + (coalesce(cn, 0) > 0)::INT AS INTEGER) AS sources
 FROM abc"""
 )
+
+_DAY = "(CASE WHEN regexp_matches(file_name, '(^|[^0-9])[0-9]{8}([^0-9]|$)') THEN CAST(try_strptime(regexp_extract(file_name, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), '%Y%m%d') AS DATE) END)"
+
+LATE_DELIVERIES = "\nUNION ALL ".join(
+    f"""SELECT '{source}' AS source, CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count_if(coalesce(late, false)) AS BIGINT) AS late_deliveries,
+       CAST(sum(CASE WHEN coalesce(late, false) THEN n ELSE 0 END) AS BIGINT) AS late_lines
+FROM (SELECT file_name, received_at, count(*) AS n, {_DAY} AS d,
+             CASE WHEN {_DAY} IS NOT NULL
+                  THEN epoch(received_at) - epoch(CAST({_DAY} AS TIMESTAMP)) >= 7 * 86400 END AS late
+      FROM {table} GROUP BY file_name, received_at)
+GROUP BY ALL"""
+    for source, table in [
+        ("affiliation", "affiliation_txt_lines"),
+        ("behaviour", "behaviour_csv_lines"),
+        ("customers", "customers_sql_lines"),
+    ]
+)

@@ -31,6 +31,7 @@ CASES = {
     "clean_all": (jobs.clean_all, oracle.CLEAN_ALL),
     "redelivered_files": (jobs.redelivered_files, oracle.REDELIVERED_FILES),
     "customer_coverage": (jobs.customer_coverage, oracle.CUSTOMER_COVERAGE),
+    "late_deliveries": (jobs.late_deliveries, oracle.LATE_DELIVERIES),
 }
 
 
