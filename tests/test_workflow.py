@@ -101,3 +101,30 @@ def test_repair_strips_only_the_column(spark, data_root):
     assert sorted((r.codigo or "", r.tipo_servicio or "") for r in repaired) == sorted(
         (r.codigo or "", r.tipo_servicio or "") for r in original
     )
+
+
+def test_clean_run_of_three_sources(spark, scratch):
+    # Made-up, well-formed deliveries of 500 customers in each source.
+    channels, diets = ["APP", "LOCAL", "AMBOS"], ["normal", "vegano", "vegetariano", "No Aplica"]
+    affiliation = [
+        f"{k}, {channels[k % 3]}, {chr(65 + k % 26)}{chr(65 + k % 25)}{chr(65 + k % 24)}{chr(65 + k % 23)}{k % 100:02d}, "
+        f"2024-{k % 12 + 1:02d}-{k % 28 + 1:02d}"
+        for k in range(1, 501)
+    ]
+    behaviour = ["codigo_cliente,tarjeta_beneficios,tipo_cliente,promedio_compras,tipo_alimentacion,tiempo_permanencia_min"] + [
+        f"{k},{'SI' if k % 2 else 'NO'},{k % 5 + 1},{1000 * k},{diets[k % 4]},{10 + k % 50}" for k in range(1, 501)
+    ]
+    dump = ["CREATE TABLE clientes (", "codigo INT,", "nombre VARCHAR(50)", ");"] + [
+        f"INSERT INTO clientes VALUES ({k}, 'Nombre{k}', 'Apellido{k}', 'Comuna {k % 5}', '{1000000 + k}-{k % 10}', "
+        f"'19{70 + k % 30}-01-{k % 28 + 1:02d}', 'Otra');"
+        for k in range(1, 501)
+    ]
+    srcs = {
+        "affiliation": lines(spark, affiliation, "afiliados_20240301.txt"),
+        "behaviour": lines(spark, behaviour, "comportamiento_20240301.csv"),
+        "customers": lines(spark, dump, "clientes_dump_20240301.sql"),
+    }
+    manifest, report = raw_to_silver(srcs, scratch)
+    assert manifest.registros_totales == 1500
+    assert manifest.errores == ["codigo_unico: 500 registros inválidos"]
+    assert [r[2] for r in report] == [500] * 6
