@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import date_in_name, days_after_midnight_utc
@@ -128,17 +129,26 @@ def land_source(
     written. Rejected lines are written to ``rejects_path`` when given.
     """
     parse, rows_of, rejects_of = PARSERS[spec.name]
-    parsed = parse(lines)
-    rows = rows_of(parsed)
-    if require_rows and rows.isEmpty():
-        raise NoRowsFound("No se pudieron extraer datos del SQL")
-    usable, rule_errors = resolve_rules(rows, spec.rules)
-    counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
-    result = LandingResult(spec.name, spec.lines_table, bronze_path, rows=int(counts["rows"]))
-    result.findings = finding_texts(usable, counts) + rule_errors
+    parsed = parse(lines).drop("text", "code")
     if rejects_path is not None:
-        result.rejected = int(write_table(rejects_of(parsed), rejects_path)["rows"])
-        result.rejects_path = rejects_path
+        # Both outputs come from one parse: the parsed lines are kept on executor disks
+        # (recomputed from the lines if an executor is lost) instead of reading and
+        # parsing the input a second time.
+        parsed = parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows = rows_of(parsed)
+        if require_rows and rows.isEmpty():
+            raise NoRowsFound("No se pudieron extraer datos del SQL")
+        usable, rule_errors = resolve_rules(rows, spec.rules)
+        counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
+        result = LandingResult(spec.name, spec.lines_table, bronze_path, rows=int(counts["rows"]))
+        result.findings = finding_texts(usable, counts) + rule_errors
+        if rejects_path is not None:
+            result.rejected = int(write_table(rejects_of(parsed), rejects_path)["rows"])
+            result.rejects_path = rejects_path
+    finally:
+        if rejects_path is not None:
+            parsed.unpersist()
     return result
 
 
