@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablewash.operators import ranking
 from tablewash.operators.ranking import exact_quantiles, row_rank
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -72,8 +73,9 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def ranked_counts(df: DataFrame, column: str, include_nulls: bool = True) -> DataFrame:
     """Distinct values with ``count`` and ``rank``: 1 for the highest count, ties by value.
 
-    The ranking runs on the (already aggregated) distinct values with a distributed
-    running total, never a single-partition window.
+    The ranking runs on the (already aggregated) distinct values: they are counted,
+    one window ranks them within a checked bound, and a distributed running total
+    ranks them beyond it, so no task is handed an unbounded partition.
     """
     base = df if include_nulls else df.filter(F.col(column).isNotNull())
     counts = base.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
@@ -81,11 +83,27 @@ def ranked_counts(df: DataFrame, column: str, include_nulls: bool = True) -> Dat
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
-    """``(<column>, count, share, rank)``: each value's fraction of all rows."""
-    counts = ranked_counts(df, column)
+    """``(<column>, count, share, rank)``: each value's fraction of all rows.
+
+    The distinct values are counted first. Within the small-input bound one pass of
+    windows over them gives both the share and the rank; beyond it the rank comes
+    from the distributed running total and the grand total from one aggregate.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    order = [F.col("count").desc(), F.col(column).asc_nulls_last()]
+    if counts.count() <= ranking.SMALL_INPUT_ROWS:
+        # Bounded by the count just taken: a handful of categories in one task.
+        every = Window.partitionBy()
+        return counts.select(
+            column,
+            "count",
+            (F.col("count") / F.sum("count").over(every)).alias("share"),
+            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        )
+    ranked = row_rank(counts, order, small_rows=0)
     total = counts.agg(F.sum("count")).first()[0] or 0
     share = F.col("count") / F.lit(total).cast("double")
-    return counts.select(column, "count", share.alias("share"), "rank")
+    return ranked.select(column, "count", share.alias("share"), "rank")
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,7 +119,9 @@ def describe_numeric(
     """Per column: count, mean, sample std, min, quartiles and max, as doubles.
 
     ``exact`` quartiles interpolate linearly at position ``(n - 1) p`` and are computed
-    with a distributed running total over distinct values. Otherwise they come from
+    over distinct ``(value, count)`` pairs: by Spark's exact ``percentile`` while the
+    pairs stay within a checked bound, by a distributed running total beyond it.
+    Otherwise they come from
     ``percentile_approx`` (a mergeable sketch with relative rank error ``1/accuracy``).
     """
     long = _long_values(df, columns)

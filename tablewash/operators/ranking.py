@@ -85,9 +85,9 @@ def running_total(
     )
 
 
-def row_rank(df: DataFrame, order_by: Sequence, output: str = "rank") -> DataFrame:
+def row_rank(df: DataFrame, order_by: Sequence, output: str = "rank", small_rows: int | None = None) -> DataFrame:
     """Add a 1-based consecutive rank in ``order_by`` order (a total order)."""
-    ranked = running_total(df, order_by, output=output)
+    ranked = running_total(df, order_by, output=output, small_rows=small_rows)
     return ranked.withColumn(output, F.col(output).cast("int"))
 
 

@@ -181,3 +181,14 @@ def test_histogram_edges(spark):
     same = spark.createDataFrame([(4.0,), (4.0,)], "v double")
     sb = {r.bin: r for r in histogram(same, "v", 50).collect()}
     assert sb[1].bin_lo == 3.5 and sb[50]["count"] == 0 and sum(r["count"] for r in sb.values()) == 2
+
+
+@pytest.mark.parametrize("small_rows", [0, 1_000_000])
+def test_value_shares_both_paths(spark, small_rows, monkeypatch):
+    import tablewash.operators.ranking as ranking
+    from tablewash.operators import value_shares
+
+    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", small_rows)
+    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("c",), ("a",)], "k string")
+    got = {r.k: (r["count"], round(r.share, 6), r.rank) for r in value_shares(df, "k").collect()}
+    assert got == {"a": (2, 0.333333, 1), "b": (2, 0.333333, 2), "c": (1, 0.166667, 3), None: (1, 0.166667, 4)}
