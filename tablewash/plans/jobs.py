@@ -32,6 +32,7 @@ from tablewash.plans.presets import (
 )
 from tablewash.plans.reports import (
     customer_coverage as coverage_of,
+    duplicate_profile,
     headline_metrics,
     layer_null_counts,
     layer_schema_profile,
@@ -332,3 +333,8 @@ def customer_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and nominal month, deliveries that landed a week or more after their date."""
     return ingest.late_deliveries(ingest.delivery_summary(_sources(spark, folder)))
+
+
+def silver_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaned table: repeated rows and customer codes with conflicting rows."""
+    return duplicate_profile(_silver_views(spark, folder))

@@ -337,3 +337,24 @@ GROUP BY ALL"""
         ("customers", "customers_sql_lines"),
     ]
 )
+
+_DUP_COLUMNS = {
+    "affiliation": ("codigo", ["codigo", "tipo_servicio", "codigo_unico", "fecha_afiliacion"]),
+    "behaviour": ("codigo_cliente", ["codigo_cliente", "tarjeta_beneficios", "tipo_cliente", "promedio_compras",
+                                     "tipo_alimentacion", "tiempo_permanencia_min"]),
+    "customers": ("codigo", ["codigo", "nombre", "apellido", "comuna", "rut", "fecha_nacimiento", "religion"]),
+}
+SILVER_DUPLICATES = _with_silver(
+    "\nUNION ALL ".join(
+        f"""SELECT '{t}' AS table_name,
+       (SELECT CAST(count(*) AS BIGINT) FROM silver_{t}) AS rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {", ".join(cols)} FROM silver_{t})) AS distinct_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM silver_{t})
+         - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {", ".join(cols)} FROM silver_{t})) AS duplicate_rows,
+       (SELECT CAST(count(DISTINCT {key}) AS BIGINT) FROM silver_{t}) AS codes,
+       (SELECT CAST(count(*) AS BIGINT) FROM (
+          SELECT {key} FROM (SELECT DISTINCT {", ".join(cols)} FROM silver_{t}) WHERE {key} IS NOT NULL
+          GROUP BY {key} HAVING count(*) > 1)) AS conflicting_codes"""
+        for t, (key, cols) in _DUP_COLUMNS.items()
+    )
+)

@@ -115,3 +115,46 @@ def customer_coverage(silver: dict[str, DataFrame]) -> DataFrame:
     out = joined.select("codigo", *filled)
     present = sum((F.col(c) > 0).cast("int") for c in counts)
     return out.withColumn("sources", present.cast("int"))
+
+
+KEY_COLUMNS = {"affiliation": "codigo", "behaviour": "codigo_cliente", "customers": "codigo"}
+
+
+def duplicate_profile(silver: dict[str, DataFrame], keys: dict[str, str] | None = None) -> DataFrame:
+    """Per table: rows, distinct rows, repeated rows, codes, and codes with conflicting rows.
+
+    Rows are compared on every column except ``processed_at``. The distinct rows are
+    found with one aggregate keyed by all columns, which combines repeats of a hot
+    code map-side; the per-code roll-up is a second aggregate over those distinct
+    rows. A null code is not counted as a code.
+    """
+    keys = keys or KEY_COLUMNS
+    parts = []
+    for name, df in silver.items():
+        key = keys[name]
+        columns = [c for c in df.columns if c != "processed_at"]
+        distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_code = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+        rows = distinct.agg(
+            F.sum("_n").cast("long").alias("rows"),
+            F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+        ).withColumn("_one", F.lit(1))
+        codes = per_code.agg(
+            F.count(F.lit(1)).cast("long").alias("codes"),
+            F.count_if(F.col("_versions") > 1).cast("long").alias("conflicting_codes"),
+        ).withColumn("_one", F.lit(1))
+        # Two one-row aggregates side by side: the broadcast side is exactly one row.
+        parts.append(
+            rows.join(F.broadcast(codes), "_one").select(
+                F.lit(name).alias("table_name"),
+                "rows",
+                "distinct_rows",
+                (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+                "codes",
+                "conflicting_codes",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -32,6 +32,7 @@ CASES = {
     "redelivered_files": (jobs.redelivered_files, oracle.REDELIVERED_FILES),
     "customer_coverage": (jobs.customer_coverage, oracle.CUSTOMER_COVERAGE),
     "late_deliveries": (jobs.late_deliveries, oracle.LATE_DELIVERIES),
+    "silver_duplicates": (jobs.silver_duplicates, oracle.SILVER_DUPLICATES),
 }
 
 
