@@ -11,7 +11,6 @@ return what they wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewash.operators.profile import describe_numeric, histogram, preview, ranked_counts, value_counts
 from tablewash.operators.validate import invalid_rows, invalid_samples, validation_report

@@ -23,12 +23,10 @@ from tablewash.functions.categories import in_domain, map_flag, normalize_catego
 from tablewash.functions.dates import is_iso_date, parse_iso_date
 from tablewash.functions.numeric import is_number, number_at_least, number_between
 from tablewash.functions.text import (
-    collapse_whitespace,
     proper_case,
     remove_characters,
     strip_spaces,
     strip_whitespace,
-    upper_code,
 )
 from tablewash.operators.clean import (
     Drop,

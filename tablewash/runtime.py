@@ -29,16 +29,26 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tablewash-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    _register_checkpoint_dir(spark, root)
     return root
 
 
+def _register_checkpoint_dir(spark: SparkSession, root: str) -> None:
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # without a SparkContext the session setting is what counts
+        pass
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+    try:
+        registered = spark.sparkContext.getCheckpointDir()
+    except Exception:  # without a SparkContext the session setting is what counts
+        return
+    if registered is None:
+        _register_checkpoint_dir(spark, root)
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -59,8 +69,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     already has enough partitions -- any large table -- is returned unchanged, so no
     shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a SparkContext cannot report splits
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
