@@ -6,38 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.formatting import format_decimal, format_money
-from tablewash.operators.profile import null_counts, schema_profile, value_counts
+from tablewash.operators.profile import null_counts, schema_profile
 
 MEAN_COLUMNS = ["promedio_compras", "tiempo_permanencia_min"]
 
 
-def _metric(table: str, metric: str, item, value) -> list:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(metric).alias("metric"),
-        (item if not isinstance(item, str) else F.lit(item)).cast("string").alias("item"),
-        value.cast("double").alias("value"),
-    ]
-
-
 def quality_report(silver: dict[str, DataFrame]) -> DataFrame:
     """One long table ``(table_name, metric, item, value)``.
 
     ``rows`` per table (item null), ``nulls`` per customer column, ``mean`` of spend
-    and minutes in behaviour, and ``count`` per affiliation channel.
+    and minutes in behaviour, and ``count`` per affiliation channel. Each table is
+    scanned by one aggregate: the row count rides along with the null counts, the
+    means, and the channel counts (summed over every channel, a missing one included).
     """
-    parts = []
-    for name in ("affiliation", "behaviour", "customers"):
-        parts.append(silver[name].agg(*_metric(name, "rows", F.lit(None), F.count(F.lit(1)))))
-    nulls = null_counts(silver["customers"])
-    parts.append(nulls.select(*_metric("customers", "nulls", F.col("column_name"), F.col("null_count"))))
-    means = silver["behaviour"].agg(*[F.avg(c).alias(c) for c in MEAN_COLUMNS])
-    entries = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in MEAN_COLUMNS])
-    parts.append(
-        means.select(F.inline(entries)).select(*_metric("behaviour", "mean", F.col("item"), F.col("value")))
+    customers = silver["customers"]
+    cust = customers.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(customers.columns)],
+    )
+    cust_entries = F.array(
+        F.struct(F.lit("rows").alias("metric"), F.lit(None).cast("string").alias("item"), F.col("_rows").cast("double").alias("value")),
+        *[
+            F.struct(F.lit("nulls").alias("metric"), F.lit(c).alias("item"), F.col(f"_null_{i}").cast("double").alias("value"))
+            for i, c in enumerate(customers.columns)
+        ],
+    )
+    behaviour = silver["behaviour"].agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.avg(c).alias(c) for c in MEAN_COLUMNS]
     )
-    channels = value_counts(silver["affiliation"], "tipo_servicio")
-    parts.append(channels.select(*_metric("affiliation", "count", F.col("tipo_servicio"), F.col("count"))))
+    beh_entries = F.array(
+        F.struct(F.lit("rows").alias("metric"), F.lit(None).cast("string").alias("item"), F.col("_rows").cast("double").alias("value")),
+        *[
+            F.struct(F.lit("mean").alias("metric"), F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
+            for c in MEAN_COLUMNS
+        ],
+    )
+    channels = silver["affiliation"].groupBy("tipo_servicio").agg(F.count(F.lit(1)).alias("_n"))
+    # The per-channel counts are a small aggregate; both branches below reuse its shuffle.
+    aff_rows = channels.agg(F.sum("_n").alias("_rows")).select(
+        F.lit("rows").alias("metric"), F.lit(None).cast("string").alias("item"), F.col("_rows").cast("double").alias("value")
+    )
+    aff_counts = channels.filter(F.col("tipo_servicio").isNotNull()).select(
+        F.lit("count").alias("metric"), F.col("tipo_servicio").alias("item"), F.col("_n").cast("double").alias("value")
+    )
+    parts = [
+        aff_rows.select(F.lit("affiliation").alias("table_name"), "*"),
+        behaviour.select(F.inline(beh_entries)).select(F.lit("behaviour").alias("table_name"), "*"),
+        cust.select(F.inline(cust_entries)).select(F.lit("customers").alias("table_name"), "*"),
+        aff_counts.select(F.lit("affiliation").alias("table_name"), "*"),
+    ]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
