@@ -60,3 +60,15 @@ def test_cleaned_tables_match_sql(spark, data_root, folder, job, table):
     path = f"{data_root}/{folder}"
     sql = f"WITH {oracle.SILVER_CTES.strip()}\nSELECT * FROM {table}"
     assert_same(job(spark, path), path, sql, drop=("processed_at",))
+
+
+@pytest.mark.parametrize("name", ["validate_behaviour", "clean_all", "describe_behaviour", "quality_report"])
+def test_matches_sql_without_ansi(spark, data_root, name):
+    job, sql = CASES[name]
+    path = f"{data_root}/odd"
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same(job(spark, path), path, sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
