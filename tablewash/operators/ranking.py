@@ -1,6 +1,8 @@
-"""Global order statistics without a single-partition window.
+"""Global order statistics without an unbounded single-partition window.
 
-A window with no ``partitionBy`` moves every row to one task. Instead the rows are
+A window with no ``partitionBy`` moves every row to one task. Every operator here
+first counts its (already aggregated) input. Within a checked bound one window, or
+Spark's exact ``percentile`` aggregate, does the work. Beyond it the rows are
 range-partitioned on the ordering (Spark samples the bounds), each range partition is
 numbered, per-partition totals are summed into offsets -- a table with one row per
 partition and group, so its size is bounded by the partition count -- and every row
