@@ -217,3 +217,57 @@ def declared_columns(folder: str):
         for i, col in enumerate(names, start=1):
             out.add((name, i, col))
     return out
+
+
+def _nominal_day(file_name: str):
+    import datetime as dt
+
+    for m in re.finditer(r"(?<![0-9])([0-9]{8})(?![0-9])", file_name):
+        try:
+            return dt.datetime.strptime(m.group(1), "%Y%m%d").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            return None
+    return None
+
+
+def delivery_summary(folder: str) -> dict:
+    """Per (source, file_name, received_at): [lines, landed, rejected, late]."""
+    import datetime as dt
+
+    out = {}
+
+    def bump(source, r, landed=0, rejected=0):
+        key = (source, r["file_name"], r["received_at"])
+        entry = out.setdefault(key, [0, 0, 0, None])
+        entry[0] += 1
+        entry[1] += landed
+        entry[2] += rejected
+        day = _nominal_day(r["file_name"])
+        received = r["received_at"]
+        if received.tzinfo is None:
+            received = received.replace(tzinfo=dt.timezone.utc)
+        entry[3] = None if day is None else (received - day) >= dt.timedelta(days=7)
+
+    for r in read_lines(folder, "affiliation_txt_lines"):
+        text = strip_cr(r["line"])
+        blank = text.strip(" \t") == ""
+        n = 0 if blank else len(split_csv(text))
+        bump("affiliation", r, int(not blank and n <= 4), int(not blank and n > 4))
+    lines = read_lines(folder, "behaviour_csv_lines")
+    headers = {}
+    for r in lines:
+        if r["line_no"] == 1:
+            key = (r["file_name"], r["received_at"])
+            text = strip_cr(r["line"])
+            headers[key] = min(headers.get(key, text), text)
+    for r in lines:
+        text = strip_cr(r["line"])
+        key = (r["file_name"], r["received_at"])
+        data = r["line_no"] != 1 and text != "" and key in headers
+        n = len(split_csv(text)) if data else 0
+        size = len(headers[key].split(",")) if key in headers else 0
+        bump("behaviour", r, int(data and n <= size), int(data and n > size))
+    for r in read_lines(folder, "customers_sql_lines"):
+        got, rejected = dump_line(strip_sql_comment(strip_cr(r["line"])))
+        bump("customers", r, len(got), int(rejected))
+    return out

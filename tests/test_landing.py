@@ -67,3 +67,17 @@ def test_delivery_summary_totals(spark, data_root, folder):
         assert sum(r.landed for r in mine) == len(rows)
         assert sum(r.rejected for r in mine) == len(rejects)
         assert sum(r.lines for r in mine) == len(bruteforce.read_lines(path, table))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_delivery_summary_per_delivery(spark, data_root, folder):
+    import datetime as dt
+
+    path = f"{data_root}/{folder}"
+    want = bruteforce.delivery_summary(path)
+    got = {}
+    for r in jobs.file_ingest_summary(spark, path).collect():
+        received = r.received_at.replace(tzinfo=dt.timezone.utc)
+        got[(r.source, r.file_name, received)] = [r.lines, r.landed, r.rejected, r.late]
+    want = {(s, f, t.astimezone(dt.timezone.utc) if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)): v for (s, f, t), v in want.items()}
+    assert got == want
