@@ -13,8 +13,8 @@ like any text. Rules:
   of values, a statement continued on the next line) makes its line a reject.
 
 The column declaration (``CREATE TABLE <table> ( ... );``) may span lines. It is
-found per file by locating its first and closing lines with aggregates, so only the
-declaration's own lines are gathered.
+found per delivery by locating its first and closing lines with aggregates, and read
+as a stream of tokens numbered by running totals, so no delivery is gathered whole.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.ranking import running_total
 from tablewash.runtime import join_small
 from tablewash.sources.lines import without_carriage_return
 
@@ -141,20 +142,30 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
         # A redelivered copy repeats the same lines: keep one of each.
         .dropDuplicates([*key, "line_no", "body"])
     )
-    # Only the declaration's own lines are gathered, one group per delivery.
-    declarations = span.groupBy(*key).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "body"))), lambda s: s["body"]),
-            "\n",
-        ).alias("declaration")
+    # The declaration is cut into tokens (runs of non-space, non-comma text, and single
+    # commas); running totals over the tokens give each one its parenthesis depth and
+    # item number, so nothing of a delivery is ever gathered into one value.
+    tokens = span.select(
+        *key, "line_no", F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(r",|[^\s,]++"), 0)).alias("tok_pos", "token")
     )
-    items = F.regexp_extract_all(
-        F.col("declaration"), F.lit(r"((?:[^,()]++|\((?:[^()]++|\([^()]*+\))*+\))++)"), 1
+    opens = F.length("token") - F.length(F.replace(F.col("token"), F.lit("("), F.lit("")))
+    closes = F.length("token") - F.length(F.replace(F.col("token"), F.lit(")"), F.lit("")))
+    order = ["line_no", "tok_pos"]
+    depth = running_total(
+        tokens.withColumn("_delta", (opens - closes).cast("long")), order, F.col("_delta"), key, "_depth"
     )
-    names = F.filter(
-        F.transform(items, lambda item: F.regexp_extract(item, r"^\s*+(\S++)", 1)), lambda n: n != ""
+    # A comma at depth 0 separates items; it has no parentheses, so its depth after is its depth before.
+    separator = ((F.col("token") == ",") & (F.col("_depth") == 0)).cast("long")
+    items = running_total(depth, order, separator, key, "_item")
+    firsts = (
+        items.filter(F.col("token") != ",")
+        .groupBy(*key, "_item")
+        .agg(F.min_by("token", F.struct(*order)).alias("column_name"))
     )
-    declared = declarations.select("file_name", F.posexplode(names).alias("_pos", "column_name"))
+    declared = running_total(firsts, ["_item"], None, key, "_position").select(
+        "file_name", (F.col("_position") - 1).alias("_pos"), "column_name"
+    )
+    declarations = span.select(*key).distinct()
     deliveries = texts.select(*key).distinct()
     without = deliveries.join(declarations.select(*key), key, "left_anti")
     fallback_rows = without.select(

@@ -192,3 +192,18 @@ def test_value_shares_both_paths(spark, small_rows, monkeypatch):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("c",), ("a",)], "k string")
     got = {r.k: (r["count"], round(r.share, 6), r.rank) for r in value_shares(df, "k").collect()}
     assert got == {"a": (2, 0.333333, 1), "b": (2, 0.333333, 2), "c": (1, 0.166667, 3), None: (1, 0.166667, 4)}
+
+
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_declared_columns_across_lines(spark, small_rows, monkeypatch):
+    import tablewash.operators.ranking as ranking
+    from tablewash.sources.sqldump import declared_columns
+
+    monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", small_rows)
+    texts = [
+        "-- dump", "create table CLIENTES (a INT,", "  price DECIMAL(10,2), b", "VARCHAR(5),", ",", " c INT);",
+        "INSERT INTO clientes VALUES (1);",
+    ]
+    df = lines_df(spark, texts, "f.sql").unionByName(lines_df(spark, ["nothing"], "g.sql"))
+    got = sorted(tuple(r) for r in declared_columns(df, "clientes", ["x", "y"]).collect())
+    assert got == [("f.sql", 1, "a"), ("f.sql", 2, "price"), ("f.sql", 3, "b"), ("f.sql", 4, "c"), ("g.sql", 1, "x"), ("g.sql", 2, "y")]
