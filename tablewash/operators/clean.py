@@ -98,8 +98,19 @@ def null_policy(df: DataFrame, policy: NullPolicy | None = None) -> DataFrame:
 
 
 def filter_range(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Keep rows whose value lies within inclusive bounds; null fails."""
-    return df.filter(F.col(column).between(F.lit(low), F.lit(high)))
+    """Keep rows whose value lies within inclusive bounds; null fails.
+
+    For an integer column with integer bounds the test is written with one reference
+    to the column, ``|2x - (low + high)| <= high - low`` in 64-bit arithmetic (exact,
+    no overflow). Catalyst pushes range filters below the projection that computes the
+    column, so a two-sided ``between`` would evaluate that expression twice per row.
+    """
+    col = F.col(column)
+    integral = dict(df.dtypes).get(column) in ("int", "smallint", "tinyint")
+    if integral and isinstance(low, int) and isinstance(high, int):
+        distance = F.abs(col.cast("long") * F.lit(2) - F.lit(low + high))
+        return df.filter(distance <= F.lit(high - low))
+    return df.filter(col.between(F.lit(low), F.lit(high)))
 
 
 def filter_minimum(df: DataFrame, column: str, low) -> DataFrame:
