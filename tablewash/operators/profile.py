@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tablewash.operators import ranking
-from tablewash.operators.ranking import exact_quantiles, row_rank
+from tablewash.operators.ranking import quantiles_of_counts, row_rank
+from tablewash.runtime import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -118,30 +119,56 @@ def describe_numeric(
 ) -> DataFrame:
     """Per column: count, mean, sample std, min, quartiles and max, as doubles.
 
-    ``exact`` quartiles interpolate linearly at position ``(n - 1) p`` and are computed
-    over distinct ``(value, count)`` pairs: by Spark's exact ``percentile`` while the
-    pairs stay within a checked bound, by a distributed running total beyond it.
-    Otherwise they come from
-    ``percentile_approx`` (a mergeable sketch with relative rank error ``1/accuracy``).
+    ``exact``: the values are reduced once to distinct ``(column, value, count)`` rows
+    (map-side combined, then materialised with a reliable checkpoint), and every
+    statistic is computed from them: count, extremes and mean from weighted sums, the
+    sample standard deviation from squared deviations around each column's mean (a
+    second, stable pass over the small table), and quartiles interpolated at
+    ``(n - 1) p`` by :func:`quantiles_of_counts`. The full data is scanned once.
+    Otherwise quartiles come from ``percentile_approx`` (a mergeable sketch with
+    relative rank error ``1/accuracy``) in the same single aggregate as the rest.
     """
     long = _long_values(df, columns)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").cast("long").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
     if exact:
-        q = exact_quantiles(long, QUARTILES)
+        ensure_checkpoint_dir(df.sparkSession)
+        counts = (
+            long.filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .checkpoint()
+        )
+        moments = counts.groupBy("column_name").agg(
+            F.sum("_n").cast("long").alias("count"),
+            (F.sum(F.col("_n") * F.col("value")) / F.sum("_n")).alias("mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
+        # One row per profiled column on the broadcast side.
+        deviations = counts.join(F.broadcast(moments.select("column_name", "mean", "count")), "column_name")
+        squares = F.sum(F.col("_n") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean")))
+        n = F.first("count")
+        spread = deviations.groupBy("column_name").agg(
+            F.when(n > 1, F.sqrt(squares / (n - F.lit(1)))).alias("std")
+        )
+        q = quantiles_of_counts(counts, QUARTILES)
         quartiles = q.groupBy("column_name").agg(
             *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in zip(QUARTILES, ("q25", "q50", "q75"))]
         )
+        stats = moments.join(F.broadcast(spread), "column_name", "left")
     else:
         approx = F.percentile_approx("value", list(QUARTILES), accuracy)
-        quartiles = long.groupBy("column_name").agg(approx.alias("_q")).select(
+        stats = long.groupBy("column_name").agg(
+            F.count("value").cast("long").alias("count"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            approx.alias("_q"),
+        )
+        quartiles = stats.select(
             "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("q25", "q50", "q75"))]
         )
+        stats = stats.drop("_q")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     # Both sides are keyed by column name: at most one row per profiled column.
     return (

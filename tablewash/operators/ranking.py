@@ -104,17 +104,32 @@ def exact_quantiles(
     ``long_df`` holds ``(group, value)`` rows; nulls are ignored. With the ``n`` values
     of a group sorted and indexed from 0, quantile ``p`` is the value at position
     ``(n - 1) p``, interpolated between neighbours. Values are first reduced to
-    distinct ``(value, count)`` pairs with map-side combining, then ranked by a
-    weighted running total; only the two ranks around each position are kept.
-    While the distinct pairs stay within ``QUANTILE_MAP_PAIRS`` (counted first) the
-    exact ``percentile`` aggregate computes the same interpolation in one pass.
-    Returns ``(group, p, quantile)``.
+    distinct ``(value, count)`` pairs with map-side combining; see
+    :func:`quantiles_of_counts`. Returns ``(group, p, quantile)``.
     """
     counts = (
         long_df.filter(F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    return quantiles_of_counts(counts, probabilities, group, value, "_n")
+
+
+def quantiles_of_counts(
+    counts: DataFrame,
+    probabilities: Sequence[float],
+    group: str = "column_name",
+    value: str = "value",
+    weight: str = "_n",
+) -> DataFrame:
+    """Exact interpolated quantiles from distinct ``(group, value, weight)`` rows.
+
+    While the rows stay within ``QUANTILE_MAP_PAIRS`` (counted first) Spark's exact
+    ``percentile`` aggregate with a frequency column does the work; beyond it a
+    weighted running total ranks the values and only the two ranks around each
+    position are kept. Returns ``(group, p, quantile)``.
+    """
+    counts = counts.select(group, value, F.col(weight).alias("_n"))
     if counts.count() <= QUANTILE_MAP_PAIRS:
         exact = F.percentile(F.col(value).cast("double"), [float(p) for p in probabilities], F.col("_n"))
         return (

@@ -160,6 +160,12 @@ def test_exact_quantiles_interpolate(spark, small_rows, monkeypatch):
     assert q[("b", 0.5)] == 7.0
 
 
+def test_describe_numeric_single_value(spark):
+    df = spark.createDataFrame([(7.0,)], "x double")
+    row = describe_numeric(df, ["x"]).first()
+    assert (row["count"], row.mean, row.std, row.q25, row.q75) == (1, 7.0, None, 7.0, 7.0)
+
+
 def test_describe_numeric_small_and_empty(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, None), (10, None)], "x int, y double")
     got = {r.column_name: r for r in describe_numeric(df, ["x", "y"]).collect()}
