@@ -19,6 +19,16 @@ from tablewash.runtime import ensure_checkpoint_dir
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _reduced(counts: DataFrame) -> DataFrame:
+    """Materialise an aggregate that several later steps read (a reliable checkpoint).
+
+    The aggregate holds one row per distinct value, so writing it is cheap, and every
+    later sizing or ranking step reads it instead of scanning the input again.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint()
+
+
 def _is_floating(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, (DoubleType, FloatType))
 
@@ -79,7 +89,7 @@ def ranked_counts(df: DataFrame, column: str, include_nulls: bool = True) -> Dat
     ranks them beyond it, so no task is handed an unbounded partition.
     """
     base = df if include_nulls else df.filter(F.col(column).isNotNull())
-    counts = base.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    counts = _reduced(base.groupBy(column).agg(F.count(F.lit(1)).alias("count")))
     return row_rank(counts, [F.col("count").desc(), F.col(column).asc_nulls_last()])
 
 
@@ -90,7 +100,7 @@ def value_shares(df: DataFrame, column: str) -> DataFrame:
     windows over them gives both the share and the rank; beyond it the rank comes
     from the distributed running total and the grand total from one aggregate.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+    counts = _reduced(df.groupBy(column).agg(F.count(F.lit(1)).alias("count")))
     order = [F.col("count").desc(), F.col(column).asc_nulls_last()]
     if counts.count() <= ranking.SMALL_INPUT_ROWS:
         # Bounded by the count just taken: a handful of categories in one task.
@@ -193,16 +203,17 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
 
     Only finite values count. ``lo`` and ``hi`` are the extremes (widened by 0.5 each
     way when equal); bin ``b`` covers ``[lo + (b-1) w, lo + b w)`` with ``w`` the range
-    over ``bins``, and the last bin also holds ``hi``. The extremes come from one
-    aggregate; binning is a projection and a partial aggregate, and empty bins come
-    from a ``range`` of ``bins`` rows.
+    over ``bins``, and the last bin also holds ``hi``. The values are reduced once to
+    distinct ``(value, count)`` rows; the extremes and the binning read that small
+    table, and empty bins come from a ``range`` of ``bins`` rows.
     """
     spark = df.sparkSession
     value = F.col(column).cast("double")
     finite = df.select(value.alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
     )
-    extremes = finite.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    values = _reduced(finite.groupBy("v").agg(F.count(F.lit(1)).alias("_n")))
+    extremes = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = extremes["lo"], extremes["hi"]
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -225,14 +236,14 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
         .when(F.col("v") >= upper_edge, guess + 1)
         .otherwise(guess)
     )
-    binned = finite.select(F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    binned = values.select(F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)).alias("bin"), "_n")
+    counts = binned.groupBy("bin").agg(F.sum("_n").alias("count"))
     # At most ``bins`` rows on each side.
     return edges.join(F.broadcast(counts), "bin", "left").select(
         "bin",
         (lo_c + (F.col("bin") - 1) * w_c).alias("bin_lo"),
         (lo_c + F.col("bin") * w_c).alias("bin_hi"),
-        F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
 
