@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.ranking import running_total
-from tablewash.runtime import join_small
+from tablewash.runtime import ensure_checkpoint_dir, join_small
 from tablewash.sources.lines import without_carriage_return
 
 _STRING = r"'(?:[^']++|'')*+'"
@@ -122,14 +122,24 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     # Opening line: first line of the delivery that starts the declaration. The result
     # has one row per delivery, joined back with a size-checked broadcast so a delivery
     # holding a large share of all lines is never gathered into one task.
-    starts = texts.filter(F.col("text").rlike(start_pattern)).groupBy(*key).agg(F.min("line_no").alias("start_no"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    # One aggregate lists every delivery with the first line of its declaration (null
+    # when it has none); it is small and materialised once for the joins below.
+    opening = F.when(F.col("text").rlike(start_pattern), F.col("line_no"))
+    deliveries = texts.groupBy(*key).agg(F.min(opening).alias("start_no")).checkpoint()
+    starts = deliveries.filter(F.col("start_no").isNotNull())
     after_open = F.regexp_extract(F.col("text"), start_pattern + r"(?s)(.*)", 1)
     candidate = join_small(texts, starts, key).filter(F.col("line_no") >= F.col("start_no"))
     candidate = candidate.withColumn(
         "body", F.when(F.col("line_no") == F.col("start_no"), after_open).otherwise(F.col("text"))
     )
     # Closing line: first line from the opening on whose body holds ');'.
-    ends = candidate.filter(F.instr(F.col("body"), ");") > 0).groupBy(*key).agg(F.min("line_no").alias("end_no"))
+    ends = (
+        candidate.filter(F.instr(F.col("body"), ");") > 0)
+        .groupBy(*key)
+        .agg(F.min("line_no").alias("end_no"))
+        .checkpoint()
+    )
     span = (
         join_small(candidate, ends, key)
         .filter(F.col("line_no") <= F.col("end_no"))
@@ -142,6 +152,8 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
         # A redelivered copy repeats the same lines: keep one of each.
         .dropDuplicates([*key, "line_no", "body"])
     )
+    # Only declaration lines remain: materialise them once for the steps below.
+    span = span.checkpoint()
     # The declaration is cut into tokens (runs of non-space, non-comma text, and single
     # commas); running totals over the tokens give each one its parenthesis depth and
     # item number, so nothing of a delivery is ever gathered into one value.
@@ -165,9 +177,8 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     declared = running_total(firsts, ["_item"], None, key, "_position").select(
         "file_name", (F.col("_position") - 1).alias("_pos"), "column_name"
     )
-    declarations = span.select(*key).distinct()
-    deliveries = texts.select(*key).distinct()
-    without = deliveries.join(declarations.select(*key), key, "left_anti")
+    # Deliveries with a complete declaration are those with a closing line.
+    without = deliveries.select(*key).join(ends.select(*key), key, "left_anti")
     fallback_rows = without.select(
         "file_name", F.posexplode(F.array(*[F.lit(n) for n in fallback])).alias("_pos", "column_name")
     )
