@@ -60,22 +60,29 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+# Inputs scanned as at most this many splits count as small enough to redistribute:
+# the exchange then moves at most this many splits' worth of data.
+SPREAD_MAX_SPLITS = 32
+# A spread input gets at most this many partitions (or the cluster's cores, if fewer).
+SPREAD_PARTITIONS = 256
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
+    """Spread a small input read as fewer partitions than the cluster has cores.
 
     A small table stored as one Parquet row group scans as a single task, which would
-    leave every other core idle during CPU-heavy parsing. Such inputs are
-    redistributed round-robin (a cheap exchange of a small table); an input that
-    already has enough partitions -- any large table -- is returned unchanged, so no
-    shuffle is added at scale.
+    leave every other core idle during CPU-heavy parsing. An input of at most
+    ``SPREAD_MAX_SPLITS`` splits is redistributed round-robin (the exchange moves a
+    bounded volume); any larger input is returned unchanged, so big tables never get
+    an extra shuffle.
     """
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:  # sessions without a SparkContext cannot report splits
         return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
+    if partitions < parallelism and partitions <= SPREAD_MAX_SPLITS:
+        return df.repartition(min(parallelism, SPREAD_PARTITIONS))
     return df
 
 

@@ -35,6 +35,14 @@ def test_spread_small_input(spark):
     assert spread_small_input(many) is many
 
 
+def test_spread_leaves_many_splits_alone(spark, monkeypatch):
+    import tablewash.runtime as runtime
+
+    monkeypatch.setattr(runtime, "SPREAD_MAX_SPLITS", 2)
+    three = spark.range(0, 100, numPartitions=3)
+    assert spread_small_input(three) is three
+
+
 def test_run_folders_are_fresh(spark):
     assert run_folder(spark, "x") != run_folder(spark, "x")
 
