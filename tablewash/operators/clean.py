@@ -25,6 +25,19 @@ def with_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return df.select(*out)
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Fix the computed columns so later filters read them instead of recomputing them.
+
+    Catalyst pushes a filter below the projection that computes its columns and
+    inlines their expressions, so a lenient parse used by a filter would run twice per
+    row (once in the filter, once in the projection). A one-row generator
+    (``inline`` of a one-element array) makes the columns generator output, which a
+    filter cannot be pushed below: each expression is then evaluated once per row.
+    It adds no shuffle and stays in the same stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def cast_columns(df: DataFrame, ints: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
     """Lenient casts: junk and out-of-range values become null; fractions truncate.
 
@@ -102,8 +115,7 @@ def filter_range(df: DataFrame, column: str, low, high) -> DataFrame:
 
     For an integer column with integer bounds the test is written with one reference
     to the column, ``|2x - (low + high)| <= high - low`` in 64-bit arithmetic (exact,
-    no overflow). Catalyst pushes range filters below the projection that computes the
-    column, so a two-sided ``between`` would evaluate that expression twice per row.
+    no overflow), so an expression inlined into the filter is evaluated once.
     """
     col = F.col(column)
     integral = dict(df.dtypes).get(column) in ("int", "smallint", "tinyint")
