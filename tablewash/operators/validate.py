@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.formatting import FINDING_TEMPLATE, finding_message
 from tablewash.functions.numeric import parse_double
+from tablewash.operators.clean import evaluate_once
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,9 @@ def invalid_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     usable, _ = resolve_rules(df, rules)
     if not usable:
         return df.withColumn("failed_rules", F.array().cast("array<string>")).limit(0)
-    return df.withColumn("failed_rules", failed_rules(usable)).filter(F.size("failed_rules") > 0)
+    # The rules are evaluated once per row: the filter reads the fixed array.
+    flagged = evaluate_once(df.withColumn("failed_rules", failed_rules(usable)))
+    return flagged.filter(F.size("failed_rules") > 0)
 
 
 def invalid_samples(df: DataFrame, rules: Sequence[Rule], key: str, k: int = 3) -> DataFrame:

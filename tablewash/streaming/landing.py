@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,9 +58,13 @@ class Outputs:
 def land_batch(spec: TableSpec, lines: DataFrame, outputs: Outputs, batch_id: int) -> None:
     """Land one micro-batch of lines; with ``outputs.silver`` also clean what landed."""
     parse, rows_of, rejects_of = PARSERS[spec.name]
-    parsed = parse(lines)
-    write_batch(rows_of(parsed), outputs.bronze, batch_id)
-    write_batch(rejects_of(parsed), outputs.rejects, batch_id)
+    # One parse feeds both writes; the parsed batch is kept on executor disks meanwhile.
+    parsed = parse(lines).drop("text", "code").persist(StorageLevel.DISK_ONLY)
+    try:
+        write_batch(rows_of(parsed), outputs.bronze, batch_id)
+        write_batch(rejects_of(parsed), outputs.rejects, batch_id)
+    finally:
+        parsed.unpersist()
     if outputs.silver is not None:
         spark = lines.sparkSession
         # Clean the rows just written, read back from storage: the bronze batch is the
