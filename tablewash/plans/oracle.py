@@ -295,7 +295,7 @@ REPAIR_COLUMN = (
 )
 
 REDELIVERED_FILES = "\nUNION ALL ".join(
-    f"""SELECT '{source}' AS source, file_name, received_at, CAST(sum(c) AS BIGINT) AS lines,
+    f"""SELECT '{source}' AS source, file_name, timezone('UTC', received_at) AS received_at, CAST(sum(c) AS BIGINT) AS lines,
        CAST(count(*) AS BIGINT) AS distinct_line_numbers, CAST(max(c) AS BIGINT) AS max_copies
 FROM (SELECT file_name, received_at, line_no, count(*) AS c FROM {table} GROUP BY ALL)
 GROUP BY file_name, received_at HAVING max(c) > 1"""
