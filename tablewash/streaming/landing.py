@@ -99,6 +99,28 @@ def start_landing(
     return writer.start()
 
 
+def start_raw_to_silver(
+    spark: SparkSession,
+    landings: dict[str, str],
+    outputs: dict[str, Outputs],
+    checkpoint_root: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the whole workflow continuously: one landing-and-cleaning stream per source.
+
+    ``landings`` and ``outputs`` are keyed by source; each source gets its own
+    checkpoint under ``checkpoint_root``. The three queries run side by side in the
+    session and each resumes on its own after a restart.
+    """
+    return [
+        start_landing(
+            spark, source, landing, outputs[source], f"{checkpoint_root}/{source}", files_per_batch, available_now
+        )
+        for source, landing in landings.items()
+    ]
+
+
 def start_channel_counts(
     spark: SparkSession,
     landing: str,
