@@ -50,19 +50,6 @@ def invalid_count_columns(rules: Sequence[tuple[int, Rule]]) -> dict[str, Column
     return {f"invalid_{order}": F.count_if(~rule.ok()) for order, rule in rules}
 
 
-def findings_from_counts(
-    spark, rules: Sequence[tuple[int, Rule]], counts: dict[str, int]
-) -> DataFrame:
-    """Report rows built from already observed counts (for example during a write)."""
-    rows = [
-        (order, rule.column, int(counts[f"invalid_{order}"]))
-        for order, rule in rules
-        if int(counts[f"invalid_{order}"]) > 0
-    ]
-    df = spark.createDataFrame(rows, "rule_order int, column_name string, invalid_count bigint")
-    return df.withColumn("message", finding_message(F.col("column_name"), F.col("invalid_count")))
-
-
 def finding_texts(rules: Sequence[tuple[int, Rule]], counts: dict[str, int]) -> list[str]:
     """Finding messages, in rule order, for rules with at least one failure."""
     return [

@@ -22,7 +22,7 @@ from tablewash.runtime import join_small
 from tablewash.sources.delimited import parse_headerless, parse_with_file_header
 from tablewash.sources.lines import DELIVERY_KEY
 from tablewash.sources.sqldump import dump_rows, parse_dump_lines
-from tablewash.sources.tables import write_table
+from tablewash.sources.tables import write_json, write_table
 
 REJECT_COLUMNS = ["file_name", "received_at", "line_no", "line"]
 # A delivery is late when it lands this many days or more after its nominal date.
@@ -218,7 +218,7 @@ def land_all(
     errors = findings + [r.error for r in results if not r.loaded]
     manifest = Manifest(started, [r.lines_table for r in loaded], sum(r.rows for r in loaded), errors, results)
     if manifest_path is not None and spark is not None:
-        manifest.to_frame(spark).coalesce(1).write.mode("overwrite").json(manifest_path)
+        write_json(manifest.to_frame(spark), manifest_path)
     return manifest
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.formatting import format_decimal, format_money
-from tablewash.operators.profile import null_counts, schema_profile
+from tablewash.operators.profile import column_means, null_counts, schema_profile
 
 MEAN_COLUMNS = ["promedio_compras", "tiempo_permanencia_min"]
 
@@ -63,9 +63,9 @@ def quality_report(silver: dict[str, DataFrame]) -> DataFrame:
 
 def headline_metrics(behaviour: DataFrame) -> DataFrame:
     """Mean spend and minutes as numbers and as display text (``$493,806``, ``35.2``)."""
-    means = behaviour.agg(
-        F.avg("promedio_compras").alias("mean_spend"),
-        F.avg("tiempo_permanencia_min").alias("mean_minutes"),
+    means = column_means(behaviour, MEAN_COLUMNS).select(
+        F.col("promedio_compras").alias("mean_spend"),
+        F.col("tiempo_permanencia_min").alias("mean_minutes"),
     )
     return means.select(
         "mean_spend",
