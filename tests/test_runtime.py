@@ -55,3 +55,13 @@ def test_inferred_types(spark):
     assert inferred_types(df) == {"a": "bigint", "b": "double", "c": "string", "d": "bigint", "e": "bigint"}
     typed = infer_types(df).collect()
     assert (typed[0].a, typed[0].b, typed[0].d, typed[2].b) == (1, 1.5, 7, 1000.0)
+
+
+def test_command_line_runner(spark, sf01, scratch, capsys):
+    from tablewash.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "raw_to_silver:" in capsys.readouterr().out
+    out = f"{scratch}/findings"
+    assert main(["validate_affiliation", sf01, out]) == 0
+    assert spark.read.parquet(out).count() > 0
