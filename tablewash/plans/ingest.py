@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import date_in_name, days_after_midnight_utc
@@ -25,6 +25,9 @@ from tablewash.sources.sqldump import dump_rows, parse_dump_lines
 from tablewash.sources.tables import write_json, write_table
 
 REJECT_COLUMNS = ["file_name", "received_at", "line_no", "line"]
+MANIFEST_SCHEMA = (
+    "timestamp string, archivos_procesados array<string>, registros_totales bigint, errores array<string>"
+)
 # A delivery is late when it lands this many days or more after its nominal date.
 LATE_AFTER_DAYS = 7
 
@@ -136,15 +139,19 @@ def land_source(
         # parsing the input a second time.
         parsed = parsed.persist(StorageLevel.DISK_ONLY)
     try:
-        rows = rows_of(parsed)
-        if require_rows and rows.isEmpty():
+        if require_rows and rows_of(parsed).isEmpty():
             raise NoRowsFound("No se pudieron extraer datos del SQL")
+        # Rejected lines are counted while the bronze rows are written.
+        line_counts = Observation()
+        rows = rows_of(parsed.observe(line_counts, F.count_if(F.col("rejected")).alias("rejected")))
         usable, rule_errors = resolve_rules(rows, spec.rules)
         counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
         result = LandingResult(spec.name, spec.lines_table, bronze_path, rows=int(counts["rows"]))
         result.findings = finding_texts(usable, counts) + rule_errors
-        if rejects_path is not None:
-            result.rejected = int(write_table(rejects_of(parsed), rejects_path)["rows"])
+        result.rejected = int(line_counts.get.get("rejected") or 0)
+        if rejects_path is not None and result.rejected > 0:
+            # Quarantine only when something was rejected; a clean source writes nothing here.
+            write_table(rejects_of(parsed), rejects_path)
             result.rejects_path = rejects_path
     finally:
         if rejects_path is not None:
@@ -179,8 +186,7 @@ class Manifest:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
-            [(self.timestamp, self.archivos_procesados, self.registros_totales, self.errores)],
-            "timestamp string, archivos_procesados array<string>, registros_totales bigint, errores array<string>",
+            [(self.timestamp, self.archivos_procesados, self.registros_totales, self.errores)], MANIFEST_SCHEMA
         )
 
     @property
@@ -225,7 +231,7 @@ def land_all(
 def manifest_is_complete(spark: SparkSession, manifest_path: str, expected: list[str] | None = None) -> bool:
     """True when a stored manifest lists every expected source as loaded."""
     expected = expected or [s.lines_table for s in (AFFILIATION, BEHAVIOUR, CUSTOMERS)]
-    row = spark.read.json(manifest_path).select("archivos_procesados").first()
+    row = spark.read.schema(MANIFEST_SCHEMA).json(manifest_path).select("archivos_procesados").first()
     loaded = set(row["archivos_procesados"] or []) if row is not None else set()
     return set(expected) <= loaded
 

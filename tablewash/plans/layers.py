@@ -64,7 +64,8 @@ def raw_to_silver(
         return manifest, report
     spark: SparkSession = next(iter(sources.values())).sparkSession
     bronze = {r.source: read_table(spark, r.bronze_path) for r in manifest.results}
-    for name, rows in clean_all(bronze, output_folder, manifest_path, processed_at):
+    # The in-memory manifest already passed the completeness gate above.
+    for name, rows in clean_all(bronze, output_folder, None, processed_at):
         report.append(("silver", name, rows))
     return manifest, report
 
