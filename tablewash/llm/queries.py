@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.common import read_table, whole_text
 from tablewash.llm.exact_dedup import exact_duplicates, normalised
+from tablewash.llm.html_text import extract_main_text
 from tablewash.llm.mixing import mix_sources
 from tablewash.llm.near_dedup import near_duplicates
 from tablewash.llm.packing import pack_texts
@@ -102,3 +103,9 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes seen earlier."""
     cut = remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
