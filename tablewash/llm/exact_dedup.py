@@ -57,15 +57,8 @@ def exact_duplicates(
         )
 
     keys = settle(keyed(docs, *carried).drop("body"))
-    lengths = keys.groupBy("length").count().where("count > 1").select("length")
-    crowded = (
-        keys.join(lengths, "length", "left_semi")
-        .groupBy("length", "prefix_hash")
-        .count()
-        .where("count > 1")
-        .select("length", "prefix_hash")
-    )
     pair = ["length", "prefix_hash"]
+    crowded = keys.groupBy(*pair).count().where("count > 1").select(*pair)
     alone = keys.join(crowded, pair, "left_anti")
     if hash_column:
         rest = keys.join(crowded, pair, "left_semi")
