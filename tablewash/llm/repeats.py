@@ -12,9 +12,9 @@ sample of the suffixes is sorted, and the rest are settled by induction from it:
 2. Runs that share the smallest piece with different surroundings are the edges of
    repeated passages. Only their strings are hashed and sorted one by one.
 
-Before each sort a task settles what repeats among its own texts and passes on at most
-two tuples per key, so a passage found in a third of all documents costs a key no more
-rows than there are tasks. Hashes have 64 bits.
+Before each sort a task settles what repeats among its own texts and passes on a few
+tuples per key, so even for a passage found in a third of all documents a key gets no
+more than a few rows from each task. Hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -24,18 +24,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.llm.common import settle
 
 LENGTH = 100
-PIECE = 32
+PIECE = 24
 # Bytes hashed at a time, and tuples that a task gathers before it passes them on.
 BUFFER_BYTES = 1 << 20
 GATHERED = 2_000_000
 
-ASK, REPEATED, OPEN, WITNESS = range(4)
+# Contents around one piece for which a task asks the others.
+CONTENTS = 16
+
+ASK, REPEATED, OPEN = range(3)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -145,32 +149,36 @@ def later_rows(keys: list[np.ndarray], doc: np.ndarray, low: np.ndarray) -> tupl
 
 
 def settle_runs(rows: dict[str, np.ndarray]) -> pd.DataFrame:
-    """Give every run of a lot a state, and those that are settled a key of their own."""
+    """Give every run of a lot a state, and those that are settled a key of their own.
+
+    Around one piece, the first place of each of the first ``CONTENTS`` contents asks
+    the other lots. Any more are open, as the piece is known to have several.
+    """
     order, new, later = later_rows([rows["piece"], rows["content"]], rows["doc"], rows["low"])
     rows = {k: v[order] for k, v in rows.items()}
-    new_piece = np.ones(len(order), bool)
-    new_piece[1:] = rows["piece"][1:] != rows["piece"][:-1]
-    group = np.cumsum(new_piece) - 1
-    contents = np.bincount(group, weights=new)[group]  # different contents around the piece
-    state = np.where(later, REPEATED, np.where(contents > 1, OPEN, ASK)).astype(np.int32)
-    # Two different contents tell the other tasks that the piece has several.
-    nth = np.cumsum(new) - np.cumsum(new)[np.flatnonzero(new_piece)[group]]
-    told = new & (contents > 1) & (nth < 2)
-    witnesses = {k: v[told] for k, v in rows.items()}
-    alone = (rows["doc"] * 1_000_003 + rows["low"]) * 0x2545F4914F6CDD1D
-    rows["piece"] = np.where(state == ASK, rows["piece"], alone)
-    rows["state"], witnesses["state"] = state, np.full(told.sum(), WITNESS, np.int32)
-    return pd.DataFrame({k: np.concatenate([v, witnesses[k]]) for k, v in rows.items()})
+    new_piece = np.append(True, rows["piece"][1:] != rows["piece"][:-1])
+    contents = np.cumsum(new)
+    nth = contents - contents[np.flatnonzero(new_piece)[np.cumsum(new_piece) - 1]]
+    return stated(rows, "piece", np.where(later, REPEATED, np.where(nth < CONTENTS, ASK, OPEN)))
 
 
 def settle_strings(rows: dict[str, np.ndarray]) -> pd.DataFrame:
     """Like ``settle_runs`` for single strings: a lot asks once for each string."""
     order, _, later = later_rows([rows["content"]], rows["doc"], rows["low"])
-    rows = {k: v[order] for k, v in rows.items()}
+    return stated({k: v[order] for k, v in rows.items()}, "content", np.where(later, REPEATED, ASK))
+
+
+def stated(rows: dict[str, np.ndarray], key: str, state: np.ndarray) -> pd.DataFrame:
+    """Keys, id and ``place`` of every row: its low, its length (7 bits) and its state (2 bits).
+
+    Few columns in order of place let the shuffle compress the rows well.
+    """
     alone = (rows["doc"] * 1_000_003 + rows["low"]) * 0x2545F4914F6CDD1D
-    rows["content"] = np.where(later, alone, rows["content"])
-    rows["state"] = np.where(later, REPEATED, ASK).astype(np.int32)
-    return pd.DataFrame(rows)
+    rows = rows | {key: np.where(state == ASK, rows[key], alone)}
+    order = np.lexsort([rows["low"], rows["doc"]])
+    names = [k for k in rows if k in ("piece", "content", "doc")]
+    place = rows["low"] << 9 | (rows.get("high", rows["low"]) - rows["low"]) << 2 | state
+    return pd.DataFrame({k: rows[k][order] for k in names} | {"place": place[order]})
 
 
 def strings_of(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> dict[str, np.ndarray]:
@@ -188,77 +196,91 @@ def strings_of(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> dic
     }
 
 
-def encoded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
+def compressed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc`` and ``body``, the text's bytes in compressed form, as texts are shuffled once."""
+
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            yield pd.DataFrame({"doc": batch["doc"], "body": [pack((t or "").encode()) for t in batch["text"]]})
+
+    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    return texts.mapInPandas(compress, "doc long, body binary")
 
 
-def repeated_places(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(doc, low, high)``: runs of places at which a string starts that also starts earlier.
+def repeated_places(texts: DataFrame, bodies: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``(doc, places)``: arrays of runs of places at which a string starts that also starts earlier.
 
-    ``texts`` has the columns ``doc`` (long) and ``text``.
+    ``texts`` has the columns ``doc`` (long) and ``text``; ``bodies`` are the same texts
+    compressed. A place holds the first string, its length in 7 bits and 2 more bits.
     """
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts():
             for batch in batches:
                 for doc, text in zip(batch["doc"], batch["text"]):
-                    data = encoded(text)
+                    data = (text or "").encode()
                     for start in range(0, len(data) - length + 1, BUFFER_BYTES):
                         yield doc, start, data[start : start + BUFFER_BYTES + length - 1]
 
         yield from gathered(in_buffers(parts(), lambda held: runs_of(held, length)), settle_runs)
 
-    schema = "piece long, content long, doc long, low long, high long, state int"
-    runs = texts.mapInPandas(list_runs, schema)
-    equal = Window.partitionBy("piece", "content").orderBy("doc", "low")
+    runs = texts.mapInPandas(list_runs, "piece long, content long, doc long, place long")
+    equal = Window.partitionBy("piece", "content").orderBy("doc", "place")
     shared = Window.partitionBy("piece")
     judged = (
         runs.repartition("piece")
-        .withColumn("place", F.rank().over(equal))
+        .withColumn("nth", F.rank().over(equal))
         .withColumn("several", F.min("content").over(shared) != F.max("content").over(shared))
     )
-    state = F.when(F.col("state") != ASK, F.col("state")).when(F.col("place") > 1, REPEATED).when(F.col("several"), OPEN)
+    told = F.col("place").bitwiseAND(F.lit(3))
+    state = F.when(told != ASK, told).when(F.col("nth") > 1, REPEATED).when(F.col("several"), OPEN)
     found = settle(
-        judged.where(F.col("state") != WITNESS)
-        .select("doc", "low", "high", state.alias("state"))
+        judged.select("doc", "place", state.alias("state"))
         .where(F.col("state").isNotNull())
+        .groupBy("doc")
+        .agg(*[F.collect_list(F.when(F.col("state") == s, F.col("place"))).alias(n) for n, s in (("sure", REPEATED), ("open", OPEN))])
     )
 
     def list_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def parts():
+            unpack = zstandard.ZstdDecompressor().decompress
             for batch in batches:
-                for doc, text, runs in zip(batch["doc"], batch["text"], batch["runs"]):
-                    data = encoded(text)
-                    for run in runs:
-                        low, high = int(run) >> 24, (int(run) >> 24) + (int(run) & 0xFFFFFF)
-                        yield doc, low, data[low : high + length]
+                for doc, body, places in zip(batch["doc"], batch["body"], batch["places"]):
+                    if places is None:
+                        continue
+                    data = unpack(body)
+                    for place in places.tolist():
+                        low = place >> 9
+                        yield doc, low, data[low : low + (place >> 2 & 127) + length]
 
         yield from gathered(in_buffers(parts(), lambda held: strings_of(held, length)), settle_strings)
 
-    edges = with_runs(texts, found.where(F.col("state") == OPEN), "inner")
-    strings = edges.mapInPandas(list_strings, "content long, doc long, low long, state int")
-    first = Window.partitionBy("content").orderBy("doc", "low")
-    single = (
-        strings.withColumn("place", F.rank().over(first))
-        .where((F.col("state") == REPEATED) | (F.col("place") > 1))
-        .select("doc", "low", F.col("low").alias("high"))
-    )
-    return found.where(F.col("state") == REPEATED).select("doc", "low", "high").union(single)
+    edges = with_places(bodies, found.select("doc", F.col("open").alias("places")))
+    strings = edges.mapInPandas(list_strings, "content long, doc long, place long")
+    first = Window.partitionBy("content").orderBy("doc", "place")
+    single = strings.withColumn("nth", F.rank().over(first)).where((told == REPEATED) | (F.col("nth") > 1))
+    lists = single.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    both = found.select("doc", F.col("sure").alias("places")).union(lists)
+    return both.groupBy("doc").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
-def with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Join each text with its runs, packed into one array of longs (place, then length)."""
-    packed = F.shiftleft("low", 24).bitwiseOR(F.col("high") - F.col("low"))
-    lists = runs.groupBy("doc").agg(F.collect_list(packed).alias("runs"))
-    return texts.join(lists.hint("shuffle_hash"), "doc", how)
+def with_places(bodies: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join each text with the array of its places.
+
+    All texts stay, with or without places, so that Spark shuffles them once and reads
+    that shuffle again for the next join.
+    """
+    return bodies.join(lists.hint("shuffle_hash"), "doc", "left")
 
 
-def covered_spans(runs: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Maximal byte ranges covered by strings that start in the packed runs."""
-    runs = np.sort(runs)
-    lows, ends = runs >> 24, np.maximum.accumulate((runs >> 24) + (runs & 0xFFFFFF) + length)
+def covered_spans(places: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """Maximal byte ranges covered by the strings that start at the places."""
+    places = np.sort(places)
+    lows = places >> 9
+    ends = np.maximum.accumulate(lows + (places >> 2 & 127) + length)
     new = np.flatnonzero(np.append(True, lows[1:] > ends[:-1]))
-    return list(zip(lows[new].tolist(), ends[np.append(new[1:] - 1, len(runs) - 1)].tolist()))
+    return list(zip(lows[new].tolist(), ends[np.append(new[1:] - 1, len(places) - 1)].tolist()))
 
 
 def remove_repeats(
@@ -277,16 +299,18 @@ def remove_repeats(
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc, text, runs in zip(batch["doc"], batch["text"], batch["runs"]):
-                data = encoded(text)
-                spans = covered_spans(np.asarray(runs, np.int64), length) if runs is not None and len(runs) else []
+            for doc, body, places in zip(batch["doc"], batch["body"], batch["places"]):
+                data = unpack(body)
+                spans = covered_spans(places, length) if places is not None and len(places) else []
                 edges = [0, *(place for span in spans for place in span), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((doc, len(data), len(data) - len(left), len(spans), left))
             yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = with_runs(texts, repeated_places(texts, length), "left")
+    bodies = compressed_texts(docs, id_column, text_column)
+    joined = with_places(bodies, repeated_places(texts, bodies, length))
     cut_texts = joined.mapInPandas(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut_texts.withColumnRenamed("doc", id_column)
