@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tablewash.llm.common import settle
 
 LENGTH = 100
-PIECE = 24
+PIECE = 32
 # Bytes hashed at a time, and tuples that a task gathers before it passes them on.
 BUFFER_BYTES = 1 << 20
 GATHERED = 2_000_000
