@@ -34,7 +34,7 @@ LENGTH = 100
 PIECE = 32
 # Bytes hashed at a time, and tuples that a task gathers before it passes them on.
 BUFFER_BYTES = 1 << 20
-GATHERED = 2_000_000
+GATHERED = 700_000
 
 # Contents around one piece for which a task asks the others.
 CONTENTS = 16
@@ -171,14 +171,21 @@ def settle_strings(rows: dict[str, np.ndarray]) -> pd.DataFrame:
 def stated(rows: dict[str, np.ndarray], key: str, state: np.ndarray) -> pd.DataFrame:
     """Keys, id and ``place`` of every row: its low, its length (7 bits) and its state (2 bits).
 
-    Few columns in order of place let the shuffle compress the rows well.
+    Settled rows need no hashes and go by their text; neighbours that repeat become one
+    row. Few columns in order of place let the shuffle compress the rows well.
     """
-    alone = (rows["doc"] * 1_000_003 + rows["low"]) * 0x2545F4914F6CDD1D
-    rows = rows | {key: np.where(state == ASK, rows[key], alone)}
     order = np.lexsort([rows["low"], rows["doc"]])
-    names = [k for k in rows if k in ("piece", "content", "doc")]
-    place = rows["low"] << 9 | (rows.get("high", rows["low"]) - rows["low"]) << 2 | state
-    return pd.DataFrame({k: rows[k][order] for k in names} | {"place": place[order]})
+    rows = {k: v[order] for k, v in rows.items()}
+    doc, low, high, state = rows["doc"], rows["low"], rows.get("high", rows["low"]), state[order]
+    follows = np.zeros(len(doc), bool)
+    follows[1:] = (doc[1:] == doc[:-1]) & (low[1:] == high[:-1] + 1) & (low[1:] >> 5 == low[:-1] >> 5)
+    follows[1:] &= (state[1:] == REPEATED) & (state[:-1] == REPEATED)
+    first = np.flatnonzero(~follows)
+    high = high[np.append(first[1:], len(doc))[: len(first)] - 1]
+    doc, low, state = doc[first], low[first], state[first]
+    hashes = {k: np.where(state == ASK, rows[k][first], 0) for k in ("piece", "content") if k in rows}
+    hashes[key] = np.where(state == ASK, hashes[key], doc * 0x2545F4914F6CDD1D)
+    return pd.DataFrame(hashes | {"doc": doc, "place": low << 9 | (high - low) << 2 | state})
 
 
 def strings_of(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> dict[str, np.ndarray]:
