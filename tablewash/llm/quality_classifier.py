@@ -69,14 +69,19 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int = 200, rate: float = 0.1) -> np.ndarray:
-    """Weights, the constant last, of a logistic regression fitted by Adam."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w, mean, spread = (np.zeros(x.shape[1], np.float32) for _ in range(3))
+    """Weights, the constant last, of a logistic regression fitted by Adam.
+
+    Rows whose label is NaN take no part; the features are used in place, not copied.
+    """
+    used = ~np.isnan(y)
+    target = np.where(used, y, 0)
+    w, mean, spread = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
-        slope = x.T @ (sigmoid(x @ w) - y).astype(np.float32) / max(len(y), 1) + decay * np.append(w[:-1], 0)
+        miss = (used * (sigmoid(logit(x, w)) - target) / max(used.sum(), 1)).astype(np.float32)
+        slope = np.append(miss @ x + decay * w[:-1], miss.sum())
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
-        w = w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
+        w = (w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
     return w
 
 
@@ -112,23 +117,23 @@ def co_train(text_rows: np.ndarray, metadata_rows: np.ndarray, labels: np.ndarra
     labelled = np.flatnonzero(~np.isnan(labels))
     if len(set(labels[labelled])) < 2:
         return QualityModel(*(np.zeros(n + 1, np.float32) for n in (text_rows.shape[1], metadata_rows.shape[1], 2)))
-    held, known = labelled[::3], np.setdiff1d(labelled, labelled[::3])
+    held = labelled[::3]
     open_rows = np.flatnonzero(np.isnan(labels))
-    given = [labels.copy(), labels.copy()]  # what each view learns from
+    known = labels.copy()
+    known[held] = np.nan
+    given = [known.copy(), known.copy()]  # what each view learns from
     for turn in range(rounds + 1):
-        models = []
-        for view, decay, target in zip(views, decays, given):
-            rows = np.concatenate([known, open_rows[~np.isnan(target[open_rows])]])
-            models.append(fit_logistic(view[rows], target[rows], decay))
+        models = [fit_logistic(view, target, decay) for view, decay, target in zip(views, decays, given)]
         if turn == rounds:
             break
         for giver, taker in ((0, 1), (1, 0)):
-            tested, scores = logit(views[giver][held], models[giver]), logit(views[giver][open_rows], models[giver])
+            scores = logit(views[giver], models[giver])
+            tested, scores = scores[held], scores[open_rows]
             for value, sign in ((1.0, 1), (0.0, -1)):
                 limit = confident_limit(sign * tested, labels[held] == value)
                 best = np.argsort(-sign * scores, kind="stable")[: HANDED_OVER * (turn + 1)]
                 given[taker][open_rows[best[sign * scores[best] >= limit]]] = value
-    both = np.column_stack([logit(view[held], model) for view, model in zip(views, models)])
+    both = np.column_stack([logit(view, model)[held] for view, model in zip(views, models)])
     return QualityModel(*models, fit_logistic(both.astype(np.float32), labels[held], 1e-3))
 
 
@@ -176,10 +181,13 @@ def fit_quality_model(
         .toPandas()
         .sort_values(["id", "text"], kind="stable")
     )
-    unpack = lambda column, width: np.frombuffer(b"".join(rows[column]), np.float16).astype(np.float32).reshape(-1, width)
-    return co_train(
-        unpack("text", TRIGRAMS + CLASS_TRIGRAMS), unpack("metadata", METADATA_CELLS), rows["label"].to_numpy(float)
-    )
+    text_rows = np.empty((len(rows), TRIGRAMS + CLASS_TRIGRAMS), np.float32)
+    metadata_rows = np.empty((len(rows), METADATA_CELLS), np.float32)
+    for matrix, column in ((text_rows, rows.pop("text")), (metadata_rows, rows.pop("metadata"))):
+        for row, data in zip(matrix, column):
+            row[:] = np.frombuffer(data, np.float16)
+        del column
+    return co_train(text_rows, metadata_rows, rows["label"].to_numpy(float))
 
 
 def quality_scores(model: QualityModel, text: Column, metadata: Sequence[Column]) -> Column:
