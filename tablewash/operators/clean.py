@@ -25,17 +25,20 @@ def with_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     return df.select(*out)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Fix the computed columns so later filters read them instead of recomputing them.
+def evaluate_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fix computed columns so later filters on them read them instead of recomputing them.
 
     Catalyst pushes a filter below the projection that computes its columns and
     inlines their expressions, so a lenient parse used by a filter would run twice per
     row (once in the filter, once in the projection). A one-row generator
-    (``inline`` of a one-element array) makes the columns generator output, which a
+    (``inline`` of a one-element array) makes ``columns`` generator output, which a
     filter cannot be pushed below: each expression is then evaluated once per row.
+    All other columns pass beside it, so those that nobody asks for are never read.
     It adds no shuffle and stays in the same stage.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [F.col(c) for c in df.columns if c not in columns]
+    fixed = F.inline(F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(*others, fixed).select(*df.columns)
 
 
 def cast_columns(df: DataFrame, ints: Sequence[str] = (), doubles: Sequence[str] = ()) -> DataFrame:
@@ -111,18 +114,8 @@ def null_policy(df: DataFrame, policy: NullPolicy | None = None) -> DataFrame:
 
 
 def filter_range(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Keep rows whose value lies within inclusive bounds; null fails.
-
-    For an integer column with integer bounds the test is written with one reference
-    to the column, ``|2x - (low + high)| <= high - low`` in 64-bit arithmetic (exact,
-    no overflow), so an expression inlined into the filter is evaluated once.
-    """
-    col = F.col(column)
-    integral = dict(df.dtypes).get(column) in ("int", "smallint", "tinyint")
-    if integral and isinstance(low, int) and isinstance(high, int):
-        distance = F.abs(col.cast("long") * F.lit(2) - F.lit(low + high))
-        return df.filter(distance <= F.lit(high - low))
-    return df.filter(col.between(F.lit(low), F.lit(high)))
+    """Keep rows whose value lies within inclusive bounds; null fails."""
+    return df.filter(F.col(column).between(F.lit(low), F.lit(high)))
 
 
 def filter_minimum(df: DataFrame, column: str, low) -> DataFrame:

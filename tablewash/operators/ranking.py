@@ -80,10 +80,14 @@ def running_total(
         .orderBy(*_order_columns(order_by))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
+    named = offsets.select(F.col("_pid").alias("_at"), *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_off")
+    same = F.col("_pid") == F.col("_at")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
     return (
-        ranged.join(F.broadcast(offsets.select("_pid", *groups, "_off")), ["_pid", *groups])
+        ranged.join(named, same)
         .withColumn(output, F.col("_off") + F.sum("_w").over(within))
-        .drop("_pid", "_off", "_w")
+        .select(*df.columns, output)
     )
 
 

@@ -39,7 +39,7 @@ def resolve_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[tuple[int,
         try:
             df.select(rule.ok()).schema  # analysis only, no job
         except Exception as exc:  # a broken rule must not stop the others
-            errors.append(f"{rule.column}: Error en validación - {exc}")
+            errors.append(f"rule {order} on {rule.column} cannot be evaluated: {exc}")
             continue
         usable.append((order, rule))
     return usable, errors
@@ -100,7 +100,7 @@ def invalid_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if not usable:
         return df.withColumn("failed_rules", F.array().cast("array<string>")).limit(0)
     # The rules are evaluated once per row: the filter reads the fixed array.
-    flagged = evaluate_once(df.withColumn("failed_rules", failed_rules(usable)))
+    flagged = evaluate_once(df.withColumn("failed_rules", failed_rules(usable)), ["failed_rules"])
     return flagged.filter(F.size("failed_rules") > 0)
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import date_in_name, days_after_midnight_utc
@@ -127,35 +126,24 @@ def land_source(
 ) -> LandingResult:
     """Parse, validate and write one source; raise on failure.
 
-    Rule counts and row counts are observed while the bronze table is written. With
-    ``require_rows`` an empty result raises :class:`NoRowsFound` before anything is
-    written. Rejected lines are written to ``rejects_path`` when given.
+    Rejected lines go to ``rejects_path``, when given, in a pass of their own before the
+    bronze table is written last: a failure on the way leaves no new bronze table. Rule
+    counts and row counts are observed during that write. With ``require_rows`` an
+    empty result raises :class:`NoRowsFound` before anything is written.
     """
     parse, rows_of, rejects_of = PARSERS[spec.name]
     parsed = parse(lines).drop("text", "code")
+    rows = rows_of(parsed)
+    if require_rows and rows.isEmpty():
+        raise NoRowsFound(f"no line holds a loadable row for {spec.bronze_table}")
+    result = LandingResult(spec.name, spec.lines_table, bronze_path)
     if rejects_path is not None:
-        # Both outputs come from one parse: the parsed lines are kept on executor disks
-        # (recomputed from the lines if an executor is lost) instead of reading and
-        # parsing the input a second time.
-        parsed = parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        if require_rows and rows_of(parsed).isEmpty():
-            raise NoRowsFound("No se pudieron extraer datos del SQL")
-        # Rejected lines are counted while the bronze rows are written.
-        line_counts = Observation()
-        rows = rows_of(parsed.observe(line_counts, F.count_if(F.col("rejected")).alias("rejected")))
-        usable, rule_errors = resolve_rules(rows, spec.rules)
-        counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
-        result = LandingResult(spec.name, spec.lines_table, bronze_path, rows=int(counts["rows"]))
-        result.findings = finding_texts(usable, counts) + rule_errors
-        result.rejected = int(line_counts.get.get("rejected") or 0)
-        if rejects_path is not None and result.rejected > 0:
-            # Quarantine only when something was rejected; a clean source writes nothing here.
-            write_table(rejects_of(parsed), rejects_path)
-            result.rejects_path = rejects_path
-    finally:
-        if rejects_path is not None:
-            parsed.unpersist()
+        result.rejected = int(write_table(rejects_of(parsed), rejects_path)["rows"])
+        result.rejects_path = rejects_path if result.rejected else None
+    usable, rule_errors = resolve_rules(rows, spec.rules)
+    counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
+    result.rows = int(counts["rows"])
+    result.findings = finding_texts(usable, counts) + rule_errors
     return result
 
 
@@ -218,7 +206,7 @@ def land_all(
         try:
             results.append(land_source(spec, lines, bronze, rejects, require_rows=spec is CUSTOMERS))
         except Exception as exc:  # one failed source must not stop the others
-            results.append(LandingResult(spec.name, spec.lines_table, error=f"Error ingiriendo {spec.lines_table}: {exc}"))
+            results.append(LandingResult(spec.name, spec.lines_table, error=f"{spec.lines_table} was not landed: {exc}"))
     loaded = [r for r in results if r.loaded]
     findings = [f for r in results if r.loaded for f in r.findings]
     errors = findings + [r.error for r in results if not r.loaded]

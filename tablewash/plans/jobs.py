@@ -42,7 +42,7 @@ from tablewash.operators.inference import infer_types
 from tablewash.runtime import run_folder, spread_small_input
 from tablewash.sources.lines import read_lines
 from tablewash.sources.sqldump import declared_columns
-from tablewash.sources.tables import read_table, same_location, strip_column, table_path, write_table
+from tablewash.sources.tables import read_table, overlapping_locations, strip_column, table_path, write_table
 from tablewash.functions.text import strip_whitespace
 
 
@@ -185,12 +185,12 @@ def raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 def repair_column(spark: SparkSession, folder: str, column: str = "fecha_afiliacion", output: str | None = None) -> DataFrame:
     """Strip surrounding white space from one raw affiliation column into a new copy.
 
-    Refuses (writing nothing) when the output location is the input location:
+    Refuses (writing nothing) when the output is the input location, inside it or around it:
     overwriting the folder being read would delete the data before it is read.
     """
     source = table_path(folder, AFFILIATION.bronze_table)
     output = output or f"{run_folder(spark, 'repair_column')}/{AFFILIATION.bronze_table}.parquet"
-    if same_location(source, output):
+    if overlapping_locations(source, output):
         raise ValueError("refusing to overwrite the table being repaired; choose another output")
     repaired = strip_column(read_table(spark, source), column, strip_whitespace)
     write_table(repaired, output)

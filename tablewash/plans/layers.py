@@ -38,7 +38,7 @@ def clean_all(
     if manifest_path is not None:
         spark = next(iter(bronze.values())).sparkSession
         if not manifest_is_complete(spark, manifest_path):
-            raise IncompleteSources("Error en ingesta Bronze - Datos incompletos")
+            raise IncompleteSources(f"{manifest_path} lists a source that was not landed; nothing was cleaned")
     counts = []
     for spec in TABLES:
         counts.append((spec.name, clean_table(spec, bronze[spec.name], silver_path(output_folder, spec), processed_at)))

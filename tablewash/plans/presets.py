@@ -104,7 +104,7 @@ def clean_affiliation(df: DataFrame, processed_at=None) -> DataFrame:
     df = cast_columns(df.select(*AFFILIATION_COLUMNS), ints=["codigo"])
     df = normalize_text(df, ["tipo_servicio", "codigo_unico"])
     df = map_columns(df, {"fecha_afiliacion": lambda c: parse_iso_date(strip_spaces(c))})
-    df = evaluate_once(df)
+    df = evaluate_once(df, ["codigo", "codigo_unico"])
     df = null_policy(df, {"codigo": Drop(), "tipo_servicio": Fill("LOCAL"), "codigo_unico": Drop()})
     return audit_timestamp(df, processed_at)
 
@@ -130,7 +130,7 @@ def clean_behaviour(df: DataFrame, processed_at=None, casefold_card: bool = Fals
             "tipo_alimentacion": lambda c: normalize_category(c, "No Aplica"),
         },
     )
-    df = evaluate_once(null_policy(df))
+    df = evaluate_once(null_policy(df), ["tipo_cliente", "promedio_compras", "tiempo_permanencia_min"])
     df = filter_range(df, "tipo_cliente", 1, 5)
     df = filter_minimum(df, "promedio_compras", 0)
     df = filter_range(df, "tiempo_permanencia_min", 0, 120)
@@ -154,7 +154,7 @@ def clean_customers(df: DataFrame, processed_at=None, proper_case_names: bool =
         },
     )
     df = null_policy(
-        evaluate_once(df),
+        evaluate_once(df, ["codigo", "nombre", "apellido", "rut"]),
         {
             "codigo": Drop(),
             "nombre": Drop(),

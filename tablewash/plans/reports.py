@@ -44,7 +44,9 @@ def quality_report(silver: dict[str, DataFrame]) -> DataFrame:
     channels = silver["affiliation"].groupBy("tipo_servicio").agg(F.count(F.lit(1)).alias("_n"))
     # The per-channel counts are a small aggregate; both branches below reuse its shuffle.
     aff_rows = channels.agg(F.sum("_n").alias("_rows")).select(
-        F.lit("rows").alias("metric"), F.lit(None).cast("string").alias("item"), F.col("_rows").cast("double").alias("value")
+        F.lit("rows").alias("metric"),
+        F.lit(None).cast("string").alias("item"),
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("double").alias("value"),
     )
     aff_counts = channels.filter(F.col("tipo_servicio").isNotNull()).select(
         F.lit("count").alias("metric"), F.col("tipo_servicio").alias("item"), F.col("_n").cast("double").alias("value")
@@ -153,7 +155,7 @@ def duplicate_profile(silver: dict[str, DataFrame], keys: dict[str, str] | None
         distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
         per_code = distinct.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
         rows = distinct.agg(
-            F.sum("_n").cast("long").alias("rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
             F.count(F.lit(1)).cast("long").alias("distinct_rows"),
         ).withColumn("_one", F.lit(1))
         codes = per_code.agg(

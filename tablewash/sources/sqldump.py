@@ -51,9 +51,13 @@ def insert_pattern(table: str) -> str:
 
 
 def statement_pattern(table: str) -> str:
-    """A one-line ``INSERT INTO <table> VALUES (list);``; group 1 is the value list."""
+    """A one-line ``INSERT INTO <table> VALUES (list);``; group 1 is the value list.
+
+    A string outside such a statement is matched whole, with an empty group 1, so an
+    insert quoted inside it is text.
+    """
     return (
-        r"(?i)\bINSERT\s++INTO\s++" + _table(table) + r"\s++VALUES\s*+\(((?:[^'()]++|"
+        _STRING + r"|(?i)\bINSERT\s++INTO\s++" + _table(table) + r"\s++VALUES\s*+\(((?:[^'()]++|"
         + _STRING + r")*+)\)\s*+;"
     )
 
@@ -118,7 +122,7 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     """
     key = ["file_name", "received_at"]
     start_pattern = r"(?i)\bCREATE\s++TABLE\s++" + _table(table) + r"\s*+\("
-    texts = lines.select(*key, "line_no", without_carriage_return(F.col("line")).alias("text"))
+    texts = lines.select(*key, "line_no", strip_comment(without_carriage_return(F.col("line"))).alias("text"))
     # Opening line: first line of the delivery that starts the declaration. The result
     # has one row per delivery, joined back with a size-checked broadcast so a delivery
     # holding a large share of all lines is never gathered into one task.

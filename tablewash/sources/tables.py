@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import posixpath
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +41,26 @@ def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
-def same_location(a: str, b: str) -> bool:
-    """True when two paths name the same folder after normalisation."""
+def overlapping_locations(a: str, b: str) -> bool:
+    """True when two paths name the same folder or one lies inside the other.
+
+    Local paths are resolved fully, symbolic links included; for other file systems
+    ``.``, ``..`` and repeated slashes are resolved.
+    """
 
-    def norm(p: str) -> str:
-        p = p.removeprefix("file://").removeprefix("file:")
-        return p.rstrip("/")
+    def resolved(path: str) -> str:
+        scheme, colon, rest = path.partition(":")
+        if colon and scheme != "file" and "/" not in scheme:
+            store, _, inner = rest.removeprefix("//").partition("/")
+            return f"{scheme}://{store}{posixpath.normpath('/' + inner)}/"
+        return os.path.realpath("/" + rest.lstrip("/") if colon and scheme == "file" else path).rstrip("/") + "/"
 
-    return norm(a) == norm(b)
+    first, second = resolved(a), resolved(b)
+    return first.startswith(second) or second.startswith(first)
 
 
 def strip_column(df: DataFrame, column: str, strip) -> DataFrame:
-    """Replace one column by ``strip(column)``, keeping the column order."""
+    """Replace one column by ``strip(column)``, keeping the column order; an absent one is an error."""
+    if column not in df.columns:
+        raise ValueError(f"column {column!r} not found")
     return df.select(*[strip(F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns])

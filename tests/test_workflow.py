@@ -52,7 +52,7 @@ def test_failed_source_is_recorded_and_others_land(spark, scratch):
         "codigo_unico: 2 registros inválidos",
         "fecha_afiliacion: 1 registros inválidos",
         "tipo_cliente: 1 registros inválidos",
-        "Error ingiriendo customers_sql_lines: No se pudieron extraer datos del SQL",
+        "customers_sql_lines was not landed: no line holds a loadable row for bronze_customers",
     ]
     assert os.path.exists(os.path.join(scratch, "manifest.json"))
     assert not os.path.exists(os.path.join(scratch, "bronze_customers.parquet"))
