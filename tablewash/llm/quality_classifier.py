@@ -71,13 +71,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int = 200, rate: float = 0.1) -> np.ndarray:
     """Weights, the constant last, of a logistic regression fitted by Adam.
 
-    Rows whose label is NaN take no part; the features are used in place, not copied.
+    Rows whose label is NaN take no part.
     """
-    used = ~np.isnan(y)
-    target = np.where(used, y, 0)
+    x, target = x[~np.isnan(y)], y[~np.isnan(y)]
     w, mean, spread = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
-        miss = (used * (sigmoid(logit(x, w)) - target) / max(used.sum(), 1)).astype(np.float32)
+        miss = ((sigmoid(logit(x, w)) - target) / max(len(target), 1)).astype(np.float32)
         slope = np.append(miss @ x + decay * w[:-1], miss.sum())
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
