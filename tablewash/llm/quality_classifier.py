@@ -77,7 +77,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int = 200, r
     w, mean, spread = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
         miss = ((sigmoid(logit(x, w)) - target) / max(len(target), 1)).astype(np.float32)
-        slope = np.append(miss @ x + decay * w[:-1], miss.sum())
+        slope = np.append(x.T @ miss + decay * w[:-1], miss.sum())
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         w = (w - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
