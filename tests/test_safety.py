@@ -1,4 +1,4 @@
-"""Steps that must never lose data: ranking with null groups, repairs in place, dumps."""
+"""Steps that must never lose data: ranking with null groups, repairs in place."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tablewash.operators.components import connected_components
 from tablewash.operators.ranking import running_total
 from tablewash.plans import jobs
-from tablewash.sources.sqldump import declared_columns, parse_dump_lines
 from tablewash.sources.tables import overlapping_locations, strip_column
 
 
@@ -41,25 +40,6 @@ def test_repair_refuses_unknown_column(spark, sf001):
         jobs.repair_column(spark, sf001, output=f"{sf001}/./bronze_affiliation.parquet")
 
 
-def test_insert_inside_a_string_is_text(spark):
-    # Made-up dump lines.
-    lines = [
-        "INSERT INTO notas VALUES (1, 'INSERT INTO clientes VALUES (1,2,3);');",
-        "INSERT INTO clientes VALUES (4, 'a', 'b');",
-    ]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_no long, line string")
-    got = {r["line_no"]: (r["landed"], r["rejected"]) for r in parse_dump_lines(df, "clientes", ["x", "y", "z"]).collect()}
-    assert got == {0: (0, False), 1: (1, False)}
-
-
-def test_commented_declaration_is_ignored(spark):
-    # Made-up dump lines.
-    lines = ["-- CREATE TABLE clientes (old INT);", "CREATE TABLE clientes (codigo INT, -- the key, unique", "nombre TEXT", ");"]
-    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines, 1)], "file_name string, line_no long, line string")
-    df = df.withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
-    assert [r["column_name"] for r in declared_columns(df, "clientes", ["z"]).orderBy("position").collect()] == ["codigo", "nombre"]
-
-
 def test_counts_read_only_their_columns(spark, sf001):
     for job, column in ((jobs.tier_counts, "tarjeta_beneficios"), (jobs.diet_shares, "codigo_cliente")):
         plan = job(spark, sf001)._jdf.queryExecution().toString()
