@@ -203,17 +203,16 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
 
     Only finite values count. ``lo`` and ``hi`` are the extremes (widened by 0.5 each
     way when equal); bin ``b`` covers ``[lo + (b-1) w, lo + b w)`` with ``w`` the range
-    over ``bins``, and the last bin also holds ``hi``. The values are reduced once to
-    distinct ``(value, count)`` rows; the extremes and the binning read that small
-    table, and empty bins come from a ``range`` of ``bins`` rows.
+    over ``bins``, and the last bin also holds ``hi``. One aggregate finds the extremes
+    and a second counts per bin, so each task shuffles at most ``bins`` rows; empty
+    bins come from a ``range`` of ``bins`` rows.
     """
     spark = df.sparkSession
     value = F.col(column).cast("double")
     finite = df.select(value.alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
     )
-    values = _reduced(finite.groupBy("v").agg(F.count(F.lit(1)).alias("_n")))
-    extremes = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    extremes = finite.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     lo, hi = extremes["lo"], extremes["hi"]
     edges = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -236,8 +235,8 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
         .when(F.col("v") >= upper_edge, guess + 1)
         .otherwise(guess)
     )
-    binned = values.select(F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)).alias("bin"), "_n")
-    counts = binned.groupBy("bin").agg(F.sum("_n").alias("count"))
+    binned = finite.select(F.least(F.greatest(adjusted, F.lit(1)), F.lit(bins)).alias("bin"))
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     # At most ``bins`` rows on each side.
     return edges.join(F.broadcast(counts), "bin", "left").select(
         "bin",

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.runtime import ensure_checkpoint_dir
 from tablewash.sources.lines import DELIVERY_KEY, is_blank, without_carriage_return
 
 # Missing-value tokens of the pandas CSV reader; a field equal to one of them is null.
@@ -96,8 +97,9 @@ def parse_with_file_header(
 
     Every delivery ``(file_name, received_at)`` is named by its own header, so files
     with different column orders, or missing columns, land in the same ``names``
-    layout. Output: every line with ``text``, ``field_count``, ``header_size``,
-    ``skipped`` (the header line or an empty line), ``accepted`` (a data line with no
+    layout. The header is the first line that is not blank, whatever its number.
+    Output: every line with ``text``, ``field_count``, ``header_size``,
+    ``skipped`` (the header line, its copies, or a blank line), ``accepted`` (a data line with no
     more fields than the header), ``rejected`` (a data line with more) and one string
     column per requested name, null where the header lacks it or a line is short.
 
@@ -107,24 +109,26 @@ def parse_with_file_header(
     """
     text = without_carriage_return(F.col("line"))
     with_text = lines.withColumn("text", text)
-    header_names = F.split(F.col("_header"), ",", -1)
+    blank = is_blank(F.col("text"))
+    header_names = F.split(F.col("_first.text"), ",", -1)
+    ensure_checkpoint_dir(lines.sparkSession)
     headers = (
-        with_text.filter(F.col("line_no") == 1)
+        with_text.filter(~blank)
         .groupBy(*DELIVERY_KEY)
-        .agg(F.min("text").alias("_header"))
+        .agg(F.min(F.struct("line_no", "text")).alias("_first"))
         .select(
             *DELIVERY_KEY,
+            F.col("_first.line_no").alias("_header_no"),
             F.size(header_names).alias("header_size"),
             *[F.array_position(header_names, F.lit(n)).cast("int").alias(f"_pos_{i}") for i, n in enumerate(names)],
         )
+        .checkpoint()  # one row per delivery, counted and then joined
     )
-    data = (
-        with_text.withColumn("skipped", (F.col("line_no") == 1) | (F.col("text") == F.lit("")))
-        .withColumn("_fields", split_fields(F.col("text")))
-        .withColumn("field_count", F.size("_fields"))
+    data = with_text.withColumn("_fields", split_fields(F.col("text"))).withColumn("field_count", F.size("_fields"))
+    joined = join_small(data, headers, DELIVERY_KEY, "left").withColumn(
+        "skipped", blank | F.coalesce(F.col("line_no") == F.col("_header_no"), F.lit(False))
     )
-    joined = join_small(data, headers, DELIVERY_KEY, "left")
-    keep = [c for c in data.columns if c != "_fields"]
+    keep = [c for c in data.columns if c != "_fields"] + ["skipped"]
     data_line = ~F.col("skipped") & F.col("header_size").isNotNull()
     return joined.select(
         *keep,

@@ -32,6 +32,9 @@ from tablewash.sources.lines import without_carriage_return
 _STRING = r"'(?:[^']++|'')*+'"
 _BARE = r"[^,\s'()]++"
 _VALUE = r"(?:" + _STRING + r"|" + _BARE + r")"
+# Group 1: everything before the first semicolon that is not inside a quoted string.
+_TO_SEMICOLON = r"(?s)^((?:[^';]++|" + _STRING + r")*+);"
+_TOKEN = _STRING + r"|[(),]|[^\s,()']++"
 # Everything up to the first ``--`` that is not inside a quoted string.
 _COMMENT = r"(?s)^((?:[^'-]++|" + _STRING + r"|-(?!-))*+)--.*"
 
@@ -116,7 +119,8 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     """``(file_name, position, column_name)`` of each file's ``CREATE TABLE`` declaration.
 
     Items of the declaration are separated by commas outside parentheses and named by
-    their first word, so ``DECIMAL(10,2)`` adds no column. A delivery without a
+    their first word, so ``DECIMAL(10,2)`` adds no column. The declaration ends at its
+    matching parenthesis; comments don't count. A delivery without a complete
     declaration of ``table`` gets ``fallback``. Each delivery of a file is read on its
     own (a redelivered copy repeats its lines) and the rows are made distinct.
     """
@@ -137,39 +141,28 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     candidate = candidate.withColumn(
         "body", F.when(F.col("line_no") == F.col("start_no"), after_open).otherwise(F.col("text"))
     )
-    # Closing line: first line from the opening on whose body holds ');'.
-    ends = (
-        candidate.filter(F.instr(F.col("body"), ");") > 0)
-        .groupBy(*key)
-        .agg(F.min("line_no").alias("end_no"))
-        .checkpoint()
-    )
+    # No declaration goes on past the first ';' outside quotes, so only lines up to it are read.
+    ends = candidate.filter(F.col("body").rlike(_TO_SEMICOLON)).groupBy(*key).agg(F.min("line_no").alias("end_no")).checkpoint()
+    last = F.col("line_no") == F.col("end_no")
     span = (
-        join_small(candidate, ends, key)
-        .filter(F.col("line_no") <= F.col("end_no"))
-        .withColumn(
-            "body",
-            F.when(F.col("line_no") == F.col("end_no"), F.substring_index(F.col("body"), ");", 1)).otherwise(
-                F.col("body")
-            ),
-        )
+        join_small(candidate, ends, key, "left")
+        .filter(F.col("end_no").isNull() | (F.col("line_no") <= F.col("end_no")))
+        .withColumn("body", F.when(last, F.regexp_extract("body", _TO_SEMICOLON, 1)).otherwise(F.col("body")))
         # A redelivered copy repeats the same lines: keep one of each.
         .dropDuplicates([*key, "line_no", "body"])
     )
     # Only declaration lines remain: materialise them once for the steps below.
     span = span.checkpoint()
-    # The declaration is cut into tokens (runs of non-space, non-comma text, and single
-    # commas); running totals over the tokens give each one its parenthesis depth and
-    # item number, so nothing of a delivery is ever gathered into one value.
-    tokens = span.select(
-        *key, "line_no", F.posexplode(F.regexp_extract_all(F.col("body"), F.lit(r",|[^\s,]++"), 0)).alias("tok_pos", "token")
-    )
-    opens = F.length("token") - F.length(F.replace(F.col("token"), F.lit("("), F.lit("")))
-    closes = F.length("token") - F.length(F.replace(F.col("token"), F.lit(")"), F.lit("")))
+    # The declaration is cut into tokens (words, quoted strings, parentheses and commas);
+    # running totals over the tokens give each one its parenthesis depth and item number,
+    # so nothing of a delivery is ever gathered into one value.
+    tokens = span.select(*key, "line_no", F.posexplode(F.regexp_extract_all("body", F.lit(_TOKEN), 0)).alias("tok_pos", "token"))
+    step = F.when(F.col("token") == "(", 1).when(F.col("token") == ")", -1).otherwise(0)
     order = ["line_no", "tok_pos"]
-    depth = running_total(
-        tokens.withColumn("_delta", (opens - closes).cast("long")), order, F.col("_delta"), key, "_depth"
-    )
+    depth = running_total(tokens.withColumn("_delta", step.cast("long")), order, F.col("_delta"), key, "_depth").checkpoint()
+    # The parenthesis that closes the declaration is the first to go below its depth.
+    closed = depth.filter(F.col("_depth") < 0).groupBy(*key).agg(F.min(F.struct(*order)).alias("_close")).checkpoint()
+    depth = join_small(depth, closed, key).filter(F.struct(*order) < F.col("_close"))
     # A comma at depth 0 separates items; it has no parentheses, so its depth after is its depth before.
     separator = ((F.col("token") == ",") & (F.col("_depth") == 0)).cast("long")
     items = running_total(depth, order, separator, key, "_item")
@@ -181,8 +174,8 @@ def declared_columns(lines: DataFrame, table: str, fallback: Sequence[str]) -> D
     declared = running_total(firsts, ["_item"], None, key, "_position").select(
         "file_name", (F.col("_position") - 1).alias("_pos"), "column_name"
     )
-    # Deliveries with a complete declaration are those with a closing line.
-    without = deliveries.select(*key).join(ends.select(*key), key, "left_anti")
+    # A declaration without its closing parenthesis is not complete.
+    without = deliveries.select(*key).join(closed.select(*key), key, "left_anti")
     fallback_rows = without.select(
         "file_name", F.posexplode(F.array(*[F.lit(n) for n in fallback])).alias("_pos", "column_name")
     )

@@ -79,21 +79,26 @@ def affiliation(folder: str):
     return rows, rejects
 
 
-def behaviour(folder: str):
-    lines = read_lines(folder, "behaviour_csv_lines")
+def behaviour_headers(lines: list[dict]) -> dict:
+    """Per delivery, number and text of its first line that is not blank."""
     headers = {}
     for r in lines:
-        if r["line_no"] == 1:
-            key = (r["file_name"], r["received_at"])
-            text = strip_cr(r["line"])
-            headers[key] = min(headers.get(key, text), text)
+        key, first = (r["file_name"], r["received_at"]), (r["line_no"], strip_cr(r["line"]))
+        if first[1].strip(" \t"):
+            headers[key] = min(headers.get(key, first), first)
+    return headers
+
+
+def behaviour(folder: str):
+    lines = read_lines(folder, "behaviour_csv_lines")
+    headers = behaviour_headers(lines)
     rows, rejects = [], []
     for r in lines:
         text = strip_cr(r["line"])
         key = (r["file_name"], r["received_at"])
-        if r["line_no"] == 1 or text == "" or key not in headers:
+        if text.strip(" \t") == "" or r["line_no"] == headers[key][0]:
             continue
-        names = headers[key].split(",")
+        names = headers[key][1].split(",")
         fields = split_csv(text)
         if len(fields) > len(names):
             rejects.append((r["file_name"], r["line_no"], r["line"], len(fields)))
@@ -254,18 +259,13 @@ def delivery_summary(folder: str) -> dict:
         n = 0 if blank else len(split_csv(text))
         bump("affiliation", r, int(not blank and n <= 4), int(not blank and n > 4))
     lines = read_lines(folder, "behaviour_csv_lines")
-    headers = {}
-    for r in lines:
-        if r["line_no"] == 1:
-            key = (r["file_name"], r["received_at"])
-            text = strip_cr(r["line"])
-            headers[key] = min(headers.get(key, text), text)
+    headers = behaviour_headers(lines)
     for r in lines:
         text = strip_cr(r["line"])
         key = (r["file_name"], r["received_at"])
-        data = r["line_no"] != 1 and text != "" and key in headers
+        data = text.strip(" \t") != "" and r["line_no"] != headers[key][0]
         n = len(split_csv(text)) if data else 0
-        size = len(headers[key].split(",")) if key in headers else 0
+        size = len(headers[key][1].split(",")) if key in headers else 0
         bump("behaviour", r, int(data and n <= size), int(data and n > size))
     for r in read_lines(folder, "customers_sql_lines"):
         got, rejected = dump_line(strip_sql_comment(strip_cr(r["line"])))

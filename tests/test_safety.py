@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tablewash.operators.components import connected_components
 from tablewash.operators.ranking import running_total
 from tablewash.plans import jobs
+from tablewash.runtime import join_small
+from tablewash.sources.delimited import parse_with_file_header
 from tablewash.sources.sqldump import declared_columns, parse_dump_lines
 from tablewash.sources.tables import overlapping_locations, strip_column
 
@@ -60,6 +62,29 @@ def test_commented_declaration_is_ignored(spark):
     assert [r["column_name"] for r in declared_columns(df, "clientes", ["z"]).orderBy("position").collect()] == ["codigo", "nombre"]
 
 
+def test_declaration_ends_at_its_parenthesis(spark):
+    # Made-up dump lines: a table option after the declaration, then one that never closes.
+    dumps = {
+        "a": ["CREATE TABLE clientes (", "codigo INT, saldo DECIMAL(10,2)", ") ENGINE=InnoDB COMMENT='x, (y';", "INSERT INTO clientes VALUES (1, 'a');"],
+        "b": ["CREATE TABLE clientes (codigo INT,", "nombre TEXT;"],
+        "c": ["create table CLIENTES(codigo INT, nombre TEXT) PARTITION BY HASH(codigo);"],
+    }
+    rows = [(name, i, t) for name, texts in dumps.items() for i, t in enumerate(texts, 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    df = df.withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+    got = sorted(tuple(r) for r in declared_columns(df, "clientes", ["z"]).collect())
+    assert got == [("a", 1, "codigo"), ("a", 2, "saldo"), ("b", 1, "z"), ("c", 1, "codigo"), ("c", 2, "nombre")]
+
+
+def test_header_is_the_first_line_that_is_not_blank(spark):
+    # Made-up delivery whose line 1 is missing and whose header arrived twice.
+    rows = [(2, "  "), (3, "b,a"), (3, "b,a"), (4, "1,2"), (5, "1,2,3"), (6, "\t")]
+    df = spark.createDataFrame([("f", n, t) for n, t in rows], "file_name string, line_no long, line string")
+    df = df.withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+    got = parse_with_file_header(df, ["a", "b"], join_small).where("accepted or rejected").orderBy("line_no")
+    assert [(r.line_no, r.accepted, r.a, r.b) for r in got.collect()] == [(4, True, "2", "1"), (5, False, "2", "1")]
+
+
 def test_counts_read_only_their_columns(spark, sf001):
     for job, column in ((jobs.tier_counts, "tarjeta_beneficios"), (jobs.diet_shares, "codigo_cliente")):
         plan = job(spark, sf001)._jdf.queryExecution().toString()
