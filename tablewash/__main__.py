@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tablewash {args.job}").getOrCreate()
-    registry[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    registry[args.job](spark, args.folder).write.parquet(args.output)
     return 0
 
 

@@ -3,9 +3,9 @@
 Every function takes ``(spark, folder)``, where ``folder`` holds the line tables
 (``affiliation_txt_lines``, ``behaviour_csv_lines``, ``customers_sql_lines``) and the
 raw-layer tables (``bronze_affiliation``, ``bronze_behaviour``, ``bronze_customers``)
-as ``<name>.parquet``, and returns a DataFrame. Jobs that land or clean data write
-their tables into a fresh run folder under the session's shared checkpoint folder and
-return what they wrote, read back from storage.
+as ``<name>.parquet``, and returns a DataFrame. Jobs that land or clean data publish
+their tables in the lasting layer of that folder, where they replace the versions of
+earlier runs, and return what they wrote, read back from storage.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tablewash.operators.validate import invalid_rows, invalid_samples, validati
 from tablewash.plans import ingest
 from tablewash.plans.layers import clean_all as clean_layer
 from tablewash.plans.layers import raw_to_silver as workflow
+from tablewash.plans.layers import silver_path
 from tablewash.plans.presets import (
     AFFILIATION,
     AFFILIATION_RULES_TRIMMED,
@@ -40,6 +41,7 @@ from tablewash.plans.reports import (
 )
 from tablewash.operators.inference import infer_types
 from tablewash.runtime import run_folder, spread_small_input
+from tablewash.sources.layers import current_path, layer_folder, publish
 from tablewash.sources.lines import read_lines
 from tablewash.sources.sqldump import declared_columns
 from tablewash.sources.tables import read_table, overlapping_locations, strip_column, table_path, write_table
@@ -63,46 +65,54 @@ def _silver_views(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {spec.name: spec.cleaner(_bronze(spark, folder, spec)) for spec in TABLES}
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = f"{run_folder(spark, label)}/{label}.parquet"
+def _write_and_read(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the current version of a layer table and read it back."""
+    layer = layer_folder(spark, folder)
+    path = f"{run_folder(spark, table, layer)}/{table}.parquet"
     write_table(df, path)
+    publish(spark, layer, {table: path})
     return read_table(spark, path)
 
 
+def _land(spark: SparkSession, folder: str, spec, land) -> DataFrame:
+    """Land one source as the current version of its bronze table."""
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, f"ingest_{spec.name}", layer)
+    result = land(_lines(spark, folder, spec), f"{out}/{spec.bronze_table}.parquet", f"{out}/rejects_{spec.name}.parquet")
+    publish(spark, layer, _landed(result))
+    return read_table(spark, result.bronze_path)
+
+
+def _landed(*results: ingest.LandingResult) -> dict[str, str]:
+    """Names and paths of the tables that landing wrote."""
+    tables = {f"bronze_{r.source}": r.bronze_path for r in results if r.loaded}
+    return tables | {f"rejects_{r.source}": r.rejects_path for r in results if r.loaded and r.rejects_path}
+
+
 # ---------------------------------------------------------------- landing
 
 
 def ingest_affiliation(spark: SparkSession, folder: str) -> DataFrame:
     """Land the affiliation text lines as all-string bronze rows; quarantine wide lines."""
-    out = run_folder(spark, "ingest_affiliation")
-    result = ingest.land_affiliation(
-        _lines(spark, folder, AFFILIATION), f"{out}/bronze_affiliation.parquet", f"{out}/rejects.parquet"
-    )
-    return read_table(spark, result.bronze_path)
+    return _land(spark, folder, AFFILIATION, ingest.land_affiliation)
 
 
 def ingest_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """Land the behaviour CSV lines, each file named by its own header."""
-    out = run_folder(spark, "ingest_behaviour")
-    result = ingest.land_behaviour(
-        _lines(spark, folder, BEHAVIOUR), f"{out}/bronze_behaviour.parquet", f"{out}/rejects.parquet"
-    )
-    return read_table(spark, result.bronze_path)
+    return _land(spark, folder, BEHAVIOUR, ingest.land_behaviour)
 
 
 def ingest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Load customer rows from the dump lines; fails without writing when none is found."""
-    out = run_folder(spark, "ingest_customers")
-    result = ingest.land_customers(
-        _lines(spark, folder, CUSTOMERS), f"{out}/bronze_customers.parquet", f"{out}/rejects.parquet"
-    )
-    return read_table(spark, result.bronze_path)
+    return _land(spark, folder, CUSTOMERS, ingest.land_customers)
 
 
 def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     """Land all three sources independently and return the run manifest (one row)."""
-    out = run_folder(spark, "ingest_all")
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "ingest_all", layer)
     manifest = ingest.land_all(_sources(spark, folder), out, f"{out}/manifest.json")
+    publish(spark, layer, _landed(*manifest.results) | {"manifest": f"{out}/manifest.json"})
     return manifest.to_frame(spark)
 
 
@@ -142,43 +152,51 @@ def scan_behaviour_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_affiliation(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw affiliation rows into the silver affiliation table."""
-    return _write_and_read(spark, clean_affiliation_rows(_bronze(spark, folder, AFFILIATION)), "silver_affiliation")
+    return _write_and_read(spark, folder, clean_affiliation_rows(_bronze(spark, folder, AFFILIATION)), "silver_affiliation")
 
 
 def clean_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw behaviour rows into the silver behaviour table."""
-    return _write_and_read(spark, clean_behaviour_rows(_bronze(spark, folder, BEHAVIOUR)), "silver_behaviour")
+    return _write_and_read(spark, folder, clean_behaviour_rows(_bronze(spark, folder, BEHAVIOUR)), "silver_behaviour")
 
 
 def clean_behaviour_casefold(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour cleaning with case-insensitive loyalty-card answers."""
     rows = clean_behaviour_rows(_bronze(spark, folder, BEHAVIOUR), casefold_card=True)
-    return _write_and_read(spark, rows, "silver_behaviour")
+    return _write_and_read(spark, folder, rows, "silver_behaviour_casefold")
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw customer rows into the silver customers table."""
-    return _write_and_read(spark, clean_customers_rows(_bronze(spark, folder, CUSTOMERS)), "silver_customers")
+    return _write_and_read(spark, folder, clean_customers_rows(_bronze(spark, folder, CUSTOMERS)), "silver_customers")
 
 
 def clean_customers_proper_case(spark: SparkSession, folder: str) -> DataFrame:
     """Customer cleaning that also title-cases names, surnames and districts."""
     rows = clean_customers_rows(_bronze(spark, folder, CUSTOMERS), proper_case_names=True)
-    return _write_and_read(spark, rows, "silver_customers")
+    return _write_and_read(spark, folder, rows, "silver_customers_proper_case")
 
 
 def clean_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the three raw tables into silver; ``(table_name, row_count)``."""
-    out = run_folder(spark, "clean_all")
+    """Clean the three raw tables into silver; ``(table_name, row_count)``.
+
+    Refuses when the latest landing into the layer records a source that failed.
+    """
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "clean_all", layer)
     bronze = {spec.name: _bronze(spark, folder, spec) for spec in TABLES}
-    counts = clean_layer(bronze, out)
+    counts = clean_layer(bronze, out, current_path(spark, layer, "manifest"))
+    publish(spark, layer, {f"silver_{spec.name}": silver_path(out, spec) for spec in TABLES})
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """The whole workflow from line tables to silver; ``(layer, table_name, row_count)``."""
-    out = run_folder(spark, "raw_to_silver")
-    _, report = workflow(_sources(spark, folder), out)
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "raw_to_silver", layer)
+    manifest, report = workflow(_sources(spark, folder), out)
+    silver = {f"silver_{spec.name}": silver_path(out, spec) for spec in TABLES if manifest.complete}
+    publish(spark, layer, _landed(*manifest.results) | silver | {"manifest": f"{out}/manifest.json"})
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 

@@ -18,7 +18,7 @@ def silver_path(folder: str, spec: TableSpec) -> str:
 
 
 def clean_table(spec: TableSpec, bronze: DataFrame, path: str, processed_at=None, **options) -> int:
-    """Clean one table, replace its silver copy at ``path`` and return the rows written."""
+    """Clean one table into a new silver table at ``path`` and return the rows written."""
     silver = spec.cleaner(bronze, processed_at=processed_at, **options)
     return int(write_table(silver, path)["rows"])
 
@@ -55,7 +55,7 @@ def raw_to_silver(
     Returns the manifest and ``(layer, table_name, row_count)`` rows: bronze rows for
     every loaded source and, only when all three loaded, silver rows. Silver reads the
     bronze tables just written, which also cuts the lineage between the two layers.
-    Outputs are replaced, so a rerun after a stop leaves no partial results.
+    Each run takes a new folder, so a rerun after a stop never mixes with partial results.
     """
     manifest_path = f"{output_folder}/manifest.json"
     manifest = land_all(sources, output_folder, manifest_path)

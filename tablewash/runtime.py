@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,13 +50,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         _register_checkpoint_dir(spark, root)
 
 
-def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder for one run's outputs under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tablewash/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+def run_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A new folder name for one run's outputs, by default under the shared checkpoint folder.
+
+    Spark creates the folder with the first table written to it.
+    """
+    return f"{parent or checkpoint_root(spark) + '/tablewash'}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 # Inputs scanned as at most this many splits count as small enough to redistribute:

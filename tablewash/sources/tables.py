@@ -19,26 +19,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", metrics: dict | None = None) -> dict:
+def write_table(df: DataFrame, path: str, metrics: dict | None = None) -> dict:
     """Write ``df`` to ``path`` and return metrics observed during the same pass.
 
     ``metrics`` maps names to aggregate Columns (for example ``F.count(F.lit(1))``).
     They are computed by ``DataFrame.observe`` while the rows are written, so counting
-    the output needs no second scan. The write replaces an earlier table; Spark's
-    commit protocol publishes either every task's files or none, so a failed write
-    leaves no partial table behind.
+    the output needs no second scan. A table that is already there is an error, never
+    removed. Spark's commit protocol publishes either every task's files or none, so a
+    failed write leaves no partial table behind.
     """
     metrics = dict(metrics or {})
     metrics.setdefault("rows", F.count(F.lit(1)))
     observation = Observation()
     observed = df.observe(observation, *[c.alias(n) for n, c in metrics.items()])
-    observed.write.mode(mode).parquet(path)
+    observed.write.parquet(path)
     return dict(observation.get)
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Write a small table (such as a run manifest) as JSON lines, replacing it."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Write a small table (such as a run manifest) as JSON lines in a new folder."""
+    df.coalesce(1).write.json(path)
 
 
 def overlapping_locations(a: str, b: str) -> bool:

@@ -9,6 +9,7 @@ import pytest
 
 from tablewash.plans import ingest, jobs
 from tablewash.plans.layers import IncompleteSources, clean_all, raw_to_silver
+from tablewash.sources.layers import current_path, current_table, layer_folder
 from tablewash.sources.tables import read_table
 
 LINE_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line string"
@@ -73,8 +74,8 @@ def test_silver_is_blocked_by_failed_source(spark, scratch):
 
 
 def test_workflow_counts_and_rerun(spark, scratch):
-    first = raw_to_silver(sources(spark, GOOD_DUMP), scratch)[1]
-    second = raw_to_silver(sources(spark, GOOD_DUMP), scratch)[1]
+    first = raw_to_silver(sources(spark, GOOD_DUMP), f"{scratch}/1")[1]
+    second = raw_to_silver(sources(spark, GOOD_DUMP), f"{scratch}/2")[1]
     assert first == second == [
         ("bronze", "affiliation", 2),
         ("bronze", "behaviour", 2),
@@ -83,10 +84,46 @@ def test_workflow_counts_and_rerun(spark, scratch):
         ("silver", "behaviour", 1),
         ("silver", "customers", 1),
     ]
-    silver = read_table(spark, os.path.join(scratch, "silver_customers.parquet")).first()
+    silver = read_table(spark, os.path.join(scratch, "2", "silver_customers.parquet")).first()
     assert (silver.rut, silver.codigo) == ("1234567K", 1)
 
 
+def store(spark, folder, dump_texts):
+    for name, table in (("affiliation", "affiliation_txt_lines"), ("behaviour", "behaviour_csv_lines"), ("customers", "customers_sql_lines")):
+        sources(spark, dump_texts)[name].write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_a_second_run_replaces_the_first(spark, scratch):
+    store(spark, scratch, GOOD_DUMP)
+    layer = layer_folder(spark, scratch)
+    assert current_path(spark, layer, "silver_customers") is None
+    paths = []
+    for _ in range(2):
+        assert jobs.raw_to_silver(spark, scratch).count() == 6
+        paths.append(current_path(spark, layer, "silver_customers"))
+        assert current_table(spark, layer, "silver_customers").count() == 1
+    assert paths[0] != paths[1] and os.path.exists(paths[0])
+
+
+def test_cleaning_is_refused_after_a_failed_landing(spark, scratch):
+    store(spark, scratch, ["-- no inserts"])
+    for name in ("affiliation", "behaviour", "customers"):
+        source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", f"bronze_{name}.parquet")
+        os.symlink(source, os.path.join(scratch, f"bronze_{name}.parquet"))
+    assert jobs.clean_all(spark, scratch).count() == 3
+    assert jobs.ingest_all(spark, scratch).first().archivos_procesados == ["affiliation_txt_lines", "behaviour_csv_lines"]
+    assert current_path(spark, layer_folder(spark, scratch), "bronze_customers") is None
+    with pytest.raises(IncompleteSources):
+        jobs.clean_all(spark, scratch)
+
+
+def test_a_failed_quarantine_leaves_no_bronze_table(spark, scratch):
+    os.makedirs(f"{scratch}/rejects_affiliation.parquet")  # in the way of the write
+    manifest = ingest.land_all(sources(spark, GOOD_DUMP), scratch)
+    assert manifest.archivos_procesados == ["behaviour_csv_lines", "customers_sql_lines"]
+    assert not os.path.exists(f"{scratch}/bronze_affiliation.parquet")
+
+
 def test_repair_refuses_its_own_input(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     with pytest.raises(ValueError):
