@@ -41,6 +41,7 @@ from tablewash.plans.reports import (
 )
 from tablewash.operators.inference import infer_types
 from tablewash.runtime import run_folder, spread_small_input
+from tablewash.sources.files import read_text_files
 from tablewash.sources.layers import current_path, layer_folder, publish
 from tablewash.sources.lines import read_lines
 from tablewash.sources.sqldump import declared_columns
@@ -116,6 +117,24 @@ def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.to_frame(spark)
 
 
+def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land text, CSV and dump files as they were delivered; every line read, with its source.
+
+    ``folder`` holds the files in the folders ``affiliation``, ``behaviour`` and
+    ``customers``. Their lines are stored once as line tables, and landed from there.
+    """
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "ingest_files", layer)
+    stored = {spec.name: table_path(out, spec.lines_table) for spec in TABLES}
+    for source, path in stored.items():
+        write_table(read_text_files(spark, f"{folder}/{source}"), path)
+    lines = {source: read_lines(spark, path) for source, path in stored.items()}
+    manifest = ingest.land_all(lines, out, f"{out}/manifest.json")
+    tables = {spec.lines_table: stored[spec.name] for spec in TABLES}
+    publish(spark, layer, tables | _landed(*manifest.results) | {"manifest": f"{out}/manifest.json"})
+    return stacked({source: read_table(spark, path) for source, path in stored.items()}, "source")
+
+
 def affiliation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliation lines with more than four fields."""
     return ingest.affiliation_rejects(ingest.parse_affiliation(_lines(spark, folder, AFFILIATION)))
