@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -63,8 +64,20 @@ def test_scans_push_filters_and_prune(spark, sf01):
     from tablewash.plans import ingest
     from tablewash.sources.lines import read_lines
 
+    # Only lines of a known delivery can land, and only the line columns are read.
     rows = ingest.behaviour_rows(ingest.parse_behaviour(read_lines(spark, f"{sf01}/behaviour_csv_lines.parquet")))
     text = plan_text(rows)
-    assert "EqualTo(line_no,1)" in text
-    report = plan_text(jobs.validate_behaviour(spark, sf01).select("column_name"))
-    assert "ReadSchema" in report
+    assert "IsNotNull(file_name)" in text and "IsNotNull(received_at)" in text
+    assert columns_read(text) == [{"file_name", "received_at", "line_no", "line"}]
+
+
+def columns_read(text: str) -> list[set[str]]:
+    """The columns of each Parquet scan in a formatted plan."""
+    return [set(re.findall(r"(\w+):", found)) for found in re.findall(r"ReadSchema: struct<(.*)>", text)]
+
+
+@pytest.mark.parametrize("column", ["tipo_cliente", "tipo_alimentacion"])
+def test_counts_read_the_column_and_those_that_cleaning_filters(spark, sf01, column):
+    cleaned = presets.clean_behaviour(spark.read.parquet(f"{sf01}/bronze_behaviour.parquet"))
+    filtered = {"tipo_cliente", "promedio_compras", "tiempo_permanencia_min"}
+    assert columns_read(plan_text(cleaned.groupBy(column).count())) == [filtered | {column}]
