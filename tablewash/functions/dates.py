@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,22 @@ def parse_iso_date(col: Column) -> Column:
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 
 
+def _read_as(col: Column, date_format: str) -> Column:
+    """The date when the whole text has as many digits as the format has letters."""
+    digits = re.sub("[A-Za-z]", "[0-9]", re.escape(date_format))
+    return F.when(col.rlike(rf"^{digits}\z"), F.try_to_date(col, date_format))
+
+
+def parse_date(col: Column, formats: Sequence[str]) -> Column:
+    """The date by the first of ``formats`` that fits the whole text, else null."""
+    return F.coalesce(*[_read_as(col, f) for f in formats])
+
+
+def matching_format(col: Column, formats: Sequence[str]) -> Column:
+    """The first of ``formats`` that gives a real date for the whole text, else null."""
+    return F.coalesce(*[F.when(_read_as(col, f).isNotNull(), F.lit(f)) for f in formats])
+
+
 def is_iso_date(col: Column) -> Column:
     """True when ``parse_iso_date`` yields a date; null input gives false."""
     return parse_iso_date(col).isNotNull()

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Template of a validation finding: column name and number of invalid rows.
 FINDING_TEMPLATE = "%s: %d registros inválidos"
+# Template of the finding of a rule that cannot be evaluated: column name and cause.
+BROKEN_RULE_TEMPLATE = "%s: Error en validación - %s"
 
 
 def format_money(col: Column) -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.formatting import FINDING_TEMPLATE, finding_message
+from tablewash.functions.formatting import BROKEN_RULE_TEMPLATE, FINDING_TEMPLATE, finding_message
 from tablewash.functions.numeric import parse_double
 from tablewash.operators.clean import evaluate_once
 
@@ -30,8 +30,10 @@ class Rule:
         return F.coalesce(self.check(F.col(self.column)), F.lit(False))
 
 
-def resolve_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[tuple[int, Rule]], list[str]]:
-    """Rules applicable to ``df`` with their 1-based order, and messages for broken rules."""
+def resolve_rules(
+    df: DataFrame, rules: Sequence[Rule]
+) -> tuple[list[tuple[int, Rule]], list[tuple[int, str, str]]]:
+    """Rules applicable to ``df`` with their 1-based order; order, column and cause of broken ones."""
     usable, errors = [], []
     for order, rule in enumerate(rules, start=1):
         if rule.column not in df.columns:
@@ -39,7 +41,7 @@ def resolve_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[list[tuple[int,
         try:
             df.select(rule.ok()).schema  # analysis only, no job
         except Exception as exc:  # a broken rule must not stop the others
-            errors.append(f"rule {order} on {rule.column} cannot be evaluated: {exc}")
+            errors.append((order, rule.column, str(exc).partition("\n")[0]))
             continue
         usable.append((order, rule))
     return usable, errors
@@ -63,13 +65,16 @@ def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with failures: ``rule_order, column_name, invalid_count, message``.
 
     All rules are counted in one aggregate over a single scan; the counts are then
-    unpivoted and zero counts dropped.
+    unpivoted and zero counts dropped. A rule that cannot be resolved against the
+    columns gives a row without a count whose message tells the cause.
     """
-    usable, _ = resolve_rules(df, rules)
+    usable, errors = resolve_rules(df, rules)
+    broken = df.sparkSession.createDataFrame(
+        [(order, column, None, BROKEN_RULE_TEMPLATE % (column, cause)) for order, column, cause in errors],
+        "rule_order int, column_name string, invalid_count bigint, message string",
+    )
     if not usable:
-        return df.sparkSession.createDataFrame(
-            [], "rule_order int, column_name string, invalid_count bigint, message string"
-        )
+        return broken
     counts = df.agg(*[c.alias(n) for n, c in invalid_count_columns(usable).items()])
     entries = F.array(
         *[
@@ -81,11 +86,12 @@ def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             for order, rule in usable
         ]
     )
-    return (
+    findings = (
         counts.select(F.inline(entries))
         .filter(F.col("invalid_count") > 0)
         .withColumn("message", finding_message(F.col("column_name"), F.col("invalid_count")))
     )
+    return findings.union(broken) if errors else findings
 
 
 def failed_rules(rules: Sequence[tuple[int, Rule]]) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import date_in_name, days_after_midnight_utc
+from tablewash.functions.formatting import BROKEN_RULE_TEMPLATE
 from tablewash.operators.validate import finding_texts, invalid_count_columns, resolve_rules
 from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, DUMP_TABLE, TableSpec
 from tablewash.runtime import join_small
@@ -143,7 +144,7 @@ def land_source(
     usable, rule_errors = resolve_rules(rows, spec.rules)
     counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
     result.rows = int(counts["rows"])
-    result.findings = finding_texts(usable, counts) + rule_errors
+    result.findings = finding_texts(usable, counts) + [BROKEN_RULE_TEMPLATE % e[1:] for e in rule_errors]
     return result
 
 

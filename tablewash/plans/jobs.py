@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewash.operators.profile import describe_numeric, histogram, preview, ranked_counts, value_counts
 from tablewash.operators.validate import invalid_rows, invalid_samples, validation_report
 from tablewash.plans import ingest
+from tablewash.plans import customer_view, repairs
+from tablewash.plans.layers import IncompleteSources
 from tablewash.plans.layers import clean_all as clean_layer
 from tablewash.plans.layers import raw_to_silver as workflow
 from tablewash.plans.layers import silver_path
@@ -28,6 +30,7 @@ from tablewash.plans.presets import (
     clean_affiliation as clean_affiliation_rows,
     clean_behaviour as clean_behaviour_rows,
     clean_customers as clean_customers_rows,
+    customer_rules,
     silver_order_of_customers,
 )
 from tablewash.plans.reports import (
@@ -41,7 +44,7 @@ from tablewash.plans.reports import (
 )
 from tablewash.operators.inference import infer_types
 from tablewash.runtime import run_folder, spread_small_input
-from tablewash.sources.files import read_text_files
+from tablewash.sources.files import read_csv_records, read_text_files
 from tablewash.sources.layers import current_path, layer_folder, publish
 from tablewash.sources.lines import read_lines
 from tablewash.sources.sqldump import declared_columns
@@ -135,6 +138,18 @@ def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     return stacked({source: read_table(spark, path) for source, path in stored.items()}, "source")
 
 
+def ingest_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Land behaviour CSV files whose quoted fields hold line breaks; too wide records are kept as rejects."""
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "ingest_csv_records", layer)
+    records = read_csv_records(spark, folder, BEHAVIOUR.columns)
+    paths = {name: f"{out}/{name}.parquet" for name in ("rejects_behaviour", "bronze_behaviour")}
+    write_table(records.where("rejected").drop("rejected"), paths["rejects_behaviour"])
+    write_table(records.where("NOT rejected").select(*BEHAVIOUR.columns), paths["bronze_behaviour"])
+    publish(spark, layer, paths)
+    return read_table(spark, paths["bronze_behaviour"])
+
+
 def affiliation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliation lines with more than four fields."""
     return ingest.affiliation_rejects(ingest.parse_affiliation(_lines(spark, folder, AFFILIATION)))
@@ -234,6 +249,84 @@ def repair_column(spark: SparkSession, folder: str, column: str = "fecha_afiliac
     return read_table(spark, output)
 
 
+def repair_dates(
+    spark: SparkSession, folder: str, formats: tuple[str, ...] = repairs.DATE_FORMATS, output: str | None = None
+) -> DataFrame:
+    """Copy the raw tables with dates in known formats as ISO dates; rows saved per table and format.
+
+    Refuses (writing nothing) when the output folder overlaps a table that is read.
+    """
+    layer = layer_folder(spark, folder)
+    output = output or run_folder(spark, "repair_dates", layer)
+    columns = [(AFFILIATION, "fecha_afiliacion"), (CUSTOMERS, "fecha_nacimiento")]
+    if any(overlapping_locations(table_path(folder, spec.bronze_table), output) for spec, _ in columns):
+        raise ValueError("refusing to write over the tables being repaired; choose another output")
+    reports, written = {}, {}
+    for spec, column in columns:
+        raw = _bronze(spark, folder, spec)
+        written[f"repaired_{spec.name}"] = path = f"{output}/repaired_{spec.name}.parquet"
+        write_table(repairs.with_iso_dates(raw, column, formats), path)
+        reports[spec.name] = repairs.date_format_report(raw, column, formats)
+    publish(spark, layer, written)
+    return stacked(reports, "table_name")
+
+
+def silver_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that cleaning drops, counted per table, column and cause; the rows are kept for repair."""
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "silver_losses", layer)
+    paths = {spec.name: f"{out}/dropped_{spec.name}.parquet" for spec in TABLES}
+    for spec in TABLES:
+        write_table(repairs.dropped_rows(_bronze(spark, folder, spec), spec.name), paths[spec.name])
+    publish(spark, layer, {f"dropped_{name}": path for name, path in paths.items()})
+    causes = {name: read_table(spark, path).select("column_name", "cause") for name, path in paths.items()}
+    counts = stacked(causes, "table_name").groupBy("table_name", "column_name", "cause").count()
+    return counts.withColumnRenamed("count", "row_count")
+
+
+# ---------------------------------------------------------------- customers across sources
+
+
+def silver_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest cleaned record of every customer code in each source; house account apart."""
+    layer = layer_folder(spark, folder)
+    written = customer_view.write_latest_records(_sources(spark, folder), run_folder(spark, "silver_dedup", layer))
+    publish(spark, layer, written)
+    return customer_view.stacked_records(customer_view.read_latest(spark, written))
+
+
+def raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Land, clean and deduplicate the sources, join them per customer and sum up by segment.
+
+    Stops before cleaning when a source was not landed.
+    """
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "raw_to_gold", layer)
+    sources = _sources(spark, folder)
+    manifest, _ = workflow(sources, out)
+    publish(spark, layer, _landed(*manifest.results) | {"manifest": f"{out}/manifest.json"})
+    if not manifest.complete:
+        raise IncompleteSources(f"no segments: {'; '.join(r.error for r in manifest.results if r.error)}")
+    written = customer_view.write_latest_records(sources, out)
+    gold = customer_view.segment_summary(**customer_view.read_latest(spark, written))
+    path = f"{out}/gold_segments.parquet"
+    write_table(gold, path)
+    silver = {f"silver_{spec.name}": silver_path(out, spec) for spec in TABLES}
+    publish(spark, layer, silver | written | {"gold_segments": path})
+    return read_table(spark, path)
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer record and the time it was valid, by order of arrival."""
+    cleaned = customer_view.cleaned_with_place(CUSTOMERS, _lines(spark, folder, CUSTOMERS))
+    return _write_and_read(spark, folder, customer_view.record_history(cleaned), "customer_history")
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each customer code, found through shared national IDs."""
+    return customer_view.people(clean_customers_rows(_bronze(spark, folder, CUSTOMERS)))
+
+
 def channel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers use each service channel, from raw text through landing and cleaning."""
     out = run_folder(spark, "channel_counts")
@@ -263,6 +356,11 @@ def validate_behaviour(spark: SparkSession, folder: str) -> DataFrame:
     return validation_report(_bronze(spark, folder, BEHAVIOUR), BEHAVIOUR.rules)
 
 
+def validate_customers(spark: SparkSession, folder: str, rules=None) -> DataFrame:
+    """Rule failures of the raw customer rows, the check character of national IDs included."""
+    return validation_report(_bronze(spark, folder, CUSTOMERS), customer_rules() if rules is None else rules)
+
+
 def invalid_affiliation_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Up to three offending values per failing affiliation rule."""
     return invalid_samples(_bronze(spark, folder, AFFILIATION), AFFILIATION.rules, key="codigo", k=3)

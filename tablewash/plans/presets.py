@@ -14,13 +14,15 @@ validation but truncates to 120 and survives cleaning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.categories import in_domain, map_flag, normalize_category
-from tablewash.functions.dates import is_iso_date, parse_iso_date
+from tablewash.functions.dates import is_iso_date, parse_date, parse_iso_date
+from tablewash.functions.identifiers import is_national_id
 from tablewash.functions.numeric import is_number, number_at_least, number_between
 from tablewash.functions.text import (
     proper_case,
@@ -94,14 +96,25 @@ BEHAVIOUR_RULES = [
 ]
 
 
-def clean_affiliation(df: DataFrame, processed_at=None) -> DataFrame:
+def customer_rules(date_formats: Sequence[str] = ("yyyy-MM-dd",)) -> list[Rule]:
+    """Field rules of raw customers; birth dates may come in any of ``date_formats``."""
+    return [
+        Rule("codigo", is_number),
+        Rule("nombre", lambda c: strip_whitespace(c) != ""),
+        Rule("apellido", lambda c: strip_whitespace(c) != ""),
+        Rule("rut", lambda c: is_national_id(remove_characters(strip_whitespace(c), ".-"))),
+        Rule("fecha_nacimiento", lambda c: parse_date(strip_whitespace(c), date_formats).isNotNull()),
+    ]
+
+
+def clean_affiliation(df: DataFrame, processed_at=None, carry: Sequence[str] = ()) -> DataFrame:
     """Integer key, upper-case channel and code, ISO sign-up date, drops and fills.
 
     Rows without a key or membership code are dropped (empty strings stay); a missing
     channel becomes ``LOCAL``; unknown channels, malformed codes and unparseable dates
-    (null) are kept.
+    (null) are kept. Columns named in ``carry`` pass unchanged.
     """
-    df = cast_columns(df.select(*AFFILIATION_COLUMNS), ints=["codigo"])
+    df = cast_columns(df.select(*AFFILIATION_COLUMNS, *carry), ints=["codigo"])
     df = normalize_text(df, ["tipo_servicio", "codigo_unico"])
     df = map_columns(df, {"fecha_afiliacion": lambda c: parse_iso_date(strip_spaces(c))})
     df = evaluate_once(df, ["codigo", "codigo_unico"])
@@ -109,16 +122,19 @@ def clean_affiliation(df: DataFrame, processed_at=None) -> DataFrame:
     return audit_timestamp(df, processed_at)
 
 
-def clean_behaviour(df: DataFrame, processed_at=None, casefold_card: bool = False) -> DataFrame:
+def clean_behaviour(
+    df: DataFrame, processed_at=None, casefold_card: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Numeric casts, card and diet mapping, default fills, range filters.
 
     Card: exactly ``SI``, ``YES``, ``Y`` or ``1`` after trimming is ``SI``, anything else
     ``NO`` (case-sensitive unless ``casefold_card``). Diet: trimmed, upper then lower
     case; null becomes ``No Aplica``. Missing spend and minutes become 0, then tier
     must be 1-5, spend at least 0 and minutes 0-120. Rows without a key are kept.
+    Columns named in ``carry`` pass unchanged.
     """
     df = cast_columns(
-        df.select(*BEHAVIOUR_COLUMNS),
+        df.select(*BEHAVIOUR_COLUMNS, *carry),
         ints=["codigo_cliente", "tipo_cliente", "tiempo_permanencia_min"],
         doubles=["promedio_compras"],
     )
@@ -137,12 +153,15 @@ def clean_behaviour(df: DataFrame, processed_at=None, casefold_card: bool = Fals
     return audit_timestamp(df, processed_at)
 
 
-def clean_customers(df: DataFrame, processed_at=None, proper_case_names: bool = False) -> DataFrame:
+def clean_customers(
+    df: DataFrame, processed_at=None, proper_case_names: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Integer key, collapsed names, ID without separators, ISO birth date, drops and fills.
 
     With ``proper_case_names`` names, surnames and districts are also title-cased.
+    Columns named in ``carry`` pass unchanged.
     """
-    df = cast_columns(df.select(*CUSTOMER_COLUMNS), ints=["codigo"])
+    df = cast_columns(df.select(*CUSTOMER_COLUMNS, *carry), ints=["codigo"])
     df = normalize_text(df, ["nombre", "apellido", "comuna", "rut", "religion"])
     if proper_case_names:
         df = map_columns(df, {c: proper_case for c in ("nombre", "apellido", "comuna")})

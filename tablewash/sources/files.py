@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tablewash.runtime import ensure_checkpoint_dir, join_small
+from tablewash.sources.delimited import null_if_token, split_fields
 from tablewash.sources.lines import LINE_COLUMNS
 
 
@@ -43,3 +46,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     ).checkpoint()
     numbered = join_small(lines, splits, ["_file", "_split"])
     return numbered.withColumn("line_no", F.col("_place") + F.col("_shift")).select(*LINE_COLUMNS)
+
+
+def read_csv_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Records of CSV files whose quoted fields may hold line breaks: strings, and ``rejected``.
+
+    Every file starts with a header of ``names``; another header is an error. Fields equal
+    to a null token, and those that a short record lacks, are null. A record with more
+    fields than names is marked ``rejected`` and has its text in ``record``, which is null
+    for complete records. A file is read by one task, as only reading from its start tells
+    which line breaks are quoted, so keep large exports in many files.
+    """
+    fields = ", ".join(f"`{name}` string" for name in [*names, "record"])
+    records = spark.read.csv(
+        path, schema=fields, header=True, enforceSchema=False, multiLine=True, escape='"', columnNameOfCorruptRecord="record"
+    )
+    wide = F.coalesce(F.size(split_fields(F.col("record"))) > len(names), F.lit(False))
+    return records.select(*[null_if_token(F.col(n)).alias(n) for n in names], "record", wide.alias("rejected"))

@@ -105,13 +105,17 @@ def parse_dump_lines(lines: DataFrame, table: str, names: Sequence[str]) -> Data
     )
 
 
-def dump_rows(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One all-string row per supported statement, values mapped to ``names`` in order."""
+def dump_rows(parsed: DataFrame, names: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One all-string row per supported statement, values mapped to ``names`` in order.
+
+    With line columns to ``carry``, they follow, and ``statement``, its place on the line.
+    """
     tokens = F.regexp_extract_all(F.col("_list"), F.lit(_VALUE), 0)
+    origin = [*carry, "statement"] if carry else []
     return (
-        parsed.select(F.explode("rows").alias("_list"))
-        .select(tokens.alias("_values"))
-        .select(*[decode_value(F.get(F.col("_values"), i)).alias(n) for i, n in enumerate(names)])
+        parsed.select(*carry, F.posexplode("rows").alias("statement", "_list"))
+        .select(*origin, tokens.alias("_values"))
+        .select(*[decode_value(F.get(F.col("_values"), i)).alias(n) for i, n in enumerate(names)], *origin)
     )
 
 

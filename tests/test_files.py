@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from tablewash.plans import jobs
-from tablewash.sources.files import read_text_files
+from tablewash.sources.files import read_csv_records, read_text_files
 from tablewash.sources.layers import current_table, layer_folder
 
 
@@ -52,3 +53,15 @@ def test_landing_from_files(spark, tmp_path):
     assert [r.t for r in arrived] == [int(dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000]
     layer = layer_folder(spark, str(tmp_path))
     assert [current_table(spark, layer, f"bronze_{s}").count() for s in ("affiliation", "behaviour", "customers")] == [500] * 3
+
+
+def test_csv_records_with_line_breaks(spark, scratch):
+    text = 'a,b\n"one\ntwo, three","say ""hi"""\nNA,\n"x"\n1,2,"3\n4"\n1,2,,\n" y ",\\\n'
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/part.csv", "w") as out:
+        out.write(text)
+    rows = read_csv_records(spark, f"{scratch}/in", ["a", "b"]).collect()
+    assert [(r["a"], r["b"]) for r in rows if not r["rejected"]] == [
+        ("one\ntwo, three", 'say "hi"'), (None, None), ("x", None), (" y ", "\\"),
+    ]
+    assert [r["record"] for r in rows if r["rejected"]] == ['1,2,"3\n4"', "1,2,,"]

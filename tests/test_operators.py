@@ -99,7 +99,7 @@ def test_broken_rule_does_not_stop_others(spark):
     df = spark.createDataFrame([("x", "1")], "a string, b string")
     rules = [Rule("a", lambda c: F.col("missing") > 0), Rule("b", lambda c: c == "2")]
     report = validation_report(df, rules).collect()
-    assert [(r.rule_order, r.column_name) for r in report] == [(2, "b")]
+    assert {(r.rule_order, r.column_name, r.invalid_count) for r in report} == {(1, "a", None), (2, "b", 1)}
 
 
 def test_clean_behaviour_edges(spark):
