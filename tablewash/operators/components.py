@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
     before = None
     while True:
-        state = tuple(edges.agg(F.count(F.lit(1)), F.sum("v"), F.sum(F.xxhash64("u", "v") % 1_000_003)).first())
+        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v") % 1_000_003), F.sum(F.xxhash64("u", "v") % 1_000_003)).first())
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct()
