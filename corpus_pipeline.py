@@ -4,18 +4,20 @@ Bad documents go first, then exact copies, then near copies; what is left is mix
 source and packed. Each stage reads what the one before it kept, stored as Parquet, so
 a stage can be repeated by itself and a lost executor costs no more than its stage.
 
-Documents are told apart by ``doc_id``. Rows that repeat an id count as one document
-from the exact-copy stage on. Nulls, empty texts and empty tables pass as the operators
-state; columns beyond those of the documents are carried along.
+Documents are told apart by ``doc_id``. Should ids repeat or be null, rows with the same
+id and text count as one document, and rows with different texts as different ones; a
+near copy without an id, or with the id of a document that stays, stays too. Nulls,
+empty texts and empty tables pass as the operators state. Columns beyond those of the
+documents are carried along, whatever their names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm.common import read_table, settle
-from tablewash.llm.exact_dedup import exact_duplicates
+from tablewash.llm.common import read_table, settle, whole_text
+from tablewash.llm.exact_dedup import exact_duplicates, normalised
 from tablewash.llm.mixing import first_words, mix_sources
 from tablewash.llm.near_dedup import near_duplicates
 from tablewash.llm.packing import pack_texts
@@ -23,38 +25,72 @@ from tablewash.llm.quality_classifier import classify_quality
 from tablewash.runtime import join_small, run_folder
 
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all further columns in one struct, where their names can't clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in DOCUMENT_COLUMNS]
+    return docs.select(*DOCUMENT_COLUMNS, F.struct(*others).alias("_others")) if others else docs
+
+
+def restore(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``set_aside``: the named columns in their order."""
+    return df.select(*[F.col(c) if c in DOCUMENT_COLUMNS else F.col(f"_others.`{c}`") for c in columns])
+
+
+def with_row_key(docs: DataFrame, text_hash: Column) -> DataFrame:
+    """Add ``_row``, which tells rows apart by id and text even where ids are null or repeat."""
+    return docs.withColumn("_row", F.concat_ws(":", F.col("doc_id").cast("string"), text_hash.cast("string")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return classify_quality(docs, read_table(spark, sf_dir, "labels")).where("good").select(docs.columns)
+    judged = classify_quality(set_aside(docs), read_table(spark, sf_dir, "labels"))
+    return restore(judged.where("good"), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     found = settle(exact_duplicates(docs))
-    rows, ids = found.agg(F.count("doc_id"), F.countDistinct("doc_id")).first()
-    left = join_small(docs, found.where(~F.col("kept")).select("doc_id"), ["doc_id"], "left_anti")
-    return left.dropDuplicates(["doc_id"]) if ids < rows else left
+    rows, ids = found.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
+    if ids == rows:
+        return join_small(docs, found.where(~F.col("kept")).select("doc_id"), ["doc_id"], "left_anti")
+    # Ids don't tell these documents apart: go by id and text together.
+    hashed = set_aside(docs).withColumn("_hash", F.sha2(normalised(), 256))
+    found = settle(exact_duplicates(hashed, hash_column="_hash"))
+    dropped = with_row_key(found.where(~F.col("kept")), F.col("_hash")).select("_row").distinct()
+    left = join_small(with_row_key(hashed, F.col("_hash")), dropped, ["_row"], "left_anti")
+    return restore(left.dropDuplicates(["_row"]), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
     found = settle(near_duplicates(docs))
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    dropped = found.groupBy("doc_id").agg(stays.alias("stays")).where("NOT stays").select("doc_id")
     return join_small(docs, dropped, ["doc_id"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source weights ask for; one per source may be cut short."""
-    share = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(share.hint("shuffle_hash"), "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int")))
+    keyed = with_row_key(set_aside(docs), F.xxhash64(whole_text()))
+    share = settle(
+        mix_sources(keyed, id_column="_row")
+        .groupBy("_row")
+        .agg(F.max("size").alias("_size"), F.sum("taken").alias("_taken"), F.count(F.lit(1)).alias("_rows"))
+    )
+    if not share.where("_rows > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["_row"])
+    size, taken = F.col("_size"), F.col("_taken")
+    copies = keyed.join(share.where("_taken > 0").hint("shuffle_hash"), "_row").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")))
     )
-    part = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(part >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), part))
-    cut = copies.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(part >= F.col("size"), F.col("n_chars")).otherwise(F.length("text")))
-    return cut.select(docs.columns)
+    part = taken - (F.col("_copy") - 1) * size
+    whole = part >= size
+    cut = copies.withColumn("text", F.when(whole, F.col("text")).otherwise(first_words(F.col("text"), part)))
+    cut = cut.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
+    return restore(cut, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

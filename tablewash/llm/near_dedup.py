@@ -132,10 +132,10 @@ def near_duplicates(
     prints = settle(docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column), shingle_words).alias("fingerprint")))
     classes = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
     links = settle(linked_fingerprints(classes, max_bits))
-    ends = classes.select(F.col("fingerprint").alias("a"), F.col("least").alias("x"))
-    named = links.join(ends, "a").join(ends.toDF("b", "y"), "b").select("x", "y")
-    found = connected_components(named, "x", "y")
-    joined = classes.join(found, F.col("least") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "least").alias("component_id")
+    found = connected_components(links)
+    grouped = classes.join(found, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "group", F.coalesce("component", "fingerprint")
     )
+    names = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    joined = grouped.join(names, "group").select("fingerprint", "component_id")
     return prints.join(joined, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
