@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,22 +31,37 @@ MAX_SEGMENTS = 512
 END_TOKEN = 1
 GROUP_PIECES = 5_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SPECIAL_TOKEN = "<|endoftext|>"
 # How the vocabulary's tokenizer splits a text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that is far from the million characters on which tiktoken fails.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
-def load_encoder(folder: str):
-    """Encoder for the byte-level vocabulary stored in ``folder``.
+def load_encoder(folder: str) -> Callable[[str], list[int]]:
+    """Function from a text to its ids, for the byte-level vocabulary stored in ``folder``.
 
-    It gives the ids that the ``tokenizers`` library gives with ``byte_bpe_50k.json``
-    and no special tokens, in about a quarter of the time. Names of special tokens in a
-    text are ordinary text.
+    The ids are those of the ``tokenizers`` library with ``byte_bpe_50k.json`` and no
+    added special tokens; the name of a special token in a text becomes its id. tiktoken
+    gives equal ids in about a fifth of the time, except for such names, and fails on
+    very long white space. Texts with either go to ``tokenizers``.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    full = cache(lambda: Tokenizer.from_file(os.path.join(folder, TOKENIZER_FILE)))
+
+    def encode(text: str) -> list[int]:
+        if SPECIAL_TOKEN in text or len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            return full().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cut_texts(docs: DataFrame, id_column: str, text_column: str, tokenizer_folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -55,11 +72,11 @@ def cut_texts(docs: DataFrame, id_column: str, text_column: str, tokenizer_folde
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(tokenizer_folder)
+        encode = load_encoder(tokenizer_folder)
         for part in parts:
             rows = []
             for key, text in zip(part["id"], part["text"]):
-                ids = np.array([*encoder.encode_ordinary(text), END_TOKEN], "<u4")
+                ids = np.array([*encode(text), END_TOKEN], "<u4")
                 total = len(ids)
                 rows += [
                     (key, start, min(length, total - start), zlib.crc32(ids[start : start + length]), total)
