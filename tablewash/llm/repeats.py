@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.llm.common import settle
+from tablewash.llm.common import settle, whole_text
 
 LENGTH = 100
 PIECE = 32
@@ -203,16 +203,27 @@ def strings_of(parts: list[tuple[int, int, bytes]], length: int = LENGTH) -> dic
     }
 
 
-def compressed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc`` and ``body``, the text's bytes in compressed form, as texts are shuffled once."""
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``doc`` (a long, never null), ``unnamed`` (whether the id is null) and ``text``.
+
+    A null id is replaced by a hash of the text between 2^62 and 2^63, which comes after
+    the usual ids.
+    """
+    name, text = F.col(id_column).cast("long"), F.col(text_column)
+    place = F.xxhash64(whole_text(text)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.select(F.coalesce(name, place).alias("doc"), name.isNull().alias("unnamed"), text.alias("text"))
+
+
+def compressed_texts(texts: DataFrame) -> DataFrame:
+    """The texts with ``body``, their bytes in compressed form, as texts are shuffled once."""
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            yield pd.DataFrame({"doc": batch["doc"], "body": [pack((t or "").encode()) for t in batch["text"]]})
+            bodies = [pack((t or "").encode()) for t in batch["text"]]
+            yield pd.DataFrame({"doc": batch["doc"], "unnamed": batch["unnamed"], "body": bodies})
 
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    return texts.mapInPandas(compress, "doc long, body binary")
+    return texts.mapInPandas(compress, "doc long, unnamed boolean, body binary")
 
 
 def repeated_places(texts: DataFrame, bodies: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -299,25 +310,26 @@ def remove_repeats(
     with a smaller id, or before it in the same text. Strings may overlap and are judged
     on the input. ``kept`` is binary, as a cut may split a character.
 
-    Ids are longs. Null texts are empty. A row repeated with its id is the same text at
-    the same place, so it doesn't count as earlier and gets the same result. An empty
-    table gives an empty result; further columns are ignored.
+    Ids are longs. Null texts are empty. Texts with a null id come after those with ids
+    below 2^62, in an order of their own that reruns keep. A row repeated with its id,
+    null or not, is the same text at the same place, so it doesn't count as earlier and
+    gets the same result. An empty table gives an empty result; further columns are ignored.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    texts = keyed_texts(docs, id_column, text_column)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows = []
-            for doc, body, places in zip(batch["doc"], batch["body"], batch["places"]):
+            for doc, unnamed, body, places in zip(batch["doc"], batch["unnamed"], batch["body"], batch["places"]):
                 data = unpack(body)
                 spans = covered_spans(places, length) if places is not None and len(places) else []
                 edges = [0, *(place for span in spans for place in span), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc, len(data), len(data) - len(left), len(spans), left))
-            yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((doc, unnamed, len(data), len(data) - len(left), len(spans), left))
+            yield pd.DataFrame(rows, columns=["doc", "unnamed", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    bodies = compressed_texts(docs, id_column, text_column)
-    joined = with_places(bodies, repeated_places(texts, bodies, length))
-    cut_texts = joined.mapInPandas(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cut_texts.withColumnRenamed("doc", id_column)
+    bodies = compressed_texts(texts)
+    joined = with_places(bodies, repeated_places(texts.select("doc", "text"), bodies, length))
+    cut_texts = joined.mapInPandas(cut, "doc long, unnamed boolean, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cut_texts.select(F.when(~F.col("unnamed"), F.col("doc")).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
