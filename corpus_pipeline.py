@@ -5,10 +5,9 @@ source and packed. Each stage reads what the one before it kept, stored as Parqu
 a stage can be repeated by itself and a lost executor costs no more than its stage.
 
 Documents are told apart by ``doc_id``. Should ids repeat or be null, rows with the same
-id and text count as one document, and rows with different texts as different ones; a
-near copy without an id, or with the id of a document that stays, stays too. Nulls,
-empty texts and empty tables pass as the operators state. Columns beyond those of the
-documents are carried along, whatever their names.
+id and text count as one document, and rows with different texts as different ones.
+Nulls, empty texts and empty tables pass as the operators state. Columns beyond those of
+the documents are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -65,11 +64,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    found = settle(near_duplicates(docs))
-    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    dropped = found.groupBy("doc_id").agg(stays.alias("stays")).where("NOT stays").select("doc_id")
-    return join_small(docs, dropped, ["doc_id"], "left_anti")
+    """The document with the smallest id of each group of near copies; null ids come last."""
+    row = F.struct(
+        F.isnull("doc_id").alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64(whole_text()).alias("text_hash"),
+    )
+    keyed = set_aside(docs).withColumn("_row", row)
+    found = settle(near_duplicates(keyed, id_column="_row"))
+    stays = F.col("_row") == F.col("component_id")
+    left = join_small(keyed, found.where(~stays).select("_row").distinct(), ["_row"], "left_anti")
+    rows, groups = found.where(stays).agg(F.count(F.lit(1)), F.countDistinct("component_id")).first()
+    return restore(left if rows == groups else left.dropDuplicates(["_row"]), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,6 +54,14 @@ def test_near_copies_leave_one_of_each_group(spark):
     assert (3, a) in kept and (5, b) in kept and 7 not in [i for i, _ in kept] and 8 in [i for i, _ in kept]
 
 
+def test_near_copies_with_null_or_repeated_ids_leave_one(spark):
+    a, b, c = prose(4, 3000), prose(5, 3000), prose(6, 3000)
+    rows = [(None, a, "s"), (10, a + " end", "s"), (9, a + " last", "s"), (9, b, "s"), (9, b + " end", "s"), (None, c, "s"), (None, c + " end", "s"), (1, None, "s"), (1, None, "s")]
+    kept = left(pipeline.drop_near_copies(spark, frame(spark, rows), ""))
+    assert len(kept) == 4 and {(9, a + " last"), (1, None)} <= set(kept)
+    assert sorted(str(i) for i, _ in kept) == ["1", "9", "9", "None"]
+
+
 def test_mix_gives_the_words_of_the_budgets(spark):
     texts = [prose(n, 40 + n) for n in range(12)]
     rows = [(n, t, "abc"[n % 3]) for n, t in enumerate(texts)]
