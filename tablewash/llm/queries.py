@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.llm.collocations import mine_collocations
 from tablewash.llm.common import read_table, whole_text
 from tablewash.llm.exact_dedup import exact_duplicates, normalised
 from tablewash.llm.html_text import extract_main_text
+from tablewash.llm.language_id import fit_languages, identify_languages
 from tablewash.llm.mixing import mix_sources
 from tablewash.llm.near_dedup import near_duplicates
 from tablewash.llm.packing import pack_texts
@@ -109,3 +111,19 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = extract_main_text(read_table(spark, folder, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def name_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document; a quarter of them, chosen by hash, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    named = identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return named.select(
+        "doc_id", "held_out", F.col("language.name").alias("lang_pred"), F.col("language.share").alias("score")
+    )
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(read_table(spark, folder, "documents"))
