@@ -51,3 +51,9 @@ def date_in_name(col: Column) -> Column:
 def days_after_midnight_utc(ts: Column, day: Column) -> Column:
     """Seconds from midnight UTC of ``day`` to ``ts``, independent of the session time zone."""
     return F.unix_micros(ts) / F.lit(1_000_000) - F.unix_date(day).cast("long") * F.lit(86400)
+
+
+def utc_month(ts: Column) -> Column:
+    """The calendar month of a timestamp in UTC as ``yyyy-MM``, independent of the session time zone."""
+    day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")

@@ -3,7 +3,7 @@
 A rule names a column and a check that builds a boolean Column from it. Rules report
 and never remove rows. They are two-valued: a check that yields null (a missing value)
 counts as a failure. Rules whose column is absent are skipped; a rule whose expression
-cannot be resolved against the schema becomes a finding message and the others run.
+cannot be resolved or that fails on a value becomes a finding message and the others run.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.formatting import BROKEN_RULE_TEMPLATE, FINDING_TEMPLATE, finding_message
+from tablewash.functions.formatting import BROKEN_RULE_TEMPLATE, FINDING_TEMPLATE
 from tablewash.functions.numeric import parse_double
 from tablewash.operators.clean import evaluate_once
 
@@ -57,41 +57,50 @@ def finding_texts(rules: Sequence[tuple[int, Rule]], counts: dict[str, int]) ->
     return [
         FINDING_TEMPLATE % (rule.column, int(counts[f"invalid_{order}"]))
         for order, rule in rules
-        if int(counts[f"invalid_{order}"]) > 0
+        if int(counts.get(f"invalid_{order}", 0)) > 0
     ]
 
 
+def count_failures(
+    df: DataFrame, rules: Sequence[tuple[int, Rule]]
+) -> tuple[dict[str, int], list[tuple[int, str, str]]]:
+    """Failures per rule, keyed ``invalid_<order>``; order, column and cause of rules that fail to run.
+
+    All rules are counted in one scan. Only if a rule breaks off that scan, such as a cast
+    that finds a value it can't read, each is run by itself to find the culprit.
+    """
+    if not rules:
+        return {}, []
+    try:
+        return df.agg(*[c.alias(n) for n, c in invalid_count_columns(rules).items()]).first().asDict(), []
+    except Exception as exc:  # a broken rule must not stop the others
+        if len(rules) == 1:
+            order, rule = rules[0]
+            return {}, [(order, rule.column, str(exc).partition("\n")[0])]
+    counts, errors = {}, []
+    for rule in rules:
+        more, broken = count_failures(df, [rule])
+        counts |= more
+        errors += broken
+    return counts, errors
+
+
 def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with failures: ``rule_order, column_name, invalid_count, message``.
 
-    All rules are counted in one aggregate over a single scan; the counts are then
-    unpivoted and zero counts dropped. A rule that cannot be resolved against the
-    columns gives a row without a count whose message tells the cause.
+    A rule that can't be resolved against the columns, or that fails on a value, gives a
+    row without a count whose message tells the cause. Rules on columns that ``df`` lacks
+    are skipped.
     """
     usable, errors = resolve_rules(df, rules)
-    broken = df.sparkSession.createDataFrame(
-        [(order, column, None, BROKEN_RULE_TEMPLATE % (column, cause)) for order, column, cause in errors],
-        "rule_order int, column_name string, invalid_count bigint, message string",
-    )
-    if not usable:
-        return broken
-    counts = df.agg(*[c.alias(n) for n, c in invalid_count_columns(usable).items()])
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(order).cast("int").alias("rule_order"),
-                F.lit(rule.column).alias("column_name"),
-                F.col(f"invalid_{order}").cast("long").alias("invalid_count"),
-            )
-            for order, rule in usable
-        ]
-    )
-    findings = (
-        counts.select(F.inline(entries))
-        .filter(F.col("invalid_count") > 0)
-        .withColumn("message", finding_message(F.col("column_name"), F.col("invalid_count")))
-    )
-    return findings.union(broken) if errors else findings
+    counts, broken = count_failures(df, usable)
+    findings = [(order, column, None, BROKEN_RULE_TEMPLATE % (column, cause)) for order, column, cause in errors + broken]
+    for order, rule in usable:
+        invalid = counts.get(f"invalid_{order}", 0)
+        if invalid:
+            findings.append((order, rule.column, invalid, FINDING_TEMPLATE % (rule.column, invalid)))
+    schema = "rule_order int, column_name string, invalid_count bigint, message string"
+    return df.sparkSession.createDataFrame(sorted(findings, key=lambda f: f[0]), schema)
 
 
 def failed_rules(rules: Sequence[tuple[int, Rule]]) -> Column:

@@ -11,18 +11,19 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.dates import date_in_name, days_after_midnight_utc
 from tablewash.functions.formatting import BROKEN_RULE_TEMPLATE
-from tablewash.operators.validate import finding_texts, invalid_count_columns, resolve_rules
+from tablewash.operators.validate import count_failures, finding_texts, invalid_count_columns, resolve_rules
 from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, DUMP_TABLE, TableSpec
-from tablewash.runtime import join_small
+from tablewash.runtime import join_small, side_by_side
 from tablewash.sources.delimited import parse_headerless, parse_with_file_header
 from tablewash.sources.lines import DELIVERY_KEY
 from tablewash.sources.sqldump import dump_rows, parse_dump_lines
-from tablewash.sources.tables import write_json, write_table
+from tablewash.sources.tables import read_table, write_json, write_table
 
 REJECT_COLUMNS = ["file_name", "received_at", "line_no", "line"]
 MANIFEST_SCHEMA = (
@@ -118,6 +119,15 @@ class LandingResult:
         return self.error is None
 
 
+def _require_new(spark: SparkSession, path: str) -> None:
+    """Raise if a table already lies at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return
+    raise FileExistsError(f"{path} already holds a table")
+
+
 def land_source(
     spec: TableSpec,
     lines: DataFrame,
@@ -142,7 +152,13 @@ def land_source(
         result.rejected = int(write_table(rejects_of(parsed), rejects_path)["rows"])
         result.rejects_path = rejects_path if result.rejected else None
     usable, rule_errors = resolve_rules(rows, spec.rules)
-    counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
+    _require_new(rows.sparkSession, bronze_path)
+    try:
+        counts = write_table(rows, bronze_path, metrics=invalid_count_columns(usable))
+    except Exception:  # perhaps a rule that fails on a value; anything else fails again
+        counts = write_table(rows, bronze_path, mode="append")
+        found, broken = count_failures(read_table(rows.sparkSession, bronze_path), usable)
+        counts, rule_errors = counts | found, rule_errors + broken
     result.rows = int(counts["rows"])
     result.findings = finding_texts(usable, counts) + [BROKEN_RULE_TEMPLATE % e[1:] for e in rule_errors]
     return result
@@ -187,32 +203,34 @@ def land_all(
     sources: dict[str, DataFrame],
     output_folder: str,
     manifest_path: str | None = None,
+    require_customers: bool = True,
 ) -> Manifest:
-    """Land affiliation, behaviour and customers in that order, each independently.
+    """Land affiliation, behaviour and customers side by side, each independently.
 
     ``sources`` maps ``affiliation``/``behaviour``/``customers`` to line tables. A
     source that fails is recorded and the others still run. The manifest lists the
     loaded sources' line tables, their total landed rows and the findings: rule
     failures of affiliation, then behaviour, then one message per failed source. It is
-    written to ``manifest_path`` (JSON) even when sources fail.
+    written to ``manifest_path`` (JSON) even when sources fail. Dumps without any customer
+    count as a failure unless ``require_customers`` is false.
     """
     started = dt.datetime.now().isoformat()
-    results: list[LandingResult] = []
-    spark = None
-    for spec in (AFFILIATION, BEHAVIOUR, CUSTOMERS):
-        lines = sources[spec.name]
-        spark = lines.sparkSession
+    spark = sources[AFFILIATION.name].sparkSession
+
+    def land(spec: TableSpec) -> LandingResult:
         bronze = f"{output_folder}/{spec.bronze_table}.parquet"
         rejects = f"{output_folder}/rejects_{spec.name}.parquet"
         try:
-            results.append(land_source(spec, lines, bronze, rejects, require_rows=spec is CUSTOMERS))
+            return land_source(spec, sources[spec.name], bronze, rejects, require_customers and spec is CUSTOMERS)
         except Exception as exc:  # one failed source must not stop the others
-            results.append(LandingResult(spec.name, spec.lines_table, error=f"{spec.lines_table} was not landed: {exc}"))
+            return LandingResult(spec.name, spec.lines_table, error=f"{spec.lines_table} was not landed: {exc}")
+
+    results = side_by_side(spark, land, (AFFILIATION, BEHAVIOUR, CUSTOMERS))
     loaded = [r for r in results if r.loaded]
     findings = [f for r in results if r.loaded for f in r.findings]
     errors = findings + [r.error for r in results if not r.loaded]
     manifest = Manifest(started, [r.lines_table for r in loaded], sum(r.rows for r in loaded), errors, results)
-    if manifest_path is not None and spark is not None:
+    if manifest_path is not None:
         write_json(manifest.to_frame(spark), manifest_path)
     return manifest
 

@@ -10,12 +10,15 @@ earlier runs, and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash.operators.profile import describe_numeric, histogram, preview, ranked_counts, value_counts
 from tablewash.operators.validate import invalid_rows, invalid_samples, validation_report
 from tablewash.plans import ingest
-from tablewash.plans import customer_view, repairs
+from tablewash.plans import backfill, customer_view, repairs
 from tablewash.plans.layers import IncompleteSources
 from tablewash.plans.layers import clean_all as clean_layer
 from tablewash.plans.layers import raw_to_silver as workflow
@@ -44,9 +47,10 @@ from tablewash.plans.reports import (
 )
 from tablewash.operators.inference import infer_types
 from tablewash.runtime import run_folder, spread_small_input
+from tablewash.sources.fulldump import dump_statements, parse_inserts
 from tablewash.sources.files import read_csv_records, read_text_files
 from tablewash.sources.layers import current_path, layer_folder, publish
-from tablewash.sources.lines import read_lines
+from tablewash.sources.lines import DELIVERY_KEY, read_lines
 from tablewash.sources.sqldump import declared_columns
 from tablewash.sources.tables import read_table, overlapping_locations, strip_column, table_path, write_table
 from tablewash.functions.text import strip_whitespace
@@ -142,7 +146,9 @@ def ingest_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land behaviour CSV files whose quoted fields hold line breaks; too wide records are kept as rejects."""
     layer = layer_folder(spark, folder)
     out = run_folder(spark, "ingest_csv_records", layer)
-    records = read_csv_records(spark, folder, BEHAVIOUR.columns)
+    # Both tables below read the records, which take several passes over the files.
+    write_table(read_csv_records(spark, folder, BEHAVIOUR.columns), f"{out}/records.parquet")
+    records = read_table(spark, f"{out}/records.parquet")
     paths = {name: f"{out}/{name}.parquet" for name in ("rejects_behaviour", "bronze_behaviour")}
     write_table(records.where("rejected").drop("rejected"), paths["rejects_behaviour"])
     write_table(records.where("NOT rejected").select(*BEHAVIOUR.columns), paths["bronze_behaviour"])
@@ -150,6 +156,28 @@ def ingest_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, paths["bronze_behaviour"])
 
 
+def ingest_full_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Load customers from all inserts of the dumps, whatever their shape; fails without any row.
+
+    Statements that can't be loaded are kept with their cause.
+    """
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "ingest_full_dump", layer)
+    origin = [*DELIVERY_KEY, "line_no"]
+    statements = dump_statements(_lines(spark, folder, CUSTOMERS))
+    # Both tables below read the inserts, which take several passes over the lines.
+    write_table(parse_inserts(statements, DUMP_TABLE, CUSTOMERS.columns), f"{out}/inserts.parquet")
+    inserts = read_table(spark, f"{out}/inserts.parquet")
+    loaded = inserts.where("cause IS NULL")
+    if loaded.isEmpty():
+        raise ingest.NoRowsFound(f"no insert holds a loadable row for {CUSTOMERS.bronze_table}")
+    paths = {name: f"{out}/{name}.parquet" for name in ("rejects_customers", "bronze_customers")}
+    write_table(inserts.where("cause IS NOT NULL").select(*origin, "statement", "cause"), paths["rejects_customers"])
+    write_table(loaded.select(*origin, F.inline("rows")), paths["bronze_customers"])
+    publish(spark, layer, paths)
+    return read_table(spark, paths["bronze_customers"])
+
+
 def affiliation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Affiliation lines with more than four fields."""
     return ingest.affiliation_rejects(ingest.parse_affiliation(_lines(spark, folder, AFFILIATION)))
@@ -234,6 +262,19 @@ def raw_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
 
 
+def monthly_backfill(spark: SparkSession, folder: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Fill the layers one arrival month at a time; stored rows per month, layer and table.
+
+    ``months`` (``yyyy-MM``) limits the run to some months, which are landed again without
+    touching the others; by default all months with deliveries are landed, oldest first.
+    """
+    layer = layer_folder(spark, folder)
+    sources = _sources(spark, folder)
+    for month in backfill.arrival_months(sources) if months is None else months:
+        backfill.fill_month(spark, layer, sources, month)
+    return backfill.monthly_counts(spark, layer)
+
+
 def repair_column(spark: SparkSession, folder: str, column: str = "fecha_afiliacion", output: str | None = None) -> DataFrame:
     """Strip surrounding white space from one raw affiliation column into a new copy.
 

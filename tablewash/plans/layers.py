@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewash.plans.ingest import Manifest, land_all, manifest_is_complete
 from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, TABLES, TableSpec
+from tablewash.runtime import side_by_side
 from tablewash.sources.tables import read_table, write_table
 
 
@@ -29,20 +30,18 @@ def clean_all(
     manifest_path: str | None = None,
     processed_at=None,
 ) -> list[tuple[str, int]]:
-    """Clean affiliation, behaviour and customers in that order into silver tables.
+    """Clean affiliation, behaviour and customers side by side into silver tables.
 
-    Returns ``(table_name, row_count)`` per table. The first failure stops the run and
-    propagates; tables already written stay. When ``manifest_path`` holds a manifest
+    Returns ``(table_name, row_count)`` per table. A failure propagates once the other
+    tables are written; these stay. When ``manifest_path`` holds a manifest
     that records a failed source, nothing runs.
     """
+    spark = next(iter(bronze.values())).sparkSession
     if manifest_path is not None:
-        spark = next(iter(bronze.values())).sparkSession
         if not manifest_is_complete(spark, manifest_path):
             raise IncompleteSources(f"{manifest_path} lists a source that was not landed; nothing was cleaned")
-    counts = []
-    for spec in TABLES:
-        counts.append((spec.name, clean_table(spec, bronze[spec.name], silver_path(output_folder, spec), processed_at)))
-    return counts
+    clean = lambda spec: clean_table(spec, bronze[spec.name], silver_path(output_folder, spec), processed_at)
+    return list(zip([spec.name for spec in TABLES], side_by_side(spark, clean, TABLES)))
 
 
 def raw_to_silver(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +61,16 @@ def run_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
     return f"{parent or checkpoint_root(spark) + '/tablewash'}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def side_by_side(spark: SparkSession, run: Callable, items: Sequence) -> list:
+    """``run`` for each item in a thread of its own, so that Spark can fill idle cores; results in order.
+
+    Every run ends before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(run), item) for item in items]
+    return [future.result() for future in started]
+
+
 # Inputs scanned as at most this many splits count as small enough to redistribute:
 # the exchange then moves at most this many splits' worth of data.
 SPREAD_MAX_SPLITS = 32

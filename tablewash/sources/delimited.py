@@ -36,6 +36,11 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the last field of a line begins with a quote that the line doesn't close."""
+    return ~F.concat(F.lit(","), line).rlike(r"^(?:,(?:" + _QUOTED + r"[^,]*+|(?!\")[^,]*+))*+\z")
+
+
 def unquote(field: Column) -> Column:
     """Remove the quotes of a field that begins with a closed quoted part.
 
@@ -110,7 +115,7 @@ def parse_with_file_header(
     text = without_carriage_return(F.col("line"))
     with_text = lines.withColumn("text", text)
     blank = is_blank(F.col("text"))
-    header_names = F.split(F.col("_first.text"), ",", -1)
+    header_names = F.transform(split_fields(F.col("_first.text")), unquote)
     ensure_checkpoint_dir(lines.sparkSession)
     headers = (
         with_text.filter(~blank)

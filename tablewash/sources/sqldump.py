@@ -29,14 +29,14 @@ from tablewash.operators.ranking import running_total
 from tablewash.runtime import ensure_checkpoint_dir, join_small
 from tablewash.sources.lines import without_carriage_return
 
-_STRING = r"'(?:[^']++|'')*+'"
+STRING = r"'(?:[^']++|'')*+'"
 _BARE = r"[^,\s'()]++"
-_VALUE = r"(?:" + _STRING + r"|" + _BARE + r")"
+VALUE = r"(?:" + STRING + r"|" + _BARE + r")"
 # Group 1: everything before the first semicolon that is not inside a quoted string.
-_TO_SEMICOLON = r"(?s)^((?:[^';]++|" + _STRING + r")*+);"
-_TOKEN = _STRING + r"|[(),]|[^\s,()']++"
+_TO_SEMICOLON = r"(?s)^((?:[^';]++|" + STRING + r")*+);"
+_TOKEN = STRING + r"|[(),]|[^\s,()']++"
 # Everything up to the first ``--`` that is not inside a quoted string.
-_COMMENT = r"(?s)^((?:[^'-]++|" + _STRING + r"|-(?!-))*+)--.*"
+_COMMENT = r"(?s)^((?:[^'-]++|" + STRING + r"|-(?!-))*+)--.*"
 
 
 def strip_comment(text: Column) -> Column:
@@ -60,14 +60,14 @@ def statement_pattern(table: str) -> str:
     insert quoted inside it is text.
     """
     return (
-        _STRING + r"|(?i)\bINSERT\s++INTO\s++" + _table(table) + r"\s++VALUES\s*+\(((?:[^'()]++|"
-        + _STRING + r")*+)\)\s*+;"
+        STRING + r"|(?i)\bINSERT\s++INTO\s++" + _table(table) + r"\s++VALUES\s*+\(((?:[^'()]++|"
+        + STRING + r")*+)\)\s*+;"
     )
 
 
 def value_list_pattern(arity: int) -> str:
     """A value list of exactly ``arity`` values separated by commas outside quotes."""
-    return r"^\s*+" + _VALUE + r"\s*+(?:,\s*+" + _VALUE + r"\s*+){" + str(arity - 1) + r"}\z"
+    return r"^\s*+" + VALUE + r"\s*+(?:,\s*+" + VALUE + r"\s*+){" + str(arity - 1) + r"}\z"
 
 
 def decode_value(token: Column) -> Column:
@@ -94,7 +94,7 @@ def parse_dump_lines(lines: DataFrame, table: str, names: Sequence[str]) -> Data
     lists = F.regexp_extract_all(F.col("code"), F.lit(statement_pattern(table)), 1)
     valid = F.filter(lists, lambda s: s.rlike(value_list_pattern(arity)))
     # String literals are blanked first so an insert quoted inside a value is not counted.
-    unquoted = F.regexp_replace(F.col("code"), _STRING, "''")
+    unquoted = F.regexp_replace(F.col("code"), STRING, "''")
     occurrences = F.size(F.regexp_extract_all(unquoted, F.lit(insert_pattern(table)), 0))
     return (
         lines.withColumn("text", text)
@@ -110,7 +110,7 @@ def dump_rows(parsed: DataFrame, names: Sequence[str], carry: Sequence[str] = ()
 
     With line columns to ``carry``, they follow, and ``statement``, its place on the line.
     """
-    tokens = F.regexp_extract_all(F.col("_list"), F.lit(_VALUE), 0)
+    tokens = F.regexp_extract_all(F.col("_list"), F.lit(VALUE), 0)
     origin = [*carry, "statement"] if carry else []
     return (
         parsed.select(*carry, F.posexplode("rows").alias("statement", "_list"))

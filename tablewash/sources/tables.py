@@ -19,20 +19,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def write_table(df: DataFrame, path: str, metrics: dict | None = None) -> dict:
+def write_table(df: DataFrame, path: str, metrics: dict | None = None, mode: str = "error") -> dict:
     """Write ``df`` to ``path`` and return metrics observed during the same pass.
 
     ``metrics`` maps names to aggregate Columns (for example ``F.count(F.lit(1))``).
     They are computed by ``DataFrame.observe`` while the rows are written, so counting
     the output needs no second scan. A table that is already there is an error, never
     removed. Spark's commit protocol publishes either every task's files or none, so a
-    failed write leaves no partial table behind.
+    failed write leaves no partial table behind, though perhaps an empty folder, which
+    ``mode="append"`` accepts.
     """
     metrics = dict(metrics or {})
     metrics.setdefault("rows", F.count(F.lit(1)))
     observation = Observation()
     observed = df.observe(observation, *[c.alias(n) for n, c in metrics.items()])
-    observed.write.parquet(path)
+    observed.write.mode(mode).parquet(path)
     return dict(observation.get)
 
 

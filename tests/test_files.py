@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pytest
 
@@ -61,7 +64,38 @@ def test_csv_records_with_line_breaks(spark, scratch):
     with open(f"{scratch}/in/part.csv", "w") as out:
         out.write(text)
     rows = read_csv_records(spark, f"{scratch}/in", ["a", "b"]).collect()
-    assert [(r["a"], r["b"]) for r in rows if not r["rejected"]] == [
-        ("one\ntwo, three", 'say "hi"'), (None, None), ("x", None), (" y ", "\\"),
-    ]
-    assert [r["record"] for r in rows if r["rejected"]] == ['1,2,"3\n4"', "1,2,,"]
+    # Tables have no order, so records are compared as a bag.
+    assert Counter((r["a"], r["b"]) for r in rows if not r["rejected"]) == Counter(
+        [("one\ntwo, three", 'say "hi"'), (None, None), ("x", None), (" y ", "\\")]
+    )
+    assert Counter(r["record"] for r in rows if r["rejected"]) == Counter(['1,2,"3\n4"', "1,2,,"])
+
+
+def test_lines_stay_when_files_are_cut_elsewhere_later(spark, tmp_path, small_splits):
+    (tmp_path / "a.txt").write_text("".join(f"{i}\n" for i in range(1, 2_001)))
+    read = read_text_files(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    assert {(r.line_no, r.line) for r in read.collect()} == {(i, str(i)) for i in range(1, 2_001)}
+
+
+@pytest.mark.parametrize("piece_lines", [3, 10_000])
+def test_csv_records_in_pieces_equal_whole_files(spark, tmp_path, small_splits, piece_lines):
+    # Made-up records with quotes, commas and line breaks at every place.
+    pick = random.Random(4)
+    value = lambda: "".join(pick.choice(['a', '"', ",", "\n", "\n", " ", "é"]) for _ in range(pick.randrange(7)))
+    wanted = []
+    for name in "ab":
+        records = [(value() + "x", value() + "x") for _ in range(300)]
+        with open(tmp_path / f"{name}.csv", "w", newline="") as out:
+            writer = csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator="\n")
+            writer.writerows([("a", "b") if name == "a" else ("b", "a"), *records])
+        wanted += records if name == "a" else [(b, a) for a, b in records]
+    rows = read_csv_records(spark, str(tmp_path), ["a", "b"], piece_lines).collect()
+    assert Counter((r["a"], r["b"]) for r in rows) == Counter(wanted) and not any(r["rejected"] for r in rows)
+
+
+def test_a_quote_left_open_costs_only_its_own_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,2" high\n3,"4\n5"\n6,"7\n8,9\n')
+    rows = read_csv_records(spark, str(tmp_path), ["a", "b"]).collect()
+    assert {(r["a"], r["b"]) for r in rows if not r["rejected"]} == {("1", '2" high'), ("3", "4\n5")}
+    assert {r["record"] for r in rows if r["rejected"]} == {'6,"7', "8,9"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import describe_numeric, histogram, invalid_rows, null_policy, validation_report
 from tablewash.operators.clean import Drop, Fill
+from tablewash.operators.validate import Rule
 from tablewash.operators.ranking import exact_quantiles, row_rank, running_total
 from tablewash.plans import presets
 from tablewash.sources.delimited import parse_headerless, split_fields, unquote
@@ -213,3 +214,13 @@ def test_declared_columns_across_lines(spark, small_rows, monkeypatch):
     df = lines_df(spark, texts, "f.sql").unionByName(lines_df(spark, ["nothing"], "g.sql"))
     got = sorted(tuple(r) for r in declared_columns(df, "clientes", ["x", "y"]).collect())
     assert got == [("f.sql", 1, "a"), ("f.sql", 2, "price"), ("f.sql", 3, "b"), ("f.sql", 4, "c"), ("g.sql", 1, "x"), ("g.sql", 2, "y")]
+
+
+def test_rules_that_fail_on_a_value(spark):
+    df = spark.createDataFrame([("1", "x"), ("two", None), ("3", "y")], "a string, b string")
+    bad = lambda c: F.raise_error(F.concat(F.lit("bad value "), c)).cast("boolean")
+    strict = Rule("a", lambda c: F.when(c != "two", True).otherwise(bad(c)))
+    rules = [Rule("b", lambda c: c.isNotNull()), strict, Rule("absent", lambda c: c.isNotNull()), Rule("a", lambda c: c == "1")]
+    found = validation_report(df, rules).orderBy("rule_order").collect()
+    assert [(r["rule_order"], r["column_name"], r["invalid_count"]) for r in found] == [(1, "b", 1), (2, "a", None), (4, "a", 2)]
+    assert found[1]["message"].startswith("a: Error en validación - ") and "bad value" in found[1]["message"]

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewash.operators.validate import Rule
 from tablewash.plans import ingest, jobs
 from tablewash.plans.layers import IncompleteSources, clean_all, raw_to_silver
+from tablewash.plans.presets import AFFILIATION
 from tablewash.sources.layers import current_path, current_table, layer_folder
 from tablewash.sources.tables import read_table
 
@@ -124,6 +128,16 @@ def test_a_failed_quarantine_leaves_no_bronze_table(spark, scratch):
     assert not os.path.exists(f"{scratch}/bronze_affiliation.parquet")
 
 
+def test_a_rule_that_fails_on_a_value_does_not_stop_landing(spark, scratch):
+    rules = [Rule("codigo", lambda c: F.raise_error(F.lit("unreadable")).cast("boolean")), *AFFILIATION.rules]
+    spec = dataclasses.replace(AFFILIATION, rules=rules)
+    affiliation = sources(spark, GOOD_DUMP)["affiliation"]
+    result = ingest.land_source(spec, affiliation, f"{scratch}/bronze.parquet", f"{scratch}/rejects.parquet")
+    plain = ingest.land_source(AFFILIATION, affiliation, f"{scratch}/plain.parquet")
+    assert (result.rows, result.findings[:-1]) == (2, plain.findings) and read_table(spark, result.bronze_path).count() == 2
+    assert result.findings[-1].startswith("codigo: Error en validación - ") and "unreadable" in result.findings[-1]
+
+
 def test_repair_refuses_its_own_input(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     with pytest.raises(ValueError):
