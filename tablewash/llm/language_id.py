@@ -1,7 +1,7 @@
 """Find the languages of texts, also where one text mixes several.
 
 The script of a word, such as Latin or Cyrillic, narrows down its languages to those that
-use it. Among these the word is scored by its groups of one to four characters, as often
+use it. Among these the word is scored by its groups of one to three characters, as often
 as they occur in each language. Single words mislead, so the languages of a whole text are
 chosen by Viterbi: the sequence with the best sum of word scores, where every change of
 language has a price. Runs of words in one language are its spans.
@@ -52,7 +52,7 @@ _SCRIPT_AT = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 # Groups of characters share this many cells, each a count per language.
 CELLS = 2**15
-LONGEST_GROUP = 4
+LONGEST_GROUP = 3
 # A language uses a script from this share of its words on.
 SCRIPT_SHARE = 0.001
 # Natural logarithms: price of a change of language, and the most that one word can tell.
