@@ -12,6 +12,8 @@ their places, so places come from the lengths of the matches and of the text bet
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,24 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 MIN_VALUE_CHARS = 6
 
-# A candidate is a run of token characters holding a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# A candidate is a run of token characters holding a digit and a letter, or letters alone.
+_TOKEN = "[A-Za-z0-9+/_=-]"
+CANDIDATE = (
+    rf"(?<!{_TOKEN})(?:(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){_TOKEN}{{20,}}|[A-Za-z]{{20,}}(?!{_TOKEN}))"
+)
 WINDOW = 20
 # Bits per character that the most random window must reach, by character class.
-ENTROPY_LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
-# Harmless strings: UUIDs, digests of packages, paths and dated names, documentation keys.
+ENTROPY_LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.9), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.8))
+# Harmless strings: UUIDs, digests of packages, paths and dated names, a key from manuals.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|^sha(1|256|384|512)-"
     r"|^/?([A-Za-z_-]+/|[0-9]+/){2,}[A-Za-z_-]*$"
     r"|^[A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]{1,8}$"
-    r"|(?i:example|placeholder|changeme|xxxx)"
+    r"|^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$"
 )
+# Parts of a string, between signs, that stand for a value are harmless by themselves.
+ALLOWED_PART = r"(?i)[A-Za-z0-9]*?(example|placeholder|changeme|xxxx)[A-Za-z0-9]*+"
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -60,27 +67,28 @@ def spans_of(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pieces, first, step, lambda s: s["spans"])).otherwise(first["spans"])
 
 
+def let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, however often ``result`` uses it."""
+    return F.get(F.transform(F.array(value), result), 0)
+
+
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any window of ``window`` characters.
 
     ``counts`` holds how often each distinct character occurs in the window. Each step
-    changes two of them, and the sum of n log n by the difference they make.
+    changes two of them, and the sum of n log n by the difference they make, so the time
+    is in proportion to the length.
     """
-    chars = F.split(candidate, "(?!^)(?!$)")
-    places = F.transform(chars, lambda c: F.array_position(F.array_distinct(chars), c).cast("int") - 1)
     weigh = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-    start = F.struct(
-        F.transform(F.array_distinct(chars), lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak")
-    )
 
     def step(state: Column, x: Column) -> Column:
         came, left = x["came"], x["left"]
-        n_in = F.get(state["counts"], came)
-        n_out = F.get(state["counts"], left)
-        moved = F.when(left == came, 0.0).otherwise(
-            weigh(n_in + 1) - weigh(n_in) + F.when(left.isNull(), 0.0).otherwise(weigh(n_out - 1) - weigh(n_out))
+        n_in, n_out = F.get(state["counts"], came), F.get(state["counts"], left)
+        moved = (
+            F.when(left.isNull(), weigh(n_in + 1) - weigh(n_in))
+            .when(left == came, 0.0)
+            .otherwise(weigh(n_in + 1) - weigh(n_in) + weigh(n_out - 1) - weigh(n_out))
         )
-        moved = F.when(left.isNull(), weigh(n_in + 1) - weigh(n_in)).otherwise(moved)
         counts = F.transform(
             state["counts"],
             lambda n, k: n + F.when(k == came, 1).otherwise(0) - F.when(F.coalesce(k == left, F.lit(False)), 1).otherwise(0),
@@ -89,11 +97,15 @@ def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
         entropy = F.when(x["full"], F.log2(F.lit(float(window))) - total / F.lit(float(window))).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["peak"], entropy).alias("peak"))
 
-    moves = F.transform(
-        places,
-        lambda came, i: F.struct(came.alias("came"), F.get(places, i - window).alias("left"), (i >= window - 1).alias("full")),
-    )
-    return F.aggregate(moves, start, step, lambda s: s["peak"])
+    def peak(chars: Column, distinct: Column) -> Column:
+        place = lambda c: F.array_position(distinct, c).cast("int") - 1
+        moves = F.transform(
+            chars, lambda c, i: F.struct(place(c).alias("came"), place(F.get(chars, i - window)).alias("left"), (i >= window - 1).alias("full"))
+        )
+        start = F.struct(F.transform(distinct, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("peak"))
+        return F.aggregate(moves, start, step, lambda s: s["peak"])
+
+    return let(F.split(candidate, "(?!^)(?!$)"), lambda chars: let(F.array_distinct(chars), lambda distinct: peak(chars, distinct)))
 
 
 def looks_random(candidate: Column) -> Column:
@@ -109,9 +121,11 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     ``known`` holds all assignments, access keys and hexadecimal numbers, each kind
     matched on its own, so one string may count for several. ``random`` holds the
-    high-entropy strings that no known span covers and no allow-list entry excuses.
-    Both are ordered by start, then kind. Null and empty texts have none; repeated rows
-    are searched alike.
+    high-entropy strings that no known span covers and no allow-list entry excuses; a part
+    like ``example`` excuses itself but not what it is joined to. Both are ordered by start,
+    then kind. Null and empty texts have none, repeated rows are searched alike, and the time
+    for a random string is in proportion to its length. Existing columns of these two names
+    are replaced.
     """
     text = F.col("_text")
     long_enough = lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= MIN_VALUE_CHARS
@@ -127,7 +141,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
         .drop("_text")
     )
     covered = lambda s: F.exists("known", lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"]))
-    odd = F.filter("_long", lambda s: ~covered(s) & ~s["match"].rlike(ALLOWED) & looks_random(s["match"]))
+    rest = lambda s: F.regexp_replace(s["match"], ALLOWED_PART, "")
+    odd = F.filter("_long", lambda s: ~covered(s) & ~s["match"].rlike(ALLOWED) & let(rest(s), looks_random))
     return found.withColumn("random", odd).drop("_long")
 
 
