@@ -11,9 +11,10 @@ largest sum of log-odds wins, so no paragraph survives inside a rejected comment
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pandas as pd
@@ -59,6 +60,45 @@ _NAMES = [re.compile(rf"(?<![a-z])({n})(?![a-z])") for n in NAMES]
 _MARKED_TAGS = ("nav", "header", "footer", "aside", "form", "article", "main")
 
 
+# A tag's name and the rest of it up to its end, which an attribute's quotes may hide. No
+# character is read twice, so a tag that never ends costs time in proportion to its length.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'][^\s]*+))?+""")
+_MARKUP = re.compile(r"<(?=[a-zA-Z!?/])")
+# Elements whose content is text up to their end tag, whatever it looks like.
+_PLAIN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style title textarea xmp iframe noembed noframes".split()}
+
+
+def markup_events(html: str) -> Iterator[tuple[str, str, str]]:
+    """``("text", text, "")``, ``("start", tag, attributes)`` and ``("end", tag, "")`` of a page in order.
+
+    Comments, declarations and instructions are left out, odd ones too. As in a browser, a
+    tag or comment that never ends takes the rest of the page with it.
+    """
+    at = 0
+    while at < len(html):
+        found = _MARKUP.search(html, at)
+        start = found.start() if found else len(html)
+        if start > at:
+            yield "text", unescape(html[at:start]), ""
+        if not found:
+            return
+        if tag := _TAG.match(html, start):
+            at, name = tag.end(), tag[2].lower()
+            yield "end" if tag[1] else "start", name, tag[3]
+            if not tag[1] and name in _PLAIN:
+                end = _PLAIN[name].search(html, at)
+                close = end.start() if end else len(html)
+                yield "text", html[at:close], ""
+                at = close
+        elif html[start + 1].isalpha() or html[start + 1] == "/" and html[start + 2 : start + 3].isalpha():
+            return
+        else:
+            mark = "-->" if html.startswith("<!--", start) and not html.startswith(("<!-->", "<!--->"), start) else ">"
+            end = html.find(mark, start + 2)
+            at = end + len(mark) if end >= 0 else len(html)
+
+
 @lru_cache(maxsize=10_000)
 def name_flags(names: str) -> int:
     """One bit for each group of ``NAMES`` with a word in the attributes."""
@@ -66,7 +106,7 @@ def name_flags(names: str) -> int:
     return sum(1 << i for i, pattern in enumerate(_NAMES) if pattern.search(names))
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """Block elements of a page in page order, as lists with one entry per node.
 
     Text between blocks becomes a node of its own, so only nodes without children hold
@@ -74,14 +114,19 @@ class PageTree(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.kind, self.parent, self.end, self.flags, self.above = [ROOT], [0], [0], [0], [0]
         self.depth, self.place, self.children = [0], [0], [0]
         self.text: list[list[str]] = [[]]
         self.linked, self.other = [0], [False]
         self.stack, self.open_tags, self.links = [0], [""], 0
-        self.feed(html)
-        self.close()
+        self.opened = Counter(self.open_tags)
+        for event, value, attributes in markup_events(html):
+            if event == "text":
+                self.add_text(value)
+            elif event == "start":
+                self.start(value, attributes)
+            else:
+                self.finish(value)
         while self.stack:
             self.pop()
 
@@ -115,13 +160,13 @@ class PageTree(HTMLParser):
         if self.children[self.stack[-1]]:
             self.split_text()
         self.end[self.stack.pop()] = len(self.kind)
-        self.open_tags.pop()
+        self.opened[self.open_tags.pop()] -= 1
 
-    def handle_starttag(self, tag: str, attrs: Sequence[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self.links = 1
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         kind = HIDDEN if tag in UNREAD else BLOCKS.get(tag)
         if kind is None:
             return
@@ -132,25 +177,27 @@ class PageTree(HTMLParser):
         if kind != HIDDEN:
             self.links = 0
         self.split_text()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role", "aria-label"))
+        attrs = {k.lower(): unescape(v.strip("\"'")) for k, v in reversed(_ATTRIBUTE.findall(attributes))} if attributes else {}
+        names = " ".join(attrs[k] for k in ("class", "id", "role", "aria-label") if attrs.get(k))
         flags = name_flags(names) if names else 0
         if tag in _MARKED_TAGS:
             flags |= 1 << len(NAMES) + _MARKED_TAGS.index(tag)
-        node = self.add(kind, flags, ("data-part", "other") in attrs)
+        node = self.add(kind, flags, attrs.get("data-part") == "other")
         self.stack.append(node)
         self.open_tags.append(tag)
+        self.opened[tag] += 1
         if tag == "hr":
             self.pop()
 
-    def handle_endtag(self, tag: str) -> None:
+    def finish(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
-        elif tag in self.open_tags and tag not in ("html", "body"):
+        elif self.opened[tag] and tag not in ("html", "body"):
             while self.open_tags[-1] != tag:
                 self.pop()
             self.pop()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         top = self.stack[-1]
         self.text[top].append(data)
         if self.links:
