@@ -85,7 +85,7 @@ def markup_events(html: str) -> Iterator[tuple[str, str, str]]:
             return
         if tag := _TAG.match(html, start):
             at, name = tag.end(), tag[2].lower()
-            yield "end" if tag[1] else "start", name, tag[3]
+            yield ("end", name, "") if tag[1] else ("start", name, tag[3])
             if not tag[1] and name in _PLAIN:
                 end = _PLAIN[name].search(html, at)
                 close = end.start() if end else len(html)

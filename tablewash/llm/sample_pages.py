@@ -2,7 +2,8 @@
 
 Each page is put together at random from the usual parts: menus, headers, notices,
 adverts, sidebars, forms, footers, reader comments, and an article in one of many
-layouts. The attribute ``data-part="other"`` marks what isn't main text; the extractor
+layouts. Some pages are bare: their classes have no meaning or are missing, and only tags,
+links and the lengths of texts tell the parts apart. The attribute ``data-part="other"`` marks what isn't main text; the extractor
 takes its labels from it and never uses it as a feature.
 """
 
@@ -41,6 +42,7 @@ TAGS = {
 class PageMaker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
+        self.bare = False
 
     def words(self, low: int, high: int) -> str:
         pick = self.random
@@ -49,6 +51,8 @@ class PageMaker:
         return (" ".join(w + pick.choice(["", "", "", "", "", ",", "."]) for w in found)).capitalize() + pick.choice([".", ".", ""])
 
     def named(self, kind: str) -> str:
+        if self.bare:
+            return self.random.choice(["", f' class="{self.random.choice(SYLLABLES)}{self.random.randrange(100)}"'])
         name = self.random.choice(NAMES[kind].split())
         return self.random.choice([f' class="{name}"'] * 3 + [f' id="{name}"', f' class="block {name}"', ""])
 
@@ -60,7 +64,7 @@ class PageMaker:
         pick = self.random
         tag = pick.choice(TAGS[kind])
         name = self.named(kind)
-        if not name and tag in ("div", "section", "ul", "ol", "p"):
+        if not (name or self.bare) and tag in ("div", "section", "ul", "ol", "p"):
             name = f' class="{NAMES[kind].split()[0]}"'
         links = self.links(pick.randint(2, 9))
         link_list = links if tag in ("ul", "ol") else f"<ul>{links}</ul>"
@@ -88,12 +92,13 @@ class PageMaker:
     def article(self) -> str:
         pick = self.random
         longest = pick.choice([12, 80, 250])
+        paragraph = pick.choice(["p", "p", f"div{self.named('article')}"]) if self.bare else "p"
         parts = [pick.choice([f"<h1>{self.words(2, 12)}</h1>"] * 3 + [f"<header><h1>{self.words(2, 12)}</h1></header>", ""])]
         for _ in range(int(15 ** pick.random())):
             text = self.words(1, longest)
             parts.append(
                 pick.choice(
-                    [f"<p>{text}</p>"] * 10
+                    [f"<{paragraph}>{text}</{paragraph.split()[0]}>"] * 10
                     + [
                         f"<p>{text}",
                         f"<p><b>{text}<br>",
@@ -109,23 +114,26 @@ class PageMaker:
                     ]
                 )
             )
-            if pick.random() < 0.06:
+            if pick.random() < 0.12 and not self.bare:
                 parts.append(self.other(pick.choice(["advert", "share", "sidebar", "notice", "form"])))
         body = "".join(parts)
         tag = pick.choice(["article", "article", "main", "div", "section", ""])
         if tag:
-            name = self.named("article") or (' class="content"' if tag in ("div", "section") and pick.random() < 0.7 else "")
+            name = self.named("article") or (' class="content"' if not self.bare and tag in ("div", "section") and pick.random() < 0.7 else "")
             body = f"<{tag}{name}>{body}</{tag}>"
         return f"<main>{body}</main>" if tag != "main" and pick.random() < 0.2 else body
 
     def page(self) -> str:
         pick = self.random
-        maybe = lambda kind, chance: self.other(kind) if pick.random() < chance else ""
+        self.bare = pick.random() < 0.25
+        # Without names, notices and comments look like any other text.
+        known = ("menu", "header", "sidebar", "share", "footer") if self.bare else NAMES
+        maybe = lambda kind, chance: self.other(kind) if pick.random() < chance and kind in known else ""
         before = [maybe("header", 0.5), maybe("menu", 0.7), maybe("notice", 0.3), maybe("advert", 0.4), maybe("form", 0.2), maybe("sidebar", 0.2)]
         after = [maybe("share", 0.2), maybe("comments", 0.4), maybe("sidebar", 0.4), maybe("advert", 0.2), maybe("form", 0.2), maybe("notice", 0.2)]
         pick.shuffle(before), pick.shuffle(after)
         middle = "".join(before) + self.article() + "".join(after)
-        if pick.random() < 0.4:
+        for _ in range(pick.choice([0, 0, 1, 3]) if self.bare else pick.random() < 0.4):
             middle = f"<div{self.named('wrapper')}>{middle}</div>"
         return f"<html><head><title>{self.words(1, 8)}</title></head><body>{middle}{maybe('footer', 0.8)}</body></html>"
 
