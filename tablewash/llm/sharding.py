@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tablewash.llm.common import settle
+from tablewash.operators.ranking import running_total
 
 BITS = 6
-SAMPLE_ROWS = 10_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -46,18 +47,23 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return rank
 
 
-def quantile_cuts(df: DataFrame, columns: Sequence[str], key: str, cells: int, sample_rows: int) -> dict[str, list]:
-    """For each column up to ``cells - 1`` ascending values that cut it into even parts.
+def quantile_cuts(df: DataFrame, columns: Sequence[str], cells: int) -> dict[str, list]:
+    """For each column up to ``cells - 1`` ascending values that cut all its rows into even parts.
 
-    Taken from at most ``sample_rows`` rows, those with the smallest hash of ``key``;
-    the cuts only shape the cells, every row is placed.
+    Numbers are cut by approximate percentiles, other values by running totals over the
+    counts of the distinct ones. Only the cuts reach the driver.
     """
-    sample = df.select(*columns, F.xxhash64(key).alias("_order")).orderBy("_order").limit(sample_rows).collect()
-    cuts = {}
+    numbers = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
+    shares = [i / cells for i in range(1, cells)]
+    found = df.agg(F.count(F.lit(1)), *[F.percentile_approx(name, shares).alias(name) for name in numbers]).first()
+    cuts = {name: sorted(set(found[name] or ())) for name in numbers}
     for name in columns:
-        values = sorted(row[name] for row in sample if row[name] is not None)
-        picked = {values[len(values) * i // cells] for i in range(1, cells)} if values else set()
-        cuts[name] = sorted(picked)
+        if name not in cuts:
+            counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            counts = settle(running_total(settle(counts), ["value"], F.col("n"), output="upto"))
+            total = counts.agg(F.max("upto")).first()[0] or 1
+            cell = F.floor((F.col("upto") - F.col("n")) * cells / total)
+            cuts[name] = sorted(row[0] for row in counts.groupBy(cell.alias("cell")).agg(F.min("value")).where("cell > 0").select("min(value)").collect())
     return cuts
 
 
@@ -76,7 +82,6 @@ def hilbert_shards(
     key: str,
     ties: Sequence[str] = (),
     bits: int = BITS,
-    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row; shards differ by at most one row.
 
@@ -86,9 +91,10 @@ def hilbert_shards(
     and numbered from the row counts of the partitions.
 
     Nulls belong to the lowest cell of their dimension, repeated rows get a slot each,
-    and an empty table stays empty. Names starting with an underscore are reserved.
+    and an empty table stays empty. Existing columns ``shard`` and ``slot`` are replaced,
+    and names starting with an underscore are reserved.
     """
-    cuts = quantile_cuts(df, dimensions, key, 1 << bits, sample_rows)
+    cuts = quantile_cuts(df, dimensions, 1 << bits)
 
     @F.pandas_udf("long")
     def curve(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
@@ -119,4 +125,5 @@ def hilbert_shards(
         longer + F.floor((rank - head) / F.lit(max(even, 1)))
     )
     slot = F.when(rank < head, rank % (even + 1)).otherwise((rank - head) % max(even, 1))
-    return ranged.select(*df.columns, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    others = [c for c in df.columns if c not in ("shard", "slot")]
+    return ranged.select(*others, shard.cast("int").alias("shard"), slot.cast("long").alias("slot"))
