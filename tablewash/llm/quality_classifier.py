@@ -2,12 +2,14 @@
 
 One classifier sees only the characters of a text, the other only what is recorded
 about it, such as source, language and length. Both start from the labelled documents.
-In each round, each gives its most confident predictions on unlabelled documents to the
-other as further labels. A prediction counts as confident where predictions at least as
-extreme are right on held-out labelled documents. At the end the two outputs are
-calibrated and combined on the held-out documents, and every document is scored.
-
-Fitting uses a bounded sample on the driver; scoring runs on all texts in parallel.
+In each round, both score all unlabelled documents in parallel, and each gives confident
+predictions to the other as further labels. A prediction counts as confident where
+predictions at least as extreme are right on held-out labelled documents. At the end the two
+outputs are calibrated and combined on the held-out documents, and every document is scored.
+
+Fitting runs on the driver, over a bounded sample of labelled documents and a bounded number
+of predictions, drawn by a hash from the confident ones of the whole corpus. So any source
+or language can be among them.
 """
 
 from __future__ import annotations
@@ -21,11 +23,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.llm.common import settle
+
 METADATA = ("source", "lang", "n_chars")
-# Most labelled and most unlabelled documents used for fitting.
+VIEW_SCORES = ("text_probability", "metadata_probability")
+# Most labelled documents used for fitting.
 SAMPLE_ROWS = 3_000
 ROUNDS = 3
-# Share of right predictions that makes a confident one, and how many to hand over.
+# Share of right predictions that makes a confident one, and about how many to hand over
+# in the first round, for each class and view; each round adds as many.
 CONFIDENCE = 0.97
 HANDED_OVER = 300
 
@@ -69,11 +75,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float, steps: int = 200, rate: float = 0.1) -> np.ndarray:
-    """Weights, the constant last, of a logistic regression fitted by Adam.
-
-    Rows whose label is NaN take no part.
-    """
-    x, target = x[~np.isnan(y)], y[~np.isnan(y)]
+    """Weights, the constant last, of a logistic regression fitted by Adam."""
+    target = y
     w, mean, spread = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
         miss = ((sigmoid(logit(x, w)) - target) / max(len(target), 1)).astype(np.float32)
@@ -110,88 +113,105 @@ class QualityModel:
         return np.column_stack([sigmoid(a), sigmoid(b), sigmoid(logit(np.column_stack([a, b]), self.combined))])
 
 
-def co_train(text_rows: np.ndarray, metadata_rows: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; ``labels`` holds 0, 1, or NaN where unknown. Every third label is held out."""
-    views, decays = [text_rows, metadata_rows], [1e-5, 1e-2]
-    labelled = np.flatnonzero(~np.isnan(labels))
-    if len(set(labels[labelled])) < 2:
-        return QualityModel(*(np.zeros(n + 1, np.float32) for n in (text_rows.shape[1], metadata_rows.shape[1], 2)))
-    held = labelled[::3]
-    open_rows = np.flatnonzero(np.isnan(labels))
-    known = labels.copy()
-    known[held] = np.nan
-    given = [known.copy(), known.copy()]  # what each view learns from
-    for turn in range(rounds + 1):
-        models = [fit_logistic(view, target, decay) for view, decay, target in zip(views, decays, given)]
-        if turn == rounds:
-            break
-        for giver, taker in ((0, 1), (1, 0)):
-            scores = logit(views[giver], models[giver])
-            tested, scores = scores[held], scores[open_rows]
-            for value, sign in ((1.0, 1), (0.0, -1)):
-                limit = confident_limit(sign * tested, labels[held] == value)
-                best = np.argsort(-sign * scores, kind="stable")[: HANDED_OVER * (turn + 1)]
-                given[taker][open_rows[best[sign * scores[best] >= limit]]] = value
-    both = np.column_stack([logit(view, model)[held] for view, model in zip(views, models)])
-    return QualityModel(*models, fit_logistic(both.astype(np.float32), labels[held], 1e-3))
-
-
-def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    label_column: str = "quality",
-    metadata: Sequence[str] = METADATA,
-    sample_rows: int = SAMPLE_ROWS,
-) -> QualityModel:
-    """Co-train on at most ``sample_rows`` labelled and as many unlabelled documents.
-
-    The sample is the documents whose ids have the smallest hashes, so reruns agree.
-    Labels that are null or name no document are ignored.
-    """
-    key = F.xxhash64(id_column)
-    marked = labels.where(F.col(label_column).isNotNull()).groupBy(id_column).agg(F.max(label_column).alias("_label"))
-    some = marked.orderBy(key, id_column).limit(sample_rows)
-    others = docs.select(id_column).orderBy(key, id_column).limit(2 * sample_rows).join(marked, id_column, "left_anti")
-    chosen = some.unionByName(others.limit(sample_rows).withColumn("_label", F.lit(None)), allowMissingColumns=True)
+def _features_of(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str, metadata: Sequence[str]) -> pd.DataFrame:
+    """Features of the few ``chosen`` documents, with the further columns of ``chosen``, in a fixed order."""
+    further = [c for c in chosen.columns if c != id_column]
 
     def featured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             values = zip(*(part[f"m{i}"] for i in range(len(metadata)))) if metadata else [()] * len(part)
-            yield pd.DataFrame(
-                {
-                    "id": part["id"].astype(str),
-                    "label": part["label"],
-                    "text": [text_features(t).astype(np.float16).tobytes() for t in part["text"]],
-                    "metadata": [metadata_features(v).astype(np.float16).tobytes() for v in values],
-                }
+            yield part[further].assign(
+                id=part["id"].astype(str),
+                text=[text_features(t).astype(np.float16).tobytes() for t in part["text"]],
+                metadata=[metadata_features(v).astype(np.float16).tobytes() for v in values],
             )
 
-    rows = (
+    schema = "".join(f"{c} double, " for c in further) + "id string, text binary, metadata binary"
+    return (
         docs.join(F.broadcast(chosen), id_column)
         .select(
             F.col(id_column).alias("id"),
-            F.col("_label").cast("double").alias("label"),
             F.col(text_column).alias("text"),
+            *[F.col(c).cast("double").alias(c) for c in further],
             *[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)],
         )
-        .mapInPandas(featured, "id string, label double, text binary, metadata binary")
+        .mapInPandas(featured, schema)
         .toPandas()
         .sort_values(["id", "text"], kind="stable")
     )
-    text_rows = np.empty((len(rows), TRIGRAMS + CLASS_TRIGRAMS), np.float32)
-    metadata_rows = np.empty((len(rows), METADATA_CELLS), np.float32)
-    for matrix, column in ((text_rows, rows.pop("text")), (metadata_rows, rows.pop("metadata"))):
-        for row, data in zip(matrix, column):
-            row[:] = np.frombuffer(data, np.float16)
-        del column
-    return co_train(text_rows, metadata_rows, rows["label"].to_numpy(float))
+
+
+def _matrices(rows: pd.DataFrame) -> list[np.ndarray]:
+    """One matrix per view, a row per document."""
+    sizes = {"text": TRIGRAMS + CLASS_TRIGRAMS, "metadata": METADATA_CELLS}
+    return [
+        np.frombuffer(b"".join(rows[view]), np.float16).astype(np.float32).reshape(len(rows), size) for view, size in sizes.items()
+    ]
+
+
+def fit_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    metadata: Sequence[str] = METADATA,
+    sample_rows: int = SAMPLE_ROWS,
+    rounds: int = ROUNDS,
+    handed_over: int = HANDED_OVER,
+) -> QualityModel:
+    """Co-train on at most ``sample_rows`` labelled documents and on all unlabelled ones.
+
+    The labelled sample is the documents whose ids have the smallest hashes, so reruns
+    agree; every third of them is held out. Labels that are null or name no document are
+    ignored. Without labels of both kinds all weights are zero.
+    """
+    key = F.xxhash64(id_column)
+    marked = labels.where(F.col(label_column).isNotNull()).groupBy(id_column).agg(F.max(label_column).alias("label"))
+    rows = _features_of(docs, marked.orderBy(key, id_column).limit(sample_rows), id_column, text_column, metadata)
+    views, truth = _matrices(rows), rows["label"].to_numpy(float)
+    if len(set(truth)) < 2:
+        return QualityModel(*(np.zeros(n + 1, np.float32) for n in (TRIGRAMS + CLASS_TRIGRAMS, METADATA_CELLS, 2)))
+    held = np.arange(len(truth)) % 3 == 0
+    decays = [1e-5, 1e-2]
+    # What each view learns from: labelled documents, and what the other view told it.
+    given = [[(view[~held], truth[~held])] for view in views]
+    fit = lambda v: fit_logistic(*(np.concatenate(part) for part in zip(*given[v])), decays[v])
+    for turn in range(rounds):
+        models = [fit(0), fit(1)]
+        tested = [logit(view[held], model) for view, model in zip(views, models)]
+        limits = {
+            f"{giver}{value}": (sign, confident_limit(sign * tested[giver], truth[held] == value))
+            for giver in (0, 1)
+            for value, sign in ((1, 1), (0, -1))
+        }
+        scores = quality_scores(QualityModel(*models, np.zeros(3, np.float32)), F.col(text_column), [F.col(c) for c in metadata])
+        open_rows = settle(
+            docs.select(id_column, scores.alias("_s"))
+            .select(id_column, *[F.log(F.col(f"_s.{p}") / (1 - F.col(f"_s.{p}"))).alias(f"_{v}") for v, p in enumerate(VIEW_SCORES)])
+            .join(marked, id_column, "left_anti")
+        )
+        confident = {
+            name: F.coalesce(sign * F.col(f"_{name[0]}") >= float(limit), F.lit(False)) for name, (sign, limit) in limits.items()
+        }
+        counts = open_rows.agg(*[F.count_if(sure).alias(name) for name, sure in confident.items()]).first()
+        draw = (F.xxhash64(id_column, F.lit(turn)) / 2.0**64) + 0.5  # evenly spread from 0 to 1
+        drawn = {name: sure & (draw < handed_over * (turn + 1) / max(counts[name], 1)) for name, sure in confident.items()}
+        some = open_rows.select(id_column, *[d.cast("double").alias(f"to_{name}") for name, d in drawn.items()])
+        some = some.where(" or ".join(f"to_{name} > 0" for name in drawn)).dropDuplicates([id_column])
+        told = _features_of(docs, some, id_column, text_column, metadata)
+        more = _matrices(told)
+        for name in drawn:
+            taker, chosen = 1 - int(name[0]), told[f"to_{name}"].to_numpy() > 0
+            given[taker].append((more[taker][chosen], np.full(chosen.sum(), float(name[1]))))
+    models = [fit(0), fit(1)]
+    both = np.column_stack([logit(view[held], model) for view, model in zip(views, models)])
+    return QualityModel(*models, fit_logistic(both.astype(np.float32), truth[held], 1e-3))
 
 
 def quality_scores(model: QualityModel, text: Column, metadata: Sequence[Column]) -> Column:
     """Struct of ``text_probability``, ``metadata_probability`` and ``probability``."""
-    names = ["text_probability", "metadata_probability", "probability"]
+    names = [*VIEW_SCORES, "probability"]
 
     @F.pandas_udf(", ".join(f"{n} double" for n in names))
     def score(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -221,7 +241,8 @@ def classify_quality(
     ``good`` is true from ``min_probability`` on. Null and empty texts are scored by
     their metadata and a text without content; null metadata is a value like any other.
     Repeated rows get equal scores, an empty table stays empty, and without labels of
-    both kinds every document scores one half and is good.
+    both kinds every document scores one half and is good. Existing columns of these two
+    names are replaced.
     """
     model = fit_quality_model(docs, labels, id_column, text_column, metadata=metadata)
     scored = docs.withColumn("quality", quality_scores(model, F.col(text_column), [F.col(c) for c in metadata]))
