@@ -142,11 +142,9 @@ def _features_of(docs: DataFrame, chosen: DataFrame, id_column: str, text_column
 
 
 def _matrices(rows: pd.DataFrame) -> list[np.ndarray]:
-    """One matrix per view, a row per document."""
+    """Take the features out of ``rows``: one matrix per view, a row per document, in half precision."""
     sizes = {"text": TRIGRAMS + CLASS_TRIGRAMS, "metadata": METADATA_CELLS}
-    return [
-        np.frombuffer(b"".join(rows[view]), np.float16).astype(np.float32).reshape(len(rows), size) for view, size in sizes.items()
-    ]
+    return [np.frombuffer(b"".join(rows.pop(view)), np.float16).reshape(len(rows), size) for view, size in sizes.items()]
 
 
 def fit_quality_model(
@@ -176,10 +174,12 @@ def fit_quality_model(
     decays = [1e-5, 1e-2]
     # What each view learns from: labelled documents, and what the other view told it.
     given = [[(view[~held], truth[~held])] for view in views]
-    fit = lambda v: fit_logistic(*(np.concatenate(part) for part in zip(*given[v])), decays[v])
+    fit = lambda v: fit_logistic(*(np.concatenate(part, dtype=np.float32) for part in zip(*given[v])), decays[v])
+    held_out = [view[held].astype(np.float32) for view in views]
+    del views
     for turn in range(rounds):
         models = [fit(0), fit(1)]
-        tested = [logit(view[held], model) for view, model in zip(views, models)]
+        tested = [logit(view, model) for view, model in zip(held_out, models)]
         limits = {
             f"{giver}{value}": (sign, confident_limit(sign * tested[giver], truth[held] == value))
             for giver in (0, 1)
@@ -204,8 +204,9 @@ def fit_quality_model(
         for name in drawn:
             taker, chosen = 1 - int(name[0]), told[f"to_{name}"].to_numpy() > 0
             given[taker].append((more[taker][chosen], np.full(chosen.sum(), float(name[1]))))
+        del more
     models = [fit(0), fit(1)]
-    both = np.column_stack([logit(view[held], model) for view, model in zip(views, models)])
+    both = np.column_stack([logit(view, model) for view, model in zip(held_out, models)])
     return QualityModel(*models, fit_logistic(both.astype(np.float32), truth[held], 1e-3))
 
 
