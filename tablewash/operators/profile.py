@@ -124,61 +124,69 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(entries))
 
 
+# Exact quartiles: how far, as a share of all values, a bracket reaches to each side of a
+# quartile, and the accuracy of its ends. From this many values on, the margin exceeds the
+# error of the ends by several ranks, so a bracket always holds its quartile.
+BRACKET_MARGIN = 0.0005
+BRACKET_ACCURACY = 10_000
+BRACKET_MIN_VALUES = 20_000
+
+
+def _far_values_merged(long: DataFrame, brackets: DataFrame) -> DataFrame:
+    """Counts per value in which only values near a quartile stay distinct.
+
+    ``brackets`` has, per column, the values ``lo`` and ``hi`` that enclose each quartile.
+    A value outside of all brackets counts for the bracket's end below it, or for the
+    minimum. That keeps the order of values, so the ranks around each quartile hold the
+    same values as before. Columns with few values keep them all.
+    """
+    value = F.col("value")
+    bounds = []
+    for i in reversed(range(len(QUARTILES))):
+        lo, hi = F.col("_bounds")[2 * i], F.col("_bounds")[2 * i + 1]
+        bounds += [F.when(value >= hi, hi), F.when(value >= lo, value)]
+    merged = F.when(F.col("count") < BRACKET_MIN_VALUES, value).otherwise(F.coalesce(*bounds, F.col("min")))
+    # One row per profiled column on the broadcast side.
+    near = long.where("value IS NOT NULL").join(F.broadcast(brackets), "column_name")
+    return near.select("column_name", merged.alias("value")).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+
+
 def describe_numeric(
     df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:
     """Per column: count, mean, sample std, min, quartiles and max, as doubles.
 
-    ``exact``: the values are reduced once to distinct ``(column, value, count)`` rows
-    (map-side combined, then materialised with a reliable checkpoint), and every
-    statistic is computed from them: count, extremes and mean from weighted sums, the
-    sample standard deviation from squared deviations around each column's mean (a
-    second, stable pass over the small table), and quartiles interpolated at
-    ``(n - 1) p`` by :func:`quantiles_of_counts`. The full data is scanned once.
-    Otherwise quartiles come from ``percentile_approx`` (a mergeable sketch with
-    relative rank error ``1/accuracy``) in the same single aggregate as the rest.
+    One aggregate gives all but the exact quartiles; ``percentile_approx`` in it is a
+    mergeable sketch with a relative rank error of ``1/accuracy``. With ``exact`` the
+    quartiles are interpolated at ``(n - 1) p``: the sketch encloses each in a bracket of
+    about ``2 * BRACKET_MARGIN`` of all values, and a second scan moves only the values
+    inside the brackets, all others as a few counts.
     """
     long = _long_values(df, columns)
+    if exact:
+        points = [p + side * BRACKET_MARGIN for p in QUARTILES for side in (-1, 1)]
+        sketch = F.percentile_approx("value", points, BRACKET_ACCURACY)
+    else:
+        sketch = F.percentile_approx("value", list(QUARTILES), accuracy)
+    stats = long.groupBy("column_name").agg(
+        F.count("value").cast("long").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        sketch.alias("_bounds"),
+    )
+    names_of_quartiles = ("q25", "q50", "q75")
     if exact:
         ensure_checkpoint_dir(df.sparkSession)
-        counts = (
-            long.filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .checkpoint()
-        )
-        moments = counts.groupBy("column_name").agg(
-            F.sum("_n").cast("long").alias("count"),
-            (F.sum(F.col("_n") * F.col("value")) / F.sum("_n")).alias("mean"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
-        # One row per profiled column on the broadcast side.
-        deviations = counts.join(F.broadcast(moments.select("column_name", "mean", "count")), "column_name")
-        squares = F.sum(F.col("_n") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean")))
-        n = F.first("count")
-        spread = deviations.groupBy("column_name").agg(
-            F.when(n > 1, F.sqrt(squares / (n - F.lit(1)))).alias("std")
+        stats = stats.checkpoint()
+        counts = _far_values_merged(long, stats.select("column_name", "count", "min", "_bounds")).checkpoint()
+        quartiles = quantiles_of_counts(counts, QUARTILES).groupBy("column_name").agg(
+            *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in zip(QUARTILES, names_of_quartiles)]
         )
-        q = quantiles_of_counts(counts, QUARTILES)
-        quartiles = q.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in zip(QUARTILES, ("q25", "q50", "q75"))]
-        )
-        stats = moments.join(F.broadcast(spread), "column_name", "left")
     else:
-        approx = F.percentile_approx("value", list(QUARTILES), accuracy)
-        stats = long.groupBy("column_name").agg(
-            F.count("value").cast("long").alias("count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            approx.alias("_q"),
-        )
-        quartiles = stats.select(
-            "column_name", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("q25", "q50", "q75"))]
-        )
-        stats = stats.drop("_q")
+        quartiles = stats.select("column_name", *[F.col("_bounds")[i].alias(n) for i, n in enumerate(names_of_quartiles)])
+    stats = stats.drop("_bounds")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     # Both sides are keyed by column name: at most one row per profiled column.
     return (

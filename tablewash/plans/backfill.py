@@ -32,12 +32,15 @@ def arrival_months(sources: dict[str, DataFrame]) -> list[str]:
     return sorted(row["month"] for row in union.distinct().collect())
 
 
-def arrived_in(lines: DataFrame, month: str) -> DataFrame:
-    """Lines that arrived in a month; the limits are constants, so they reach the scan."""
-    start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
-    end = (start + dt.timedelta(days=31)).replace(day=1)
+def arrived_in(lines: DataFrame, *months: str) -> DataFrame:
+    """Lines that arrived in any of some months; the limits are constants, so they reach the scan."""
     at = lambda moment: F.timestamp_seconds(F.lit(int(moment.timestamp())))
-    return lines.where((F.col("received_at") >= at(start)) & (F.col("received_at") < at(end)))
+    arrived = F.lit(False)
+    for month in months:
+        start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        arrived |= (F.col("received_at") >= at(start)) & (F.col("received_at") < at(end))
+    return lines.where(arrived)
 
 
 def fill_month(spark: SparkSession, layer: str, sources: dict[str, DataFrame], month: str) -> list[str]:

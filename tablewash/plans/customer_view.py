@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewash.functions.dates import utc_month
 from tablewash.functions.identifiers import is_national_id
 from tablewash.operators.components import connected_components
 from tablewash.plans.ingest import PARSERS
-from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, TABLES, TableSpec
+from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, HIGHEST_TIER, LOWEST_TIER, TABLES, TableSpec
 from tablewash.plans.reports import stacked
 from tablewash.runtime import ensure_checkpoint_dir
 from tablewash.sources.sqldump import dump_rows
@@ -111,6 +112,46 @@ def record_history(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def tier_changes(cleaned: DataFrame) -> DataFrame:
+    """Customers per month of arrival, tier at the end of the month before and at its end.
+
+    Takes cleaned behaviour rows with their place. A customer's tier is that of the latest
+    row received by then, and null before the first one. Only customers with new rows are
+    followed one by one. All others keep their tier, so their number is what the months
+    before add up to, less those with new rows.
+    """
+    ensure_checkpoint_dir(cleaned.sparkSession)
+    month = F.to_date(utc_month(F.col("received_at")), "yyyy-MM")
+    rows = cleaned.select("codigo", "tipo_cliente", *PLACE, month.alias("month"))
+    before = F.lag("tipo_cliente").over(Window.partitionBy("codigo").orderBy("month"))
+    moves = (
+        latest_records(rows, ["codigo", "month"])
+        .select("month", before.alias("from_tier"), F.col("tipo_cliente").alias("to_tier"))
+        .groupBy("month", "from_tier", "to_tier")
+        .agg(F.count(F.lit(1)).alias("customers"))
+        .checkpoint()
+    )
+    months = moves.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    tiers = F.explode(F.sequence(F.lit(LOWEST_TIER), F.lit(HIGHEST_TIER))).alias("tier")
+    none, n = F.lit(0).cast("long"), F.col("customers")
+    changes = (
+        moves.select("month", F.col("to_tier").alias("tier"), n.alias("came"), none.alias("left"))
+        .union(moves.where("from_tier IS NOT NULL").select("month", "from_tier", none, n))
+        .union(months.select("month", tiers, none, none))
+        .groupBy("month", "tier")
+        .agg(F.sum("came").alias("came"), F.sum("left").alias("left"))
+    )
+    # One row per month and tier.
+    earlier = Window.partitionBy("tier").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    stayed = F.coalesce(F.sum(F.col("came") - F.col("left")).over(earlier), none) - F.col("left")
+    unchanged = changes.select("month", F.col("tier").alias("from_tier"), F.col("tier").alias("to_tier"), stayed.alias("customers"))
+    return (
+        moves.union(unchanged.where("customers > 0"))
+        .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "from_tier", "to_tier")
+        .agg(F.sum("customers").alias("customers"))
+    )
+
+
 def people(cleaned: DataFrame) -> DataFrame:
     """The person behind every code: codes that share a valid national ID are one person.
 

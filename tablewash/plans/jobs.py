@@ -15,10 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.operators.date_order import UNDECIDED, read_by_delivery
 from tablewash.operators.profile import describe_numeric, histogram, preview, ranked_counts, value_counts
 from tablewash.operators.validate import invalid_rows, invalid_samples, validation_report
 from tablewash.plans import ingest
-from tablewash.plans import backfill, customer_view, repairs
+from tablewash.plans import backfill, customer_view, profiles, repairs
 from tablewash.plans.layers import IncompleteSources
 from tablewash.plans.layers import clean_all as clean_layer
 from tablewash.plans.layers import raw_to_silver as workflow
@@ -142,6 +143,31 @@ def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     return stacked({source: read_table(spark, path) for source, path in stored.items()}, "source")
 
 
+def ingest_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Land affiliation lines whose senders write dates day or month first, with the dates found.
+
+    Each delivery's own dates tell its order. Deliveries that don't are kept as a report,
+    with the number of their rows and of dates that could not be told.
+    """
+    layer = layer_folder(spark, folder)
+    out = run_folder(spark, "ingest_mixed_dates", layer)
+    parsed = ingest.parse_affiliation(_lines(spark, folder, AFFILIATION))
+    texts = parsed.where("accepted").withColumnRenamed("fecha_afiliacion", "date_text")
+    origin = [*DELIVERY_KEY, "line_no"]
+    rows = texts.select(*origin, *AFFILIATION.columns[:-1], "date_text")
+    paths = {name: f"{out}/{name}.parquet" for name in ("rejects_affiliation", "dated_affiliation", "undecided_deliveries")}
+    write_table(ingest.affiliation_rejects(parsed), paths["rejects_affiliation"])
+    write_table(read_by_delivery(rows, "date_text", DELIVERY_KEY, "fecha_afiliacion"), paths["dated_affiliation"])
+    landed = read_table(spark, paths["dated_affiliation"])
+    undecided = landed.where(F.col("date_order") == UNDECIDED).groupBy(*DELIVERY_KEY).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("date_text").isNotNull() & F.col("fecha_afiliacion").isNull()).alias("unread_dates"),
+    )
+    write_table(undecided, paths["undecided_deliveries"])
+    publish(spark, layer, paths)
+    return landed.select(*origin, "codigo", "date_text", "date_order", "fecha_afiliacion")
+
+
 def ingest_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Land behaviour CSV files whose quoted fields hold line breaks; too wide records are kept as rejects."""
     layer = layer_folder(spark, folder)
@@ -275,6 +301,18 @@ def monthly_backfill(spark: SparkSession, folder: str, months: Sequence[str] | N
     return backfill.monthly_counts(spark, layer)
 
 
+def monthly_profiles(spark: SparkSession, folder: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Profile the silver tables per arrival month, keep the profiles and add them up.
+
+    ``months`` (``yyyy-MM``) limits the run to some months, whose profiles are replaced; by
+    default all months with deliveries are profiled. The others count as they were stored.
+    """
+    layer = layer_folder(spark, folder)
+    sources = _sources(spark, folder)
+    profiles.store_profiles(spark, layer, sources, backfill.arrival_months(sources) if months is None else months)
+    return profiles.stored_profiles(spark, layer)
+
+
 def repair_column(spark: SparkSession, folder: str, column: str = "fecha_afiliacion", output: str | None = None) -> DataFrame:
     """Strip surrounding white space from one raw affiliation column into a new copy.
 
@@ -363,6 +401,11 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(spark, folder, customer_view.record_history(cleaned), "customer_history")
 
 
+def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers moved from tier to tier in each month, by what was known then."""
+    return customer_view.tier_changes(customer_view.cleaned_with_place(BEHAVIOUR, _lines(spark, folder, BEHAVIOUR)))
+
+
 def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each customer code, found through shared national IDs."""
     return customer_view.people(clean_customers_rows(_bronze(spark, folder, CUSTOMERS)))

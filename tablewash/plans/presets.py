@@ -60,6 +60,7 @@ DUMP_TABLE = "clientes"
 # Valid service channels and loyalty-card answers, compared after stripping.
 CHANNELS = ["APP", "LOCAL", "AMBOS"]
 CARD_ANSWERS = ["SI", "NO"]
+LOWEST_TIER, HIGHEST_TIER = 1, 5
 # Four ASCII capitals then two ASCII digits.
 MEMBERSHIP_CODE_PATTERN = r"^[A-Z]{4}[0-9]{2}\z"
 
@@ -90,7 +91,7 @@ AFFILIATION_RULES_TRIMMED = [
 BEHAVIOUR_RULES = [
     Rule("codigo_cliente", is_number),
     Rule("tarjeta_beneficios", lambda c: in_domain(c, CARD_ANSWERS, strip_whitespace)),
-    Rule("tipo_cliente", lambda c: number_between(c, 1, 5)),
+    Rule("tipo_cliente", lambda c: number_between(c, LOWEST_TIER, HIGHEST_TIER)),
     Rule("promedio_compras", lambda c: number_at_least(c, 0)),
     Rule("tiempo_permanencia_min", lambda c: number_between(c, 0, 120)),
 ]
@@ -147,7 +148,7 @@ def clean_behaviour(
         },
     )
     df = evaluate_once(null_policy(df), ["tipo_cliente", "promedio_compras", "tiempo_permanencia_min"])
-    df = filter_range(df, "tipo_cliente", 1, 5)
+    df = filter_range(df, "tipo_cliente", LOWEST_TIER, HIGHEST_TIER)
     df = filter_minimum(df, "promedio_compras", 0)
     df = filter_range(df, "tiempo_permanencia_min", 0, 120)
     return audit_timestamp(df, processed_at)

@@ -174,6 +174,25 @@ def test_describe_numeric_small_and_empty(spark):
     assert (got["y"]["count"], got["y"].mean, got["y"].std) == (0, None, None)
 
 
+def test_exact_quartiles_from_brackets(spark):
+    """From 20,000 values on, only those near a quartile are told apart; results stay exact."""
+    n = 50_003
+    mixed = (F.col("id") * 7919) % n
+    columns = {
+        "even": mixed.cast("double"),
+        "steep": F.exp(mixed / 5000.0) - 100,
+        "few": (mixed % 3).cast("double"),
+        "gap": F.when(mixed < n // 2, mixed - 1_000_000).otherwise(mixed).cast("double"),
+        "sparse": F.when(mixed % 10 == 0, mixed).cast("double"),
+    }
+    df = spark.range(n).select(*[value.alias(name) for name, value in columns.items()]).checkpoint()
+    values = df.toPandas()
+    for row in describe_numeric(df, list(columns)).collect():
+        want = values[row["column_name"]].describe()
+        got = [row[c] for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")]
+        assert got == pytest.approx(want[["count", "mean", "std", "min", "25%", "50%", "75%", "max"]].tolist(), rel=1e-9)
+
+
 def test_row_rank_ties_by_value(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "k string, count long")
     ranked = row_rank(df, [F.col("count").desc(), F.col("k")]).orderBy("rank").collect()
