@@ -103,6 +103,20 @@ def validation_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.sparkSession.createDataFrame(sorted(findings, key=lambda f: f[0]), schema)
 
 
+def failures_per_group(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+    """Per group and rule: ``column_name``, ``invalid_count`` (0 included) and the group's ``row_count``."""
+    usable, _ = resolve_rules(df, rules)
+    counts = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("row_count"), *[c.alias(n) for n, c in invalid_count_columns(usable).items()]
+    )
+    entries = [
+        F.struct(F.lit(rule.column).alias("column_name"), F.col(f"invalid_{order}").alias("invalid_count")) for order, rule in usable
+    ]
+    # The cast gives the columns their names and types also without any rule.
+    findings = F.array(*entries).cast("array<struct<column_name: string, invalid_count: bigint>>")
+    return counts.select(*by, "row_count", F.inline(findings))
+
+
 def failed_rules(rules: Sequence[tuple[int, Rule]]) -> Column:
     """Array of the names of the failed rules' columns, in rule order."""
     flags = F.array(*[F.when(~rule.ok(), F.lit(rule.column)) for _, rule in rules])

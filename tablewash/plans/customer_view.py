@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from tablewash.functions.dates import utc_month
 from tablewash.functions.identifiers import is_national_id
 from tablewash.operators.components import connected_components
-from tablewash.plans.ingest import PARSERS
+from tablewash.plans.ingest import PARSERS, rows_with_origin
 from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, HIGHEST_TIER, LOWEST_TIER, TABLES, TableSpec
 from tablewash.plans.reports import stacked
 from tablewash.runtime import ensure_checkpoint_dir
-from tablewash.sources.sqldump import dump_rows
 from tablewash.sources.tables import read_table, write_table
 
 HOUSE_ACCOUNT = 1
@@ -35,11 +34,7 @@ RECORD_COLUMNS = [
 
 def cleaned_with_place(spec: TableSpec, lines: DataFrame) -> DataFrame:
     """Landed and cleaned rows of a line table with their ``PLACE``; the key is ``codigo``."""
-    parsed = PARSERS[spec.name][0](lines)
-    if spec is CUSTOMERS:
-        rows = dump_rows(parsed, spec.columns, carry=LINE_PLACE)
-    else:
-        rows = parsed.where("accepted").select(*spec.columns, *LINE_PLACE, F.lit(0).alias("statement"))
+    rows = rows_with_origin(spec, PARSERS[spec.name][0](lines), LINE_PLACE)
     return spec.cleaner(rows, carry=PLACE).withColumnRenamed("codigo_cliente", "codigo")
 
 

@@ -15,16 +15,35 @@ source offsets this makes each delivery land exactly once.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash.plans.ingest import PARSERS
-from tablewash.plans.presets import AFFILIATION, BEHAVIOUR, CUSTOMERS, TableSpec, clean_affiliation
+from tablewash.operators.validate import Rule, count_failures, failures_per_group, resolve_rules
+from tablewash.plans.ingest import PARSERS, rows_with_origin
+from tablewash.plans.presets import (
+    AFFILIATION,
+    AFFILIATION_RULES,
+    BEHAVIOUR,
+    BEHAVIOUR_RULES,
+    CUSTOMERS,
+    TableSpec,
+    clean_affiliation,
+    customer_rules,
+)
+from tablewash.plans.reports import stacked
+from tablewash.sources.lines import DELIVERY_KEY
+
+log = logging.getLogger(__name__)
 
 LINE_SCHEMA = "file_name string, received_at timestamp, line_no bigint, line string"
+FINDINGS_SCHEMA = "file_name string, received_at timestamp, row_count bigint, column_name string, invalid_count bigint"
+RULES = {"affiliation": AFFILIATION_RULES, "behaviour": BEHAVIOUR_RULES, "customers": customer_rules()}
 SPECS = {spec.name: spec for spec in (AFFILIATION, BEHAVIOUR, CUSTOMERS)}
 
 
@@ -48,29 +67,64 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where a landing stream writes: bronze rows, quarantined lines, optional silver rows."""
+    """Where a landing stream writes: bronze rows, quarantined lines; optional silver rows and findings."""
 
     bronze: str
     rejects: str
     silver: str | None = None
+    findings: str | None = None
+
+
+def write_findings(spec: TableSpec, landed: DataFrame, table: str, batch_id: int, rules: Sequence[Rule]) -> None:
+    """Count the rule failures of a landed batch per delivery.
+
+    Rules never hold rows back: one that fails on a value is left out with a warning, and
+    the others are counted.
+    """
+    usable, unresolved = resolve_rules(landed, rules)
+    try:
+        write_batch(failures_per_group(landed, rules, DELIVERY_KEY), table, batch_id)
+    except Exception:  # perhaps a rule that fails on a value; anything else fails again
+        _, failing = count_failures(landed, usable)
+        broken = {order for order, *_ in failing}
+        write_batch(failures_per_group(landed, [r for o, r in usable if o not in broken], DELIVERY_KEY), table, batch_id)
+        unresolved = unresolved + failing
+    for _, column, cause in unresolved:
+        log.warning("batch %s of %s: the rule of %s could not be evaluated: %s", batch_id, spec.name, column, cause)
+
+
+def delivery_findings(spark: SparkSession, findings: dict[str, str]) -> DataFrame:
+    """Per source, delivery and column with failures: failing and landed rows so far.
+
+    ``findings`` maps each source to its table. A delivery may be spread over batches.
+    """
+    tables = {source: read_appended(spark, table, FINDINGS_SCHEMA) for source, table in findings.items()}
+    counts = stacked(tables, "source").groupBy("source", *DELIVERY_KEY, "column_name").agg(
+        F.sum("invalid_count").alias("invalid_count"), F.sum("row_count").alias("landed")
+    )
+    return counts.where("invalid_count > 0")
 
 
 def land_batch(spec: TableSpec, lines: DataFrame, outputs: Outputs, batch_id: int) -> None:
-    """Land one micro-batch of lines; with ``outputs.silver`` also clean what landed."""
-    parse, rows_of, rejects_of = PARSERS[spec.name]
+    """Land one micro-batch of lines; also clean and check what landed, where ``outputs`` asks for it.
+
+    Bronze rows keep the delivery they came with.
+    """
+    parse, _, rejects_of = PARSERS[spec.name]
     # One parse feeds both writes; the parsed batch is kept on executor disks meanwhile.
     parsed = parse(lines).drop("text", "code").persist(StorageLevel.DISK_ONLY)
     try:
-        write_batch(rows_of(parsed), outputs.bronze, batch_id)
+        write_batch(rows_with_origin(spec, parsed, DELIVERY_KEY).drop("statement"), outputs.bronze, batch_id)
         write_batch(rejects_of(parsed), outputs.rejects, batch_id)
     finally:
         parsed.unpersist()
+    # What follows reads the rows just written: the bronze batch is the single source of
+    # truth and the lineage to the raw lines is cut.
+    landed = lines.sparkSession.read.parquet(f"{outputs.bronze}/batch_id={batch_id}")
     if outputs.silver is not None:
-        spark = lines.sparkSession
-        # Clean the rows just written, read back from storage: the bronze batch is the
-        # single source of truth and the lineage to the raw lines is cut.
-        landed = spark.read.parquet(f"{outputs.bronze}/batch_id={batch_id}")
         write_batch(spec.cleaner(landed), outputs.silver, batch_id)
+    if outputs.findings is not None:
+        write_findings(spec, landed, outputs.findings, batch_id, RULES[spec.name])
 
 
 def start_landing(

@@ -5,14 +5,20 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+
+from tablewash.operators.validate import Rule, validation_report
 from tablewash.plans import jobs
 from tablewash.streaming.landing import (
     BRONZE_SCHEMAS,
     SPECS,
+    RULES,
     Outputs,
+    delivery_findings,
     land_batch,
     read_appended,
     start_landing,
+    write_findings,
 )
 
 
@@ -46,3 +52,32 @@ def test_restart_without_new_files_adds_nothing(spark, data_root, scratch):
     assert silver.select("batch_id").distinct().count() == 3
     rejects = spark.read.parquet(outputs.rejects).drop("batch_id")
     assert rejects.count() == jobs.dump_rejects(spark, folder).count()
+
+
+@pytest.mark.parametrize("source", ["affiliation", "behaviour", "customers"])
+def test_findings_add_up_to_those_of_all_landed_rows(spark, sf001, scratch, source):
+    """Also where a delivery is spread over batches and a batch is run again after a failure."""
+    lines = spark.read.parquet(f"{sf001}/{SPECS[source].lines_table}.parquet")
+    outputs = Outputs(*[os.path.join(scratch, name) for name in ("bronze", "rejects")], findings=os.path.join(scratch, "findings"))
+    parts = [lines] if source == "behaviour" else [lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1")]
+    for batch_id, part in [*enumerate(parts), (0, parts[0])]:
+        land_batch(SPECS[source], part, outputs, batch_id)
+    found, landed = Counter(), {}
+    for row in delivery_findings(spark, {source: outputs.findings}).collect():
+        found[row["column_name"]] += row["invalid_count"]
+        landed[row["file_name"], row["received_at"]] = row["landed"]
+    bronze = spark.read.parquet(outputs.bronze)
+    assert found == {row["column_name"]: row["invalid_count"] for row in validation_report(bronze, RULES[source]).collect()}
+    rows = {tuple(row[:2]): row[2] for row in bronze.groupBy("file_name", "received_at").count().collect()}
+    assert landed and landed.items() <= rows.items()
+
+
+def test_a_failing_rule_is_left_out_and_the_others_count(spark, scratch):
+    # Made-up rows; the first rule breaks on the text that is no number.
+    rows = spark.createDataFrame([("a", "1", None), ("a", "x", "y")], "file_name string, codigo string, codigo_unico string")
+    rows = rows.selectExpr("*", "timestamp '2024-01-01' AS received_at")
+    rules = [Rule("codigo", lambda c: c.cast("int") > 0), Rule("codigo_unico", lambda c: c.isNotNull())]
+    for name, chosen, want in (("some", rules, [("codigo_unico", 1, 2)]), ("none", rules[:1], [])):
+        write_findings(SPECS["affiliation"], rows, os.path.join(scratch, name), 0, chosen)
+        got = delivery_findings(spark, {"affiliation": os.path.join(scratch, name)}).collect()
+        assert [(r["column_name"], r["invalid_count"], r["landed"]) for r in got] == want
