@@ -15,7 +15,7 @@ or language can be among them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -113,17 +113,27 @@ class QualityModel:
         return np.column_stack([sigmoid(a), sigmoid(b), sigmoid(logit(np.column_stack([a, b]), self.combined))])
 
 
-def _features_of(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str, metadata: Sequence[str]) -> pd.DataFrame:
-    """Features of the few ``chosen`` documents, with the further columns of ``chosen``, in a fixed order."""
+def _features_of(
+    docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str, metadata: Sequence[str], needed: Sequence[str] = ()
+) -> pd.DataFrame:
+    """Features of the few ``chosen`` documents, with the further columns of ``chosen``, in a fixed order.
+
+    ``needed`` names two of these columns that say, by a value above 0, whether the features
+    of the text and of the metadata are needed; others are empty, to spare the driver's memory.
+    """
     further = [c for c in chosen.columns if c != id_column]
 
+    def packed(part: pd.DataFrame, view: int, rows: Iterator, features: Callable) -> list[bytes]:
+        wanted = part[needed[view]] > 0 if needed else [True] * len(part)
+        return [features(row).astype(np.float16).tobytes() if want else b"" for row, want in zip(rows, wanted)]
+
     def featured(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             values = zip(*(part[f"m{i}"] for i in range(len(metadata)))) if metadata else [()] * len(part)
             yield part[further].assign(
                 id=part["id"].astype(str),
-                text=[text_features(t).astype(np.float16).tobytes() for t in part["text"]],
-                metadata=[metadata_features(v).astype(np.float16).tobytes() for v in values],
+                text=packed(part, 0, part["text"], text_features),
+                metadata=packed(part, 1, values, metadata_features),
             )
 
     schema = "".join(f"{c} double, " for c in further) + "id string, text binary, metadata binary"
@@ -136,15 +146,16 @@ def _features_of(docs: DataFrame, chosen: DataFrame, id_column: str, text_column
             *[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata)],
         )
         .mapInPandas(featured, schema)
-        .toPandas()
-        .sort_values(["id", "text"], kind="stable")
+        .toArrow()
+        .to_pandas()
+        .sort_values(["id", "text", "metadata"], kind="stable")
     )
 
 
-def _matrices(rows: pd.DataFrame) -> list[np.ndarray]:
-    """Take the features out of ``rows``: one matrix per view, a row per document, in half precision."""
-    sizes = {"text": TRIGRAMS + CLASS_TRIGRAMS, "metadata": METADATA_CELLS}
-    return [np.frombuffer(b"".join(rows.pop(view)), np.float16).reshape(len(rows), size) for view, size in sizes.items()]
+def _matrix(packed: pd.Series) -> np.ndarray:
+    """Features of one view, a row per document, in half precision."""
+    size = {"text": TRIGRAMS + CLASS_TRIGRAMS, "metadata": METADATA_CELLS}[packed.name]
+    return np.frombuffer(b"".join(packed), np.float16).reshape(len(packed), size)
 
 
 def fit_quality_model(
@@ -167,7 +178,7 @@ def fit_quality_model(
     key = F.xxhash64(id_column)
     marked = labels.where(F.col(label_column).isNotNull()).groupBy(id_column).agg(F.max(label_column).alias("label"))
     rows = _features_of(docs, marked.orderBy(key, id_column).limit(sample_rows), id_column, text_column, metadata)
-    views, truth = _matrices(rows), rows["label"].to_numpy(float)
+    views, truth = [_matrix(rows.pop(view)) for view in ("text", "metadata")], rows["label"].to_numpy(float)
     if len(set(truth)) < 2:
         return QualityModel(*(np.zeros(n + 1, np.float32) for n in (TRIGRAMS + CLASS_TRIGRAMS, METADATA_CELLS, 2)))
     held = np.arange(len(truth)) % 3 == 0
@@ -197,14 +208,17 @@ def fit_quality_model(
         counts = open_rows.agg(*[F.count_if(sure).alias(name) for name, sure in confident.items()]).first()
         draw = (F.xxhash64(id_column, F.lit(turn)) / 2.0**64) + 0.5  # evenly spread from 0 to 1
         drawn = {name: sure & (draw < handed_over * (turn + 1) / max(counts[name], 1)) for name, sure in confident.items()}
-        some = open_rows.select(id_column, *[d.cast("double").alias(f"to_{name}") for name, d in drawn.items()])
-        some = some.where(" or ".join(f"to_{name} > 0" for name in drawn)).dropDuplicates([id_column])
-        told = _features_of(docs, some, id_column, text_column, metadata)
-        more = _matrices(told)
+        columns = {f"to_{name}": sure.cast("double") for name, sure in drawn.items()}
+        # A view learns from what the other one predicts.
+        takers = {"for_text": F.greatest("to_10", "to_11"), "for_metadata": F.greatest("to_00", "to_01")}
+        some = open_rows.select(id_column, *[c.alias(n) for n, c in columns.items()]).withColumns(takers)
+        some = some.where("for_text > 0 or for_metadata > 0").dropDuplicates([id_column])
+        told = _features_of(docs, some, id_column, text_column, metadata, list(takers))
         for name in drawn:
-            taker, chosen = 1 - int(name[0]), told[f"to_{name}"].to_numpy() > 0
-            given[taker].append((more[taker][chosen], np.full(chosen.sum(), float(name[1]))))
-        del more
+            taker = 1 - int(name[0])
+            chosen = told[told[f"to_{name}"] > 0]
+            given[taker].append((_matrix(chosen[("text", "metadata")[taker]]), np.full(len(chosen), float(name[1]))))
+        del told
     models = [fit(0), fit(1)]
     both = np.column_stack([logit(view, model) for view, model in zip(held_out, models)])
     return QualityModel(*models, fit_logistic(both.astype(np.float32), truth[held], 1e-3))
