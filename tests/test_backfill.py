@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -46,6 +47,17 @@ def test_months_add_up_and_can_be_repeated(spark, folder):
     assert Counter({tuple(row[:3]): row[3] for row in again}) == counts and stored(spark, folder) == before
 
 
+def test_a_month_reads_only_its_own_lines(spark, folder):
+    sources = jobs._sources(spark, folder)
+    months = backfill.arrival_months(sources)
+    lines_of = backfill.apart_by_month(spark, sources, months)
+    for month in months:
+        for source, lines in lines_of(month).items():
+            plan = lines._jdf.queryExecution().executedPlan().toString()
+            assert re.search(rf"PartitionFilters: \[[^\]]*= {month}\)", plan)
+            assert Counter(lines.collect()) == Counter(backfill.arrived_in(sources[source], month).collect())
+
+
 def test_a_failed_source_leaves_no_rows_of_its_month(spark, folder, monkeypatch):
     layer, sources = layer_folder(spark, folder), jobs._sources(spark, folder)
     first, second = backfill.arrival_months(sources)[:2]
