@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tablewash.runtime import ensure_checkpoint_dir, join_small, run_folder
+from tablewash.runtime import ensure_checkpoint_dir, join_small
 from tablewash.sources.delimited import ends_in_quotes, parse_with_file_header
 from tablewash.sources.lines import LINE_COLUMNS, without_carriage_return
 from tablewash.sources.quoting import PIECE_LINES, carried_over, starting_inside
-from tablewash.sources.tables import read_table, write_table
+from tablewash.sources.tables import stored_once
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,9 +36,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         received.alias("received_at"),
         F.col("value").alias("line"),
     )
-    stored = f"{run_folder(spark, 'lines')}/lines.parquet"
-    write_table(placed, stored)
-    lines = read_table(spark, stored)
+    lines = stored_once(placed, "lines")
     ensure_checkpoint_dir(spark)
     splits = lines.groupBy("file_path", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     # One row per split of a file, so even the largest file makes a short window.
@@ -79,22 +77,25 @@ def read_csv_records(spark: SparkSession, path: str, names: Sequence[str], piece
         ends_in_quotes(F.concat(F.lit('"'), "line")),
         piece_lines,
     )
+    # Only lines of records that run over line ends need to know where their record began.
+    partial = F.col("inside") | F.col("ends_inside")
     begun = F.when(~F.col("inside"), F.col("line_no"))
-    lines = carried_over(lines, keys, begun, "_begun", piece_lines).withColumn("_begun", F.coalesce(begun, "_begun"))
+    parts = carried_over(lines.where(partial), keys, begun, "_begun", piece_lines)
+    parts = stored_once(parts.withColumn("_begun", F.coalesce(begun, "_begun")), "record_parts")
     # Only the last record of a file can be left open.
-    last = lines.groupBy(*keys).agg(F.max(F.struct("line_no", "ends_inside", "_begun")).alias("_last"))
+    last = parts.groupBy(*keys).agg(F.max(F.struct("line_no", "ends_inside", "_begun")).alias("_last"))
     left_open = last.select(*keys, F.when(F.col("_last.ends_inside"), F.col("_last._begun")).alias("_open")).checkpoint()
-    lines = join_small(lines, left_open, keys).withColumn("open", F.coalesce(F.col("_begun") == F.col("_open"), F.lit(False)))
+    parts = join_small(parts, left_open, keys).withColumn("open", F.coalesce(F.col("_begun") == F.col("_open"), F.lit(False)))
     columns = ["file_path", "received_at", "line_no", "line", "open"]
-    alone = F.col("open") | ~(F.col("inside") | F.col("ends_inside"))
-    pieces = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
+    texts = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
-        lines.where(~alone)
+        parts.where(~F.col("open"))
         .groupBy(*keys, "received_at", F.col("_begun").alias("line_no"))
-        .agg(F.array_join(pieces, "\n").alias("line"))
+        .agg(F.array_join(texts, "\n").alias("line"))
         .withColumn("open", F.lit(False))
     )
-    records = lines.where(alone).select(*columns).unionByName(joined).withColumnRenamed("file_path", "file_name")
+    whole = lines.where(~partial).withColumn("open", F.lit(False)).select(*columns)
+    records = whole.unionByName(parts.where("open").select(*columns)).unionByName(joined).withColumnRenamed("file_path", "file_name")
     parsed = parse_with_file_header(records, names, join_small).where(~F.col("skipped"))
     rejected = F.col("rejected") | F.col("open")
     return parsed.select(*names, F.when(rejected, F.col("text")).alias("record"), rejected.alias("rejected"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.runtime import ensure_checkpoint_dir, join_small
+from tablewash.sources.tables import stored_once
 
 PIECE_LINES = 10_000
 
@@ -62,7 +63,8 @@ def starting_inside(
         .withColumn("_set", F.when(F.col("_out") == F.col("_in"), F.col("_out")))
         .withColumn("_turn", F.when(F.col("_set").isNull(), F.col("_out")).otherwise(0))
     )
-    changed = _with_changes(marked, parts, order)
+    # Both the pieces and the lines are read from these sums.
+    changed = stored_once(_with_changes(marked, parts, order), "quoted_lines")
     pieces = changed.groupBy(*parts).agg(
         F.sum("_turn").alias("_all"), F.max(F.when(F.col("_base").isNotNull(), F.struct(*order, "_base")))["_base"].alias("_last")
     )

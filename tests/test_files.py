@@ -10,9 +10,12 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tablewash.plans import jobs
 from tablewash.sources.files import read_csv_records, read_text_files
 from tablewash.sources.layers import current_table, layer_folder
+from tablewash.sources.quoting import starting_inside
 
 
 @pytest.fixture()
@@ -99,3 +102,12 @@ def test_a_quote_left_open_costs_only_its_own_record(spark, tmp_path):
     rows = read_csv_records(spark, str(tmp_path), ["a", "b"]).collect()
     assert {(r["a"], r["b"]) for r in rows if not r["rejected"]} == {("1", '2" high'), ("3", "4\n5")}
     assert {r["record"] for r in rows if r["rejected"]} == {'6,"7', "8,9"}
+
+
+def test_quotes_are_summed_up_once(spark):
+    lines = spark.createDataFrame([("a", 1, "x"), ("a", 2, '"'), ("a", 3, "y"), ("a", 4, '"')], "file string, line_no long, line string")
+    quote = F.col("line") == '"'
+    found = starting_inside(lines, ["file"], quote, ~quote, piece_lines=2)
+    # Later steps read the stored sums instead of sorting all lines again.
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.inside for r in found.orderBy("line_no").collect()] == [False, False, True, True]
