@@ -11,9 +11,10 @@ so those of one shard are merged by adding up neighbours. A frequent phrase take
 per filter, however often it occurs, so no shard grows out of proportion.
 
 A phrase is never more frequent than its parts. Texts are therefore read three times: for
-words, for pairs of frequent words, and for longer phrases made of frequent pairs. The
-frequent ones are marked in a bit table of fixed size; as it grows full it lets more
-phrases through to the counters, but never changes a count.
+words, for pairs of frequent words, and for phrases made of frequent pairs. Nearly all pairs
+are rare, so they are first counted by half of their number alone, where pairs may share a
+count: that can only make it larger. The frequent ones are marked in a bit table of fixed
+size; as it grows full it lets more phrases through to the counters, but never changes a count.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ SPOT_BITS = 26
 # Phrases gathered by a task before it writes out filters, and phrases meant for one shard.
 FILL = 4_000_000
 SHARD_FILL = 4_000_000
+# Different phrases of one length that a task adds up before it writes out filters.
+KEPT_PHRASES = 1_500_000
 # Different words whose numbers or counts a task keeps in memory.
 KNOWN_WORDS = 500_000
 
@@ -114,31 +117,32 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def write_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
+def write_filter(keys: np.ndarray, counts: np.ndarray, kept: int = 8) -> bytes:
     """A filter of different keys in order.
 
     The leading 8 or 16 bits of the first column are the quotient, kept only as the number
     of keys that each quotient has. Remainders, further columns and counts follow in full.
+    Of the first column only ``kept`` bytes are written, where the others are zero.
     """
     cut = 2 if len(keys) >= 2**18 else 1 if len(keys) >= 2**10 else 0
     quotients = (keys[:, 0] >> np.uint64(64 - 8 * cut)).astype(np.int64) if cut else np.zeros(len(keys), np.int64)
     runs = np.bincount(quotients, minlength=256**cut).astype(np.uint32)
-    remainders = keys[:, 0].astype(">u8").view(np.uint8).reshape(-1, 8)[:, cut:]
+    remainders = keys[:, 0].astype(">u8").view(np.uint8).reshape(-1, 8)[:, cut:kept]
     wide = np.min_scalar_type(int(counts.max(initial=0)))
-    head = np.array([len(keys), keys.shape[1], cut, wide.itemsize], np.uint32)
+    head = np.array([len(keys), keys.shape[1], cut, wide.itemsize, kept], np.uint32)
     parts = (head, runs, remainders, np.ascontiguousarray(keys[:, 1:]), counts.astype(wide))
     return b"".join(part.tobytes() for part in parts)
 
 
 def read_filter(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of a filter from ``write_filter``."""
-    n, width, cut, wide = (int(x) for x in np.frombuffer(data, np.uint32, 4))
-    at = 16
+    n, width, cut, wide, kept = (int(x) for x in np.frombuffer(data, np.uint32, 5))
+    at = 20
     runs = np.frombuffer(data, np.uint32, 256**cut, at)
     at += runs.nbytes
     first = np.zeros((n, 8), np.uint8)
-    first[:, cut:] = np.frombuffer(data, np.uint8, n * (8 - cut), at).reshape(n, 8 - cut)
-    at += n * (8 - cut)
+    first[:, cut:kept] = np.frombuffer(data, np.uint8, n * (kept - cut), at).reshape(n, kept - cut)
+    at += n * (kept - cut)
     keys = np.empty((n, width), np.uint64)
     keys[:, 0] = first.view(">u8")[:, 0]
     if cut:
@@ -199,20 +203,30 @@ def count_words(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def count_phrases(
-    docs: DataFrame, lengths: range, seed: int, table: np.ndarray, step: int, min_count: int, shard_bits: int
+    docs: DataFrame,
+    lengths: range,
+    seed: int,
+    table: np.ndarray,
+    step: int,
+    min_count: int,
+    shard_bits: int,
+    roughly: bool = False,
 ) -> DataFrame:
     """``(words, n, number)`` for phrases of these lengths found ``min_count`` times or more.
 
     Only phrases are counted whose parts of ``step`` words are all marked in ``table``.
-    ``words`` holds the numbers of the words, ``number`` is one for the whole phrase.
+    ``words`` holds the numbers of the words, ``number`` is one for the whole phrase. Counted
+    ``roughly``, phrases with the same last 32 bits of their number are one; ``number`` has
+    these bits, and ``words`` is empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def filled(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, WordNumbers] = {}
         waiting: list[np.ndarray] = []
+        kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
-        def filters() -> pd.DataFrame:
+        def count() -> None:
             numbers = np.concatenate([np.zeros(1, np.uint64), *waiting])
             waiting.clear()
             words = numbers != 0
@@ -222,19 +236,27 @@ def count_phrases(
                 pairs = np.column_stack([numbers[:-1], numbers[1:]])
                 good = np.append(words[:-1] & words[1:], False)
                 good[:-1] &= _marked(shared.value, permuted(pairs)[:, 0])
-            found = []
             for length in lengths:
                 n = len(numbers) - length + 1
                 starts = np.ones(max(n, 0), bool)
                 for i in range(length - step + 1):
                     starts &= good[i : i + n]
                 at = np.flatnonzero(starts)
-                keys, counts = add_up(permuted(np.column_stack([numbers[at + i] for i in range(length)])), np.ones(len(at), np.int64))
+                keys = permuted(np.column_stack([numbers[at + i] for i in range(length)]))
+                if roughly:
+                    keys = keys[:, :1] << np.uint64(32)
+                found = add_up(keys, np.ones(len(at), np.int64))
+                kept[length] = add_up(*map(np.concatenate, zip(kept[length], found))) if length in kept else found
+
+        def filters() -> pd.DataFrame:
+            found = []
+            for length, (keys, counts) in kept.items():
                 shards = (keys[:, 0] >> np.uint64(64 - shard_bits)).astype(np.int64)
                 edges = np.searchsorted(shards, np.arange(2**shard_bits + 1))
                 for shard in np.flatnonzero(np.diff(edges)):
                     some = slice(edges[shard], edges[shard + 1])
-                    found.append((length, int(shard), write_filter(keys[some], counts[some])))
+                    found.append((length, int(shard), write_filter(keys[some], counts[some], 4 if roughly else 8)))
+            kept.clear()
             return pd.DataFrame(found, columns=["length", "shard", "filter"])
 
         for part in parts:
@@ -245,15 +267,20 @@ def count_phrases(
                 waiting.append(np.fromiter(map(known[lang].__getitem__, tokens), np.uint64, len(tokens)))
                 waiting.append(np.zeros(1, np.uint64))
                 if sum(map(len, waiting[-2:])) > FILL or (len(waiting) % 512 == 0 and sum(map(len, waiting)) > FILL):
-                    yield filters()
+                    count()
+                    if max(len(keys) for keys, _ in kept.values()) > KEPT_PHRASES:
+                        yield filters()
+        count()
         yield filters()
 
     def merged(shard: pd.DataFrame) -> pd.DataFrame:
         keys, counts = zip(*map(read_filter, shard["filter"]))
         keys, counts = add_up(np.concatenate(keys), np.concatenate(counts))
         often = counts >= min_count
-        words = restored(keys[often]).astype(np.int64)
-        return pd.DataFrame({"words": pd.Series(words.tolist(), dtype=object), "n": counts[often], "number": keys[often, 0].astype(np.int64)})
+        keys, counts = keys[often], counts[often]
+        words = [[]] * len(keys) if roughly else restored(keys).astype(np.int64).tolist()
+        numbers = keys[:, 0] >> np.uint64(32) if roughly else keys[:, 0]
+        return pd.DataFrame({"words": pd.Series(words, dtype=object), "n": counts, "number": numbers.astype(np.int64)})
 
     filters = docs.mapInPandas(filled, "length int, shard int, filter binary")
     return filters.groupBy("length", "shard").applyInPandas(merged, "words array<long>, n long, number long")
@@ -292,11 +319,8 @@ def mine_collocations(
     volume = totals.agg(F.sum("total")).first()[0] or 0
     shard_bits = lambda phrases: max(5, int(phrases // SHARD_FILL).bit_length())
 
-    found = settle(count_phrases(docs, range(2, 3), seed, bit_table(frequent), 1, min_count, shard_bits(volume)))
-    if max_words > 2:
-        pairs = bit_table(found)
-        longer = count_phrases(docs, range(3, max_words + 1), seed, pairs, 2, min_count, shard_bits(volume))
-        found = found.unionByName(settle(longer))
+    pairs = count_phrases(docs, range(2, 3), seed, bit_table(frequent), 1, min_count, shard_bits(volume), roughly=True)
+    found = settle(count_phrases(docs, range(2, max_words + 1), seed, bit_table(pairs), 2, min_count, shard_bits(volume)))
     spelled = (
         found.select("words", "n", F.posexplode("words").alias("place", "number"))
         .join(frequent.select("number", "lang", "word"), "number")

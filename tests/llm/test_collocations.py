@@ -78,6 +78,18 @@ def test_filters_lose_nothing(size):
     assert {tuple(p) for p in restored(read_keys)} == {tuple(p) for p in phrases}
 
 
+def test_rare_pairs_take_few_bytes_and_frequent_ones_are_marked(spark):
+    numbers = np.random.default_rng(5).integers(0, 2**63, (20_000, 2), np.uint64)
+    halves, counts = add_up(permuted(numbers)[:, :1] << np.uint64(32), np.ones(len(numbers), np.int64))
+    written = write_filter(halves, counts, 4)
+    assert len(written) < 5 * len(numbers) and (read_filter(written)[0] == halves).all()
+    docs = spark.createDataFrame([("en", "new york, old town. new york")] * 3, "lang string, text string")
+    every = np.full(2 ** (collocations.SPOT_BITS - 3), 255, np.uint8)
+    rough = collocations.count_phrases(docs, range(2, 3), 0, every, 1, 4, 5, roughly=True).collect()
+    exact = collocations.count_phrases(docs, range(2, 3), 0, every, 1, 4, 5).collect()
+    assert [(r.n, r.number) for r in rough] == [(r.n, r.number & (2**32 - 1)) for r in exact] and len(exact) == 1
+
+
 def test_phrases_with_equal_first_columns_stay_apart():
     keys = np.array([[5, 1], [5, 2], [5, 1], [5, 2], [4, 9]], np.uint64)
     found, counts = add_up(keys, np.ones(5, np.int64))
